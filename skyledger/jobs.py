@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans import reports
-from skyledger.session import prepare
+from skyledger.plans import audit, reports
+from skyledger.session import new_run_dir, prepare
+from skyledger.sources.sinks import write_table
 from skyledger.sources.tables import Database
 
 
@@ -136,3 +137,40 @@ def fare_quantiles_by_cabin(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def passenger_email_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.passenger_email_duplicates(open_db(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- integrity audit
+
+def required_column_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.required_column_nulls(open_db(spark, tables_dir))
+
+
+def row_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.row_rule_violations(open_db(spark, tables_dir))
+
+
+def type_limit_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.type_limit_violations(open_db(spark, tables_dir))
+
+
+def duplicate_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.duplicate_key_violations(open_db(spark, tables_dir))
+
+
+def orphan_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.orphan_foreign_keys(open_db(spark, tables_dir))
+
+
+def ticket_overlap_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.ticket_overlap_violations(open_db(spark, tables_dir))
+
+
+def cancelled_flight_delete_blockers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.cancelled_flight_delete_blockers(open_db(spark, tables_dir))
+
+
+def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every rule and write the violation report as a table; return a scan of it."""
+    db = open_db(spark, tables_dir)
+    out = new_run_dir(spark, "integrity_audit")
+    return write_table(audit.integrity_audit(db), f"{out}/violations.parquet")
