@@ -10,10 +10,12 @@ session's shared checkpoint folder and return a scan of their report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.plans import audit, reports
+from skyledger.model import LOAD_ORDER
+from skyledger.plans import audit, maintenance, reports
 from skyledger.session import new_run_dir, prepare
-from skyledger.sources.sinks import write_table
+from skyledger.sources.sinks import write_table, write_tables
 from skyledger.sources.tables import Database
 
 
@@ -174,3 +176,157 @@ def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = open_db(spark, tables_dir)
     out = new_run_dir(spark, "integrity_audit")
     return write_table(audit.integrity_audit(db), f"{out}/violations.parquet")
+
+
+# ---------------------------------------------------------------- bulk changes
+
+def _publish(spark: SparkSession, job: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write changed tables to a fresh folder, parents first, and return scans of them."""
+    out = new_run_dir(spark, job)
+    order = [t for t in LOAD_ORDER if t in tables] + [t for t in tables if t not in LOAD_ORDER]
+    return write_tables(tables, out, order)
+
+
+def reservation_status_reclassify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    return maintenance.reservation_status_by_id(db.reservation).select("reservation_id", "reservation_status")
+
+
+def flight_status_by_divisor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    return maintenance.flight_status_by_divisor(db.flight).select("flight_id", "flight_status")
+
+
+def lost_bag_marking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    return maintenance.mark_lost_bags(db.baggage).select("baggage_id", "baggage_status")
+
+
+def oversize_bag_marking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    return maintenance.mark_oversize_bags(db.baggage).select("baggage_id", "is_oversized", "weight_kg")
+
+
+def flight_arrival_reroute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    flight = _publish(spark, "flight_arrival_reroute", {"flight": maintenance.reroute_arrivals(db.flight)})["flight"]
+    return flight.select("flight_id", "departure_airport_id", "arrival_airport_id",
+                         maintenance.route_ok(flight).alias("route_ok"))
+
+
+def flight_duration_generate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    flight = _publish(spark, "flight_duration_generate",
+                      {"flight": maintenance.with_flight_duration(db.flight)})["flight"]
+    return flight.select("flight_id", "flight_duration_seconds")
+
+
+def reference_code_retype(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retype codes; rows that do not fit go to quarantine, the rest to the new reservation table."""
+    db = open_db(spark, tables_dir)
+    retyped = maintenance.retype_reference_codes(db.reservation)
+    out = new_run_dir(spark, "reference_code_retype")
+    written = write_table(retyped, f"{out}/retyped.parquet")
+    write_table(written.where("fits").drop("fits"), f"{out}/reservation.parquet")
+    write_table(written.where(~F.col("fits")), f"{out}/reservation_quarantine.parquet")
+    return written.select("reservation_id", "reference_code", "fits")
+
+
+def crew_json_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    return maintenance.rebuild_crew_json(db.crew).select("crew_id", "crew_data")
+
+
+def aircraft_maintenance_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    flagged = maintenance.aircraft_maintenance_flag(db.aircraft)
+    out = new_run_dir(spark, "aircraft_maintenance_flag")
+    written = write_table(flagged, f"{out}/aircraft_flagged.parquet")
+    write_table(written.drop("flagged"), f"{out}/aircraft.parquet")
+    return written.select("aircraft_id", "registration_no", "aircraft_status", "flagged")
+
+
+def ticket_flight_time_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    filled = maintenance.backfill_ticket_times(db.ticket, db.flight)
+    out = new_run_dir(spark, "ticket_flight_time_backfill")
+    written = write_table(filled, f"{out}/ticket_backfill.parquet")
+    write_table(written.drop("changed"), f"{out}/ticket.parquet")
+    return written.select("ticket_id", "flight_id", "departure_time", "arrival_time", "changed")
+
+
+def reservation_total_recompute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    res = maintenance.recompute_reservation_totals(db.reservation, db.ticket)
+    out = new_run_dir(spark, "reservation_total_recompute")
+    written = write_table(res, f"{out}/reservation_totals.parquet")
+    write_table(written.select(*db.reservation.columns).withColumn(
+        "total_price", F.col("total_price").cast("decimal(10,2)")), f"{out}/reservation.parquet")
+    return written.select("reservation_id", "total_price", F.col("ticket_count").alias("tickets"))
+
+
+def ticket_reprice_by_cabin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New fares per cabin band, then every reservation total set to its new fare sum."""
+    db = open_db(spark, tables_dir)
+    out = new_run_dir(spark, "ticket_reprice_by_cabin")
+    tickets = write_table(maintenance.reprice_by_cabin(db.ticket), f"{out}/ticket.parquet")
+    totals = maintenance.recompute_reservation_totals(db.reservation, tickets)
+    write_table(totals.select(*db.reservation.columns).withColumn(
+        "total_price", F.col("total_price").cast("decimal(10,2)")), f"{out}/reservation.parquet")
+    return tickets.select("ticket_id", "cabin_class", "fare")
+
+
+def reservation_purge_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    survivors, deleted = maintenance.purge_reservations(db)
+    out = new_run_dir(spark, "reservation_purge_cascade")
+    report = write_table(deleted, f"{out}/deleted_rows.parquet")
+    write_tables(survivors, out, ["reservation", "ticket", "baggage"])
+    return report
+
+
+def cancelled_flight_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    survivors, report = maintenance.delete_cancelled_flights(db)
+    out = new_run_dir(spark, "cancelled_flight_delete")
+    written = write_table(report, f"{out}/deleted_flights.parquet")
+    write_tables(survivors, out, ["flight", "flight_crew"])
+    return written
+
+
+def aircraft_registration_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    merged = maintenance.upsert_by_registration(db.aircraft)
+    out = new_run_dir(spark, "aircraft_registration_upsert")
+    written = write_table(merged, f"{out}/aircraft_by_registration.parquet")
+    write_table(written.select(*db.aircraft.columns), f"{out}/aircraft.parquet")
+    return written
+
+
+def passenger_insert_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    outcomes = maintenance.insert_ignore_passengers(db.passenger)
+    out = new_run_dir(spark, "passenger_insert_ignore")
+    written = write_table(outcomes, f"{out}/passenger_outcomes.parquet")
+    write_table(written.where(F.col("outcome") == "inserted").drop("outcome"), f"{out}/passenger.parquet")
+    write_table(written.where(F.col("outcome") == "rejected"), f"{out}/passenger_quarantine.parquet")
+    return written.select("passenger_id", "outcome")
+
+
+def default_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return maintenance.default_fill(open_db(spark, tables_dir).ticket_change)
+
+
+def identity_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    return maintenance.assign_ticket_ids(db.ticket, db.ticket_change)
+
+
+def flight_literal_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the literal long-haul flights after the existing ids; returns the inserted rows."""
+    db = open_db(spark, tables_dir)
+    new = maintenance.with_flight_duration(maintenance.literal_flights(spark, db.flight))
+    out = new_run_dir(spark, "flight_literal_insert")
+    inserted = write_table(new, f"{out}/inserted_flights.parquet")
+    write_table(maintenance.with_flight_duration(db.flight).unionByName(inserted), f"{out}/flight.parquet")
+    return inserted
