@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.model import LOAD_ORDER
-from skyledger.plans import audit, maintenance, reports
-from skyledger.session import new_run_dir, prepare
+from skyledger.plans import audit, maintenance, reports, schedule, write_path
+from skyledger.session import checkpoint_dir, new_run_dir, prepare
 from skyledger.sources.sinks import write_table, write_tables
 from skyledger.sources.tables import Database
 
@@ -330,3 +330,68 @@ def flight_literal_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     inserted = write_table(new, f"{out}/inserted_flights.parquet")
     write_table(maintenance.with_flight_duration(db.flight).unionByName(inserted), f"{out}/flight.parquet")
     return inserted
+
+
+# ---------------------------------------------------------------- ticket write path
+
+def cancelled_flight_ticket_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine insert changes on cancelled flights with their reason; pass the rest on."""
+    db = open_db(spark, tables_dir)
+    out = new_run_dir(spark, "cancelled_flight_ticket_rejects")
+    decided = write_table(write_path.cancelled_flight_rejects(db), f"{out}/decisions.parquet")
+    changes = maintenance.insert_changes(db.ticket_change)
+    write_table(changes.join(decided.where("rejected").select("change_id", "reason"), "change_id", "inner"),
+                f"{out}/ticket_quarantine.parquet")
+    write_table(changes.join(decided.where(~F.col("rejected")).select("change_id"), "change_id", "left_semi"),
+                f"{out}/ticket_accepted_changes.parquet")
+    return decided
+
+
+def ticket_flight_time_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return write_path.flight_time_sync(open_db(spark, tables_dir))
+
+
+def _run_write_batch(spark: SparkSession, tables_dir: str, job: str, recompute_totals: bool) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    decided = write_path.decide(db)
+    out = new_run_dir(spark, job)
+    decided = write_table(decided, f"{out}/decisions.parquet")
+    new_rows = write_path.accepted_tickets(decided)
+    ticket = write_table(db.ticket.unionByName(new_rows), f"{out}/ticket.parquet")
+    if recompute_totals:
+        touched = new_rows.where(F.col("reservation_id").isNotNull()).select("reservation_id")
+        res = maintenance.recompute_reservation_totals(db.reservation, ticket, touched)
+        write_table(res.select(*db.reservation.columns).withColumn(
+            "total_price", F.col("total_price").cast("decimal(10,2)")), f"{out}/reservation.parquet")
+    write_table(decided.where(~F.col("accepted")).select("change_id", "ticket_id", "reason"),
+                f"{out}/ticket_quarantine.parquet")
+    return decided.select("change_id", "ticket_id", "accepted", "reason")
+
+
+def ticket_write_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New tickets through the full write path, with reservation totals refreshed."""
+    return _run_write_batch(spark, tables_dir, "ticket_write_batch", recompute_totals=True)
+
+
+def ticket_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same batch loaded with the total-price rule off; totals are not replayed afterwards."""
+    return _run_write_batch(spark, tables_dir, "ticket_bulk_load", recompute_totals=False)
+
+
+# ---------------------------------------------------------------- schedule analyses
+
+def aircraft_double_booking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return schedule.aircraft_double_booking(open_db(spark, tables_dir))
+
+
+def crew_double_booking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return schedule.crew_double_booking(open_db(spark, tables_dir))
+
+
+def airport_reachability_min_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return schedule.airport_reachability(open_db(spark, tables_dir))
+
+
+def passenger_trip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return schedule.passenger_trips(open_db(spark, tables_dir))

@@ -1,0 +1,181 @@
+"""Gap sessions with an exact carried state, split over time buckets.
+
+A row opens a new session when its start is more than ``gap`` after the
+latest end among the current session's earlier rows. The rule is a
+recurrence over a single number (the current session's latest end), so a
+plain window cannot express it exactly when ranges can end before they start.
+
+The key is cut into time buckets processed in parallel:
+
+A. per bucket, list the rows that would open a session whatever state came
+   in from earlier buckets ("records": rows starting more than ``gap`` after
+   every earlier end in the bucket) and, for each, the state and session
+   count the bucket ends with if that record is the first opening;
+B. per key, fold those small summaries across buckets in order to find each
+   bucket's incoming state and session offset;
+C. per bucket, replay the rows from the incoming state to number them.
+
+A run started at one record always opens again at the next record, so each
+summary costs one pass over its bucket. A hot key is spread over as many
+tasks as it has buckets.
+"""
+
+from __future__ import annotations
+
+import bisect
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DAY_MICROS = 86_400 * 1_000_000
+
+_SUMMARY_SCHEMA = "_key long, _b long, _pos long, _theta long, _c_out long, _opens long, _max_end long"
+_STATE_SCHEMA = "_key long, _b long, _c_in long, _offset long"
+_OUT_SCHEMA = "_key long, _id long, _s long, _e long, session_no int"
+
+
+def _partition_frame(batches, sort_cols: list[str]) -> pd.DataFrame | None:
+    """All rows of one partition, sorted (partitions are sized by the shuffle, not by a key)."""
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return None
+    return pd.concat(frames, ignore_index=True).sort_values(sort_cols, kind="mergesort", ignore_index=True)
+
+
+def _groups(*cols):
+    """(start, stop) row ranges of runs of equal values in the given sorted columns."""
+    n = len(cols[0])
+    if n == 0:
+        return []
+    change = np.zeros(n, dtype=bool)
+    change[0] = True
+    for c in cols:
+        change[1:] |= c[1:] != c[:-1]
+    starts = np.flatnonzero(change)
+    stops = np.append(starts[1:], n)
+    return list(zip(starts.tolist(), stops.tolist()))
+
+
+def _summarize_bucket(s: list, e: list, gap: int):
+    n = len(s)
+    records = []
+    running = None
+    for i in range(n):
+        if running is None or s[i] - gap > running:
+            records.append(i)
+        running = e[i] if running is None else max(running, e[i])
+    c_out = [0] * len(records)
+    opens = [0] * len(records)
+    for k in range(len(records) - 1, -1, -1):
+        r = records[k]
+        stop = records[k + 1] if k + 1 < len(records) else n
+        c, o = e[r], 1
+        for t in range(r + 1, stop):
+            if s[t] > c + gap:
+                o += 1
+                c = e[t]
+            else:
+                c = max(c, e[t])
+        if k + 1 < len(records):
+            opens[k] = o + opens[k + 1]
+            c_out[k] = c_out[k + 1]
+        else:
+            opens[k] = o
+            c_out[k] = c
+    return records, c_out, opens, running
+
+
+def _summarize(gap: int):
+    def run(batches):
+        pdf = _partition_frame(batches, ["_key", "_b", "_s", "_id"])
+        if pdf is None:
+            return
+        key, b = pdf["_key"].to_numpy(), pdf["_b"].to_numpy()
+        s_all, e_all = pdf["_s"].tolist(), pdf["_e"].tolist()
+        out = {c: [] for c in ["_key", "_b", "_pos", "_theta", "_c_out", "_opens", "_max_end"]}
+        for lo, hi in _groups(key, b):
+            s, e = s_all[lo:hi], e_all[lo:hi]
+            records, c_out, opens, max_end = _summarize_bucket(s, e, gap)
+            for k, r in enumerate(records):
+                out["_key"].append(int(key[lo]))
+                out["_b"].append(int(b[lo]))
+                out["_pos"].append(r)
+                out["_theta"].append(s[r] - gap)
+                out["_c_out"].append(c_out[k])
+                out["_opens"].append(opens[k])
+                out["_max_end"].append(max_end)
+        yield pd.DataFrame(out)
+    return run
+
+
+def _fold(batches):
+    pdf = _partition_frame(batches, ["_key", "_b", "_pos"])
+    if pdf is None:
+        return
+    key, b = pdf["_key"].to_numpy(), pdf["_b"].to_numpy()
+    theta, c_out, opens, max_end = (pdf[c].tolist() for c in ["_theta", "_c_out", "_opens", "_max_end"])
+    out_key, out_b, out_c, out_off = [], [], [], []
+    for klo, khi in _groups(key):
+        c = None
+        trips = 0
+        for lo, hi in _groups(b[klo:khi]):
+            lo, hi = lo + klo, hi + klo
+            out_key.append(int(key[lo]))
+            out_b.append(int(b[lo]))
+            out_c.append(c)
+            out_off.append(trips)
+            thetas = theta[lo:hi]
+            i = 0 if c is None else bisect.bisect_right(thetas, c)
+            if i < len(thetas):
+                trips += opens[lo + i]
+                c = c_out[lo + i]
+            else:
+                c = max_end[lo] if c is None else max(c, max_end[lo])
+    yield pd.DataFrame({"_key": out_key, "_b": out_b, "_c_in": pd.array(out_c, dtype="Int64"), "_offset": out_off})
+
+
+def _assign(gap: int):
+    def run(batches):
+        pdf = _partition_frame(batches, ["_key", "_b", "_s", "_id"])
+        if pdf is None:
+            return
+        key, b = pdf["_key"].to_numpy(), pdf["_b"].to_numpy()
+        s_all, e_all = pdf["_s"].tolist(), pdf["_e"].tolist()
+        c_in_all = pdf["_c_in"].tolist()
+        off_all = pdf["_offset"].tolist()
+        nums = [0] * len(s_all)
+        for lo, hi in _groups(key, b):
+            c = None if pd.isna(c_in_all[lo]) else int(c_in_all[lo])
+            trip = int(off_all[lo])
+            for i in range(lo, hi):
+                if c is None or s_all[i] > c + gap:
+                    trip += 1
+                    c = e_all[i]
+                else:
+                    c = max(c, e_all[i])
+                nums[i] = trip
+        yield pd.DataFrame({"_key": key, "_id": pdf["_id"].to_numpy(), "_s": pdf["_s"].to_numpy(),
+                            "_e": pdf["_e"].to_numpy(), "session_no": nums})
+    return run
+
+
+def gap_sessions(events: DataFrame, key: str, start: str, end: str, order_id: str, gap: int,
+                 bucket_micros: int = DAY_MICROS) -> DataFrame:
+    """Number each row's session per key; returns (key, order_id, start, end, session_no).
+
+    ``start``, ``end`` and ``gap`` are integers (microseconds); ``key`` and
+    ``order_id`` are long columns and rows are ordered by (start, order_id).
+    Each pass hash-partitions by (key, bucket) and handles a whole partition
+    in one Arrow batch call.
+    """
+    ev = events.select(F.col(key).cast("long").alias("_key"), F.col(order_id).cast("long").alias("_id"),
+                       F.col(start).cast("long").alias("_s"), F.col(end).cast("long").alias("_e"))
+    ev = ev.withColumn("_b", F.floor(F.col("_s") / F.lit(bucket_micros)).cast("long"))
+    summary = ev.repartition("_key", "_b").mapInPandas(_summarize(gap), _SUMMARY_SCHEMA)
+    state = summary.repartition("_key").mapInPandas(_fold, _STATE_SCHEMA)
+    placed = ev.join(state, ["_key", "_b"], "inner")
+    numbered = placed.repartition("_key", "_b").mapInPandas(_assign(gap), _OUT_SCHEMA)
+    return numbered.select(F.col("_key").alias(key), F.col("_id").alias(order_id), F.col("_s").alias(start),
+                           F.col("_e").alias(end), "session_no")
