@@ -16,7 +16,8 @@ from skyledger.model import LOAD_ORDER
 from skyledger.plans import audit, maintenance, reports, schedule, write_path
 from skyledger.session import checkpoint_dir, new_run_dir, prepare
 from skyledger.sources.sinks import write_table, write_tables
-from skyledger.sources.tables import Database
+from skyledger.sources.tables import Database, table_path
+from skyledger.streaming import change_feed
 
 
 def open_db(spark: SparkSession, tables_dir: str) -> Database:
@@ -395,3 +396,43 @@ def airport_reachability_min_legs(spark: SparkSession, tables_dir: str) -> DataF
 
 def passenger_trip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schedule.passenger_trips(open_db(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- change-feed streams
+
+def ticket_change_apply_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the change feed onto the ticket snapshot and write the current ticket table."""
+    db = open_db(spark, tables_dir)
+    state = new_run_dir(spark, "ticket_change_apply_stream")
+    change_feed.stream_latest_changes(spark, table_path(tables_dir, "ticket_change"), state)
+    current = change_feed.current_tickets(db.ticket, change_feed.latest_changes(spark, state), db.flight)
+    return write_table(current, f"{state}/ticket.parquet")
+
+
+def reservation_total_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute totals of the reservations the streamed changes touch, over the current tickets."""
+    db = open_db(spark, tables_dir)
+    state = new_run_dir(spark, "reservation_total_refresh_stream")
+    feed = table_path(tables_dir, "ticket_change")
+    change_feed.stream_latest_changes(spark, feed, state)
+    change_feed.stream_touched_reservations(spark, feed, state)
+    tickets = write_table(change_feed.current_tickets(db.ticket, change_feed.latest_changes(spark, state), db.flight),
+                          f"{state}/ticket.parquet")
+    refreshed = write_table(change_feed.refreshed_totals(spark, db.reservation, tickets, state),
+                            f"{state}/reservation_refreshed.parquet")
+    write_table(refreshed.select(*db.reservation.columns), f"{state}/reservation.parquet")
+    return refreshed.select("reservation_id", "total_price", "recomputed")
+
+
+def baggage_checkin_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    state = new_run_dir(spark, "baggage_checkin_stream")
+    change_feed.stream_bag_checkins(spark, table_path(tables_dir, "ticket_change"), state)
+    return write_table(change_feed.checked_in_bags(spark, db.baggage, state), f"{state}/baggage.parquet")
+
+
+def checkins_per_flight_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state = new_run_dir(spark, "checkins_per_flight_stream")
+    prepare(spark)
+    change_feed.stream_flight_checkins(spark, table_path(tables_dir, "ticket_change"), state)
+    return change_feed.running_flight_counts(spark, state)
