@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.model import LOAD_ORDER
-from skyledger.plans import audit, maintenance, reports, schedule, write_path
+from skyledger.plans import audit, generate, ingest, maintenance, models, reports, schedule, seed, write_path
 from skyledger.session import checkpoint_dir, new_run_dir, prepare
 from skyledger.sources.sinks import write_table, write_tables
-from skyledger.sources.tables import Database, table_path
+from skyledger.sources.tables import Database, from_frames, table_path
 from skyledger.streaming import change_feed
 
 
@@ -436,3 +436,120 @@ def checkins_per_flight_stream(spark: SparkSession, tables_dir: str) -> DataFram
     prepare(spark)
     change_feed.stream_flight_checkins(spark, table_path(tables_dir, "ticket_change"), state)
     return change_feed.running_flight_counts(spark, state)
+
+
+# ---------------------------------------------------------------- generators
+
+def _count(df: DataFrame) -> int:
+    return df.count()
+
+
+def gen_aircraft_fleet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    return generate.gen_aircraft(spark, _count(db.aircraft))
+
+
+def gen_crew_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    return generate.gen_crew(spark, _count(db.crew))
+
+
+def gen_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    return generate.gen_passengers(spark, _count(db.passenger))
+
+
+def gen_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    return generate.gen_reservations(spark, _count(db.reservation.select("reservation_id").distinct()))
+
+
+def gen_flight_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    flights = generate.gen_flights(spark, _count(db.flight), _count(db.aircraft))
+    return maintenance.with_flight_duration(flights)
+
+
+def gen_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    return generate.gen_tickets(spark, _count(db.ticket), _count(db.flight))
+
+
+def gen_baggage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    return generate.gen_baggage(spark, _count(db.baggage))
+
+
+def gen_flight_crew_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = open_db(spark, tables_dir)
+    return generate.gen_flight_crew(spark, _count(db.flight), _count(db.crew))
+
+
+def _table_counts(frames: dict[str, DataFrame], label: str) -> DataFrame:
+    parts = [frames[t].agg(F.count(F.lit(1)).alias(label)).select(F.lit(t).alias("table_name"), label)
+             for t in LOAD_ORDER if t in frames]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def seed_database_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generate all tables at the sizes of the given ones, check every rule, then apply the change script."""
+    db = open_db(spark, tables_dir)
+    sizes = {t: _count(db.table(t)) for t in generate.SEED_SIZES if t != "reservation"}
+    sizes["reservation"] = _count(db.reservation.select("reservation_id").distinct())
+    sizes["ticket"] = max(sizes["ticket"], sizes["reservation"])
+    sizes["reservation"] = sizes["passenger"] = sizes["ticket"]
+    sizes["baggage"] = min(sizes["baggage"], sizes["ticket"])
+    sizes["crew"] = max(sizes["crew"], 5)
+    out = new_run_dir(spark, "seed_database_build")
+    generated = write_tables(generate.generate_database(spark, sizes), f"{out}/generated", LOAD_ORDER)
+    violations = audit.integrity_audit(from_frames(spark, generated)).groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("violations"))
+    changed = write_tables(seed.post_load_changes(spark, generated), f"{out}/final", LOAD_ORDER)
+    report = (_table_counts(generated, "rows_generated").join(_table_counts(changed, "rows_final"), "table_name")
+              .join(violations, "table_name", "left")
+              .select("table_name", "rows_generated", F.coalesce("violations", F.lit(0)).alias("violations"),
+                      "rows_final"))
+    return write_table(report, f"{out}/report.parquet")
+
+
+def post_load_change_script(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the twelve ordered changes to the given database; report row counts before and after."""
+    db = open_db(spark, tables_dir)
+    before = db.tables(LOAD_ORDER)
+    out = new_run_dir(spark, "post_load_change_script")
+    after = write_tables(seed.post_load_changes(spark, before), out, LOAD_ORDER)
+    return _table_counts(before, "rows_before").join(_table_counts(after, "rows_after"), "table_name")
+
+
+# ---------------------------------------------------------------- validated ingest
+
+def raw_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check every rule, quarantine violating rows and write clean tables parents first."""
+    db = open_db(spark, tables_dir)
+    out = new_run_dir(spark, "raw_ingest_validate")
+
+    def persist(table, loaded, quarantined):
+        return (write_table(loaded, f"{out}/clean/{table}.parquet"),
+                write_table(quarantined, f"{out}/quarantine/{table}.parquet"))
+
+    loaded, quarantined, rows_read = ingest.validate_and_split(db.tables(LOAD_ORDER), persist)
+    return write_table(ingest.ingest_summary(rows_read, loaded, quarantined), f"{out}/summary.parquet")
+
+
+# ---------------------------------------------------------------- models
+
+def flight_delay_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on finished flights, report held-out AUC, and score scheduled future flights."""
+    db = open_db(spark, tables_dir)
+    model, auc = models.train_flight_model(db)
+    return models.score_future_flights(db, model).withColumn("holdout_auc", F.lit(auc))
+
+
+def reservation_cancel_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on closed reservations, report held-out AUC, and score pending ones."""
+    db = open_db(spark, tables_dir)
+    model, auc = models.train_cancel_model(db)
+    return models.score_open_reservations(db, model).withColumn("holdout_auc", F.lit(auc))
