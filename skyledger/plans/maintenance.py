@@ -316,3 +316,134 @@ def literal_flights(spark, flight: DataFrame, rows: list[tuple] = LONG_HAUL_FLIG
            ("act_arr", "actual_arrival")]],
         "flight_status")
     return parsed.select([F.col(f.name).cast(f.dataType) for f in FLIGHT.fields])
+
+
+RESERVATION_STATUS_RECLASSIFY_SQL = """
+SELECT DISTINCT reservation_id,
+  CASE WHEN reservation_id % 25 = 0 THEN 'Cancelled' WHEN reservation_id % 10 = 0 THEN 'Pending' ELSE 'Confirmed' END
+    AS reservation_status
+FROM reservation
+"""
+
+FLIGHT_STATUS_BY_DIVISOR_SQL = """
+SELECT flight_id,
+  CASE WHEN flight_id % 50 = 0 THEN 'Cancelled' WHEN flight_id % 15 = 0 THEN 'Delayed'
+       WHEN flight_id % 5 = 0 THEN 'Arrived' WHEN flight_id % 3 = 0 THEN 'Departed' ELSE 'Scheduled' END AS flight_status
+FROM flight
+"""
+
+LOST_BAG_MARKING_SQL = """
+SELECT baggage_id, CASE WHEN baggage_id % 1000 = 0 THEN 'Lost' ELSE baggage_status END AS baggage_status FROM baggage
+"""
+
+OVERSIZE_BAG_MARKING_SQL = """
+SELECT baggage_id, CASE WHEN baggage_id % 250 = 0 THEN TRUE ELSE is_oversized END AS is_oversized,
+       CASE WHEN baggage_id % 250 = 0 THEN 35.00 ELSE weight_kg END AS weight_kg
+FROM baggage
+"""
+
+FLIGHT_ARRIVAL_REROUTE_SQL = """
+SELECT flight_id, departure_airport_id, arr AS arrival_airport_id, departure_airport_id <> arr AS route_ok
+FROM (SELECT flight_id, departure_airport_id,
+        CASE flight_id % 5 WHEN 0 THEN 7 WHEN 1 THEN 5 WHEN 2 THEN 4 WHEN 3 THEN 6 ELSE arrival_airport_id END AS arr
+      FROM flight)
+"""
+
+FLIGHT_DURATION_GENERATE_SQL = """
+SELECT flight_id, CAST(epoch(arrival_time) - epoch(departure_time) AS BIGINT) AS flight_duration_seconds FROM flight
+"""
+
+REFERENCE_CODE_RETYPE_SQL = """
+SELECT reservation_id, rtrim(reference_code, ' ') AS reference_code, length(rtrim(reference_code, ' ')) <= 10 AS fits
+FROM (SELECT DISTINCT reservation_id, reference_code FROM reservation)
+"""
+
+AIRCRAFT_MAINTENANCE_FLAG_SQL = """
+SELECT aircraft_id, registration_no,
+  CASE WHEN next_maintenance_date <= DATE '2025-06-01' THEN 'Maintenance' ELSE aircraft_status END AS aircraft_status,
+  COALESCE(next_maintenance_date <= DATE '2025-06-01', FALSE) AS flagged
+FROM aircraft
+"""
+
+TICKET_FLIGHT_TIME_BACKFILL_SQL = """
+SELECT t.ticket_id, t.flight_id,
+  CASE WHEN f.flight_id IS NOT NULL THEN f.departure_time ELSE t.departure_time END AS departure_time,
+  CASE WHEN f.flight_id IS NOT NULL THEN f.arrival_time ELSE t.arrival_time END AS arrival_time,
+  f.flight_id IS NOT NULL AND (t.departure_time IS DISTINCT FROM f.departure_time
+                               OR t.arrival_time IS DISTINCT FROM f.arrival_time) AS changed
+FROM ticket t LEFT JOIN flight f ON t.flight_id = f.flight_id
+"""
+
+RESERVATION_TOTAL_RECOMPUTE_SQL = """
+SELECT r.reservation_id, CAST(COALESCE(t.s, 0) AS DECIMAL(20,2)) AS total_price, COALESCE(t.n, 0) AS tickets
+FROM (SELECT DISTINCT reservation_id FROM reservation) r
+LEFT JOIN (SELECT reservation_id, SUM(fare) AS s, COUNT(*) AS n FROM ticket GROUP BY reservation_id) t
+  ON r.reservation_id = t.reservation_id
+"""
+
+RESERVATION_PURGE_CASCADE_SQL = """
+WITH r AS (SELECT DISTINCT reservation_id FROM reservation
+           WHERE reservation_status = 'Cancelled' AND reservation_timestamp < TIMESTAMPTZ '2023-06-01 00:00:00+00'
+             AND total_price < 300),
+     t AS (SELECT ticket_id FROM ticket WHERE reservation_id IN (SELECT reservation_id FROM r)),
+     b AS (SELECT baggage_id FROM baggage WHERE ticket_id IN (SELECT ticket_id FROM t))
+SELECT 'reservation' AS table_name, reservation_id AS row_id FROM r
+UNION ALL SELECT 'ticket', ticket_id FROM t
+UNION ALL SELECT 'baggage', baggage_id FROM b
+"""
+
+CANCELLED_FLIGHT_DELETE_SQL = """
+SELECT f.flight_id, COALESCE(t.n, 0) AS blocking_tickets, COALESCE(t.n, 0) = 0 AS deleted,
+       CASE WHEN COALESCE(t.n, 0) = 0 THEN COALESCE(c.n, 0) ELSE 0 END AS crew_rows_removed
+FROM (SELECT DISTINCT flight_id FROM flight WHERE flight_status = 'Cancelled') f
+LEFT JOIN (SELECT flight_id, COUNT(*) AS n FROM ticket GROUP BY flight_id) t ON f.flight_id = t.flight_id
+LEFT JOIN (SELECT flight_id, COUNT(*) AS n FROM (SELECT DISTINCT flight_id, crew_id FROM flight_crew) GROUP BY flight_id) c
+  ON f.flight_id = c.flight_id
+"""
+
+AIRCRAFT_REGISTRATION_UPSERT_SQL = """
+SELECT registration_no, f.aircraft_id, f.model, f.seat_capacity, f.manufacture_year,
+       l.aircraft_status, l.last_maintenance_date, l.next_maintenance_date, updates
+FROM (SELECT registration_no,
+        arg_min({'aircraft_id': aircraft_id, 'model': model, 'seat_capacity': seat_capacity,
+                 'manufacture_year': manufacture_year}, aircraft_id) AS f,
+        arg_max({'aircraft_status': aircraft_status, 'last_maintenance_date': last_maintenance_date,
+                 'next_maintenance_date': next_maintenance_date}, aircraft_id) AS l,
+        CAST(COUNT(*) - 1 AS INTEGER) AS updates
+      FROM aircraft GROUP BY registration_no)
+"""
+
+PASSENGER_INSERT_IGNORE_SQL = """
+WITH e AS (SELECT *, passenger_id > MIN(passenger_id) OVER (PARTITION BY email) AS skipped FROM passenger),
+     k AS (SELECT passenger_id, passenger_id > MIN(passenger_id) OVER (PARTITION BY passport_no) AS clash
+           FROM e WHERE NOT skipped)
+SELECT e.passenger_id,
+  CASE WHEN e.skipped THEN 'skipped' WHEN k.clash THEN 'rejected' ELSE 'inserted' END AS outcome
+FROM e LEFT JOIN k ON e.passenger_id = k.passenger_id
+"""
+
+DEFAULT_FILL_SQL = """
+SELECT ticket_id, after.reservation_id, after.passenger_id, after.flight_id, after.seat_number, after.cabin_class,
+       after.fare, 'Valid' AS ticket_status, FALSE AS checked_in
+FROM (SELECT DISTINCT * FROM ticket_change) WHERE op = 'insert'
+"""
+
+IDENTITY_ASSIGNMENT_SQL = """
+SELECT change_id, (SELECT MAX(ticket_id) FROM ticket) + ROW_NUMBER() OVER (ORDER BY changed_at, change_id)
+       AS new_ticket_id
+FROM (SELECT DISTINCT change_id, changed_at FROM ticket_change WHERE op = 'insert')
+"""
+
+GEN_AIRCRAFT_FLEET_SQL = """
+SELECT g AS aircraft_id, 'No-' || lpad(CAST(g AS VARCHAR), CAST(GREATEST(4, length(CAST(g AS VARCHAR))) AS INTEGER), '0') AS registration_no,
+  ['Airbus A320', 'Airbus A321', 'Airbus A350', 'Boeing 737', 'Boeing 777', 'Boeing 787'][g % 6 + 1] AS model,
+  CAST(150 + g % 250 AS INTEGER) AS seat_capacity, CAST(2005 + g % 20 AS INTEGER) AS manufacture_year,
+  'Active' AS aircraft_status, CAST(DATE '2025-06-01' - CAST(g % 180 AS INTEGER) AS DATE) AS last_maintenance_date,
+  CAST(DATE '2025-06-01' + CAST(180 + g % 180 AS INTEGER) AS DATE) AS next_maintenance_date
+FROM range(1, (SELECT COUNT(*) FROM aircraft) + 1) t(g)
+"""
+
+GEN_FLIGHT_CREW_ASSIGNMENTS_SQL = """
+SELECT f AS flight_id, (f + c) % (SELECT COUNT(*) FROM crew) + 1 AS crew_id
+FROM range(1, (SELECT COUNT(*) FROM flight) + 1) a(f), range(1, 6) b(c)
+"""

@@ -205,3 +205,19 @@ def write_batch(db, recompute_totals: bool = True) -> tuple[DataFrame, dict[str,
             "total_price", F.col("total_price").cast("decimal(10,2)"))
     report = decided.select("change_id", "ticket_id", "accepted", "reason")
     return report, tables
+
+
+CANCELLED_FLIGHT_TICKET_REJECTS_SQL = """
+WITH c AS (SELECT DISTINCT change_id, ticket_id, after.flight_id AS flight_id FROM ticket_change WHERE op = 'insert'),
+     x AS (SELECT DISTINCT flight_id FROM flight WHERE flight_status = 'Cancelled')
+SELECT c.change_id, c.ticket_id, c.flight_id, x.flight_id IS NOT NULL AS rejected,
+       CASE WHEN x.flight_id IS NOT NULL THEN 'Cannot create ticket: flight ' || CAST(c.flight_id AS VARCHAR) ||
+            ' is cancelled' END AS reason
+FROM c LEFT JOIN x ON c.flight_id = x.flight_id
+"""
+
+TICKET_FLIGHT_TIME_SYNC_SQL = """
+SELECT c.change_id, c.ticket_id, c.after.flight_id AS flight_id, f.departure_time, f.arrival_time
+FROM (SELECT DISTINCT * FROM ticket_change) c LEFT JOIN flight f ON c.after.flight_id = f.flight_id
+WHERE c.op = 'insert' OR (c.op = 'update' AND c.after.flight_id IS DISTINCT FROM c.before.flight_id)
+"""
