@@ -531,9 +531,11 @@ def raw_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = open_db(spark, tables_dir)
     out = new_run_dir(spark, "raw_ingest_validate")
 
-    def persist(table, loaded, quarantined):
-        return (write_table(loaded, f"{out}/clean/{table}.parquet"),
-                write_table(quarantined, f"{out}/quarantine/{table}.parquet"))
+    def persist(table, checked):
+        scan = write_table(checked, f"{out}/checked/{table}.parquet")
+        write_table(scan.where(F.col("rules").isNull()).drop("rules"), f"{out}/clean/{table}.parquet")
+        write_table(scan.where(F.col("rules").isNotNull()), f"{out}/quarantine/{table}.parquet")
+        return scan
 
     loaded, quarantined, rows_read = ingest.validate_and_split(db.tables(LOAD_ORDER), persist)
     return write_table(ingest.ingest_summary(rows_read, loaded, quarantined), f"{out}/summary.parquet")
@@ -553,3 +555,7 @@ def reservation_cancel_classifier(spark: SparkSession, tables_dir: str) -> DataF
     db = open_db(spark, tables_dir)
     model, auc = models.train_cancel_model(db)
     return models.score_open_reservations(db, model).withColumn("holdout_auc", F.lit(auc))
+
+
+def route_load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.route_load_factor(open_db(spark, tables_dir))

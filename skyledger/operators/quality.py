@@ -50,6 +50,21 @@ def type_limit_violations(df: DataFrame, spec: TableSpec) -> DataFrame | None:
     return None if out is None else out.select("table_name", "column_name", "row_key").distinct()
 
 
+def row_level_failures(df: DataFrame, spec: TableSpec) -> DataFrame | None:
+    """(table_name, row_key, rule) for every row-level rule in one pass over the table.
+
+    Rules are named 'not_null:<column>', the check's constraint name, and
+    'limit:<column>'.
+    """
+    fails = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in spec.required]
+    fails += [F.when(~F.coalesce(c.predicate(), F.lit(True)), F.lit(c.name)) for c in spec.checks]
+    fails += [F.when(F.char_length(F.rtrim(F.col(c))) > n, F.lit(f"limit:{c}")) for c, n in spec.limits]
+    if "weight_kg" in df.columns:
+        fails.append(F.when(F.abs(F.col("weight_kg")) >= WEIGHT_LIMIT, F.lit("limit:weight_kg")))
+    out = _explode_failures(df, spec, fails, "rule")
+    return None if out is None else out.select("table_name", "row_key", "rule")
+
+
 def duplicate_key_values(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Key values held by two or more distinct rows, with the distinct-row count.
 
@@ -79,6 +94,23 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str
             .join(parent.select(F.col(parent_column).alias(column)), column, "left_anti"))
 
 
+def distinct_rows(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Drop exact repeated rows, shuffling whole rows only for keys that repeat.
+
+    A key-only aggregation (combined map-side) finds the repeated key values;
+    rows with a unique, non-NULL key pass through untouched, and only the
+    rest go through a full-row ``distinct``.
+    """
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    repeated = (df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= 2).select(*keys))
+    single = df.where(present).join(repeated, list(keys), "left_anti")
+    multi = df.where(present).join(repeated, list(keys), "left_semi").unionByName(df.where(~present)).distinct()
+    return single.unionByName(multi)
+
+
 def union_all(frames: list[DataFrame | None]) -> DataFrame | None:
     frames = [f for f in frames if f is not None]
     if not frames:

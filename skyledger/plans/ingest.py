@@ -17,20 +17,10 @@ from skyledger.model import LOAD_ORDER, SPECS
 from skyledger.operators import quality
 
 
-def _row_rules(df: DataFrame, table: str) -> DataFrame:
-    """(row_key, rule) for the row-level rules of one table."""
-    spec = SPECS[table]
-    parts = []
-    nulls = quality.not_null_violations(df, spec)
-    if nulls is not None:
-        parts.append(nulls.select("row_key", F.concat(F.lit("not_null:"), "column_name").alias("rule")))
-    checks = quality.row_rule_violations(df, spec)
-    if checks is not None:
-        parts.append(checks.select("row_key", F.col("rule_name").alias("rule")))
-    limits = quality.type_limit_violations(df, spec)
-    if limits is not None:
-        parts.append(limits.select("row_key", F.concat(F.lit("limit:"), "column_name").alias("rule")))
-    return quality.union_all(parts)
+def _row_rules(df: DataFrame, table: str) -> DataFrame | None:
+    """(row_key, rule) for the row-level rules of one table, in one pass."""
+    out = quality.row_level_failures(df, SPECS[table])
+    return None if out is None else out.select("row_key", "rule")
 
 
 def _unique_rules(df: DataFrame, table: str) -> DataFrame | None:
@@ -50,8 +40,9 @@ def validate_and_split(tables: dict[str, DataFrame], persist=None) -> tuple[dict
 
     Returns (loaded, quarantined, rows_read). Parents are decided before
     children, so a child of a quarantined parent is quarantined too.
-    ``persist(table, loaded, quarantined)`` may write both parts and return
-    scans of them, which keeps each child's plan from carrying its parents'.
+    ``persist(table, checked)`` may write the checked rows (with a ``rules``
+    column, NULL for rows that load) and return a scan of them, which keeps
+    each child's plan from carrying its parents'.
     """
     loaded: dict[str, DataFrame] = {}
     quarantined: dict[str, DataFrame] = {}
@@ -61,7 +52,8 @@ def validate_and_split(tables: dict[str, DataFrame], persist=None) -> tuple[dict
         spec = SPECS[table]
         raw = tables[table]
         rows_read[table] = raw
-        rows = raw.distinct()
+        # Deduplicated once and checkpointed: the rule checks below read it several times.
+        rows = quality.distinct_rows(raw, spec.key).checkpoint()
         key = F.col(spec.row_key).cast("long")
         keyed = rows.withColumn("_row_key", key)
         rules = [_row_rules(rows, table), _unique_rules(rows, table)]
@@ -74,11 +66,11 @@ def validate_and_split(tables: dict[str, DataFrame], persist=None) -> tuple[dict
                 hit = rows.join(bad_keys[fk.parent].select(F.col("_key").alias(fk.column)), fk.column, "left_semi")
                 rules.append(hit.select(key.alias("row_key"), F.lit("parent_quarantined:" + fk.column).alias("rule")))
         broken = quality.union_all(rules).groupBy("row_key").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
-        marked = keyed.join(broken, keyed["_row_key"].eqNullSafe(broken["row_key"]), "left").drop("row_key")
-        quarantined[table] = marked.where(F.col("rules").isNotNull()).drop("_row_key")
-        loaded[table] = marked.where(F.col("rules").isNull()).drop("_row_key", "rules")
+        marked = keyed.join(broken, keyed["_row_key"].eqNullSafe(broken["row_key"]), "left").drop("row_key", "_row_key")
         if persist is not None:
-            loaded[table], quarantined[table] = persist(table, loaded[table], quarantined[table])
+            marked = persist(table, marked)
+        quarantined[table] = marked.where(F.col("rules").isNotNull())
+        loaded[table] = marked.where(F.col("rules").isNull()).drop("rules")
         bad_keys[table] = quarantined[table].select(F.col(spec.row_key).alias("_key")).distinct()
     return loaded, quarantined, rows_read
 

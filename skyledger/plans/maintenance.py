@@ -22,13 +22,15 @@ from skyledger.functions.columns import (
 from skyledger.model import FLIGHT, SPECS
 from skyledger.operators.changes import delete_cascade, update_where
 from skyledger.operators.identity import assign_dense_ids
+from skyledger.operators.quality import distinct_rows
 
 AS_OF = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
 AS_OF_DATE = dt.date(2025, 6, 1)
 
 
 def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
-    return df.dropDuplicates([key])
+    """One row per key, for tables whose rows sharing a key are exact copies."""
+    return distinct_rows(df, (key,))
 
 
 # ---------------------------------------------------------------- status rewrites
@@ -248,8 +250,8 @@ def insert_ignore_passengers(passenger: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- new ticket batches
 
 def insert_changes(ticket_change: DataFrame) -> DataFrame:
-    """Insert changes, one row per change_id."""
-    return ticket_change.where(F.col("op") == "insert").dropDuplicates(["change_id"])
+    """Insert changes, one row per change_id (rows sharing a change_id are exact copies)."""
+    return distinct_rows(ticket_change.where(F.col("op") == "insert"), ("change_id",))
 
 
 def apply_defaults(rows: DataFrame, table: str, as_of: dt.datetime = AS_OF) -> DataFrame:

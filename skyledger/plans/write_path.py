@@ -27,6 +27,7 @@ from skyledger.model import CABIN_CLASSES, TICKET, TICKET_STATUSES
 from skyledger.operators.intervals import overlaps_any
 from skyledger.plans.audit import active_ticket_ranges
 from skyledger.plans.maintenance import insert_changes, recompute_reservation_totals
+from skyledger.session import checkpoint_dir
 
 CANCELLED_MESSAGE = "Cannot create ticket: flight {} is cancelled"
 
@@ -92,7 +93,10 @@ def candidates(db) -> DataFrame:
     cand = cand.withColumn("_u_existing", F.coalesce(F.col("_pair_taken"), F.lit(False)))
     probes = cand.where(F.col("passenger_id").isNotNull() & F.col("_active")).select("passenger_id", "_s", "_e",
                                                                                       "change_id")
-    hits = overlaps_any(active_ticket_ranges(db.ticket), probes, ["passenger_id"], "_s", "_e", "change_id")
+    # Only tickets of passengers with a candidate can clash, so the rest never enter the overlap count.
+    existing = active_ticket_ranges(db.ticket).join(probes.select("passenger_id").distinct(), "passenger_id",
+                                                    "left_semi")
+    hits = overlaps_any(existing, probes, ["passenger_id"], "_s", "_e", "change_id")
     cand = cand.join(hits.withColumnRenamed("hit", "_o_existing"), "change_id", "left")
     cand = cand.withColumn("_o_existing", F.coalesce(F.col("_o_existing"), F.lit(False)))
     return cand.select("change_id", "ticket_id", "changed_at", "reservation_id", "passenger_id", "flight_id",
@@ -104,62 +108,55 @@ def candidates(db) -> DataFrame:
 DECISION_SCHEMA = "change_id long, accepted boolean, reason string"
 
 
-def _static_reason(row) -> str | None:
-    if row.r_cancelled:
-        return "cancelled_flight"
-    if row.r_not_null:
-        return "not_null"
-    if row.r_check:
-        return "check"
-    return None
-
-
 def decide_partition(batches):
-    """Decide every candidate of the passengers in one partition (one Arrow call per partition)."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True).sort_values(["passenger_id", "changed_at", "change_id"],
-                                                           kind="mergesort", ignore_index=True)
-    key = pdf["passenger_id"].to_numpy()
-    bounds = [0] + [i for i in range(1, len(key)) if key[i] != key[i - 1]] + [len(key)]
-    parts = [decide_passenger_batch(pdf.iloc[lo:hi]) for lo, hi in zip(bounds[:-1], bounds[1:])]
-    yield pd.concat(parts, ignore_index=True)
-
-
-def decide_passenger_batch(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Accept or reject one passenger's candidates in commit order.
+    """Accept or reject the candidates of the passengers in one partition, in commit order.
 
+    One Arrow call per partition; rows are grouped by passenger after a sort.
     Accepted active ranges of a passenger never overlap each other, so they
     are kept as a sorted list of disjoint ranges and each new range is checked
     against its two neighbours only.
     """
-    pdf = pdf.rename(columns={c: c.lstrip("_") for c in pdf.columns})
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True).sort_values(["passenger_id", "changed_at", "change_id"],
+                                                           kind="mergesort", ignore_index=True)
+    col = {c: pdf[c].tolist() for c in pdf.columns}
+    reasons: list = []
+    current = object()
     starts: list[int] = []
     ends: list[int] = []
     flights: set = set()
-    out_id, out_acc, out_reason = [], [], []
-    for row in pdf.itertuples(index=False):
-        reason = _static_reason(row)
-        if reason is None:
-            has_flight = row.flight_id is not None and not pd.isna(row.flight_id)
-            if row.u_existing or (has_flight and int(row.flight_id) in flights):
-                reason = "unique"
-            elif row.active and (row.o_existing or (row.e > row.s and _hits(starts, ends, row.s, row.e))):
-                reason = "overlap"
-            elif row.r_fk:
-                reason = "fk"
-        if reason is None:
-            if row.flight_id is not None and not pd.isna(row.flight_id):
-                flights.add(int(row.flight_id))
-            if row.active and row.e > row.s:
-                i = bisect.bisect_left(starts, row.s)
-                starts.insert(i, row.s)
-                ends.insert(i, row.e)
-        out_id.append(row.change_id)
-        out_acc.append(reason is None)
-        out_reason.append(reason)
-    return pd.DataFrame({"change_id": out_id, "accepted": out_acc, "reason": out_reason})
+    for i in range(len(pdf)):
+        if col["passenger_id"][i] != current:
+            current = col["passenger_id"][i]
+            starts, ends, flights = [], [], set()
+        flight = col["flight_id"][i]
+        has_flight = flight is not None and not pd.isna(flight)
+        s, e, active = col["_s"][i], col["_e"][i], col["_active"][i]
+        if col["_r_cancelled"][i]:
+            reason = "cancelled_flight"
+        elif col["_r_not_null"][i]:
+            reason = "not_null"
+        elif col["_r_check"][i]:
+            reason = "check"
+        elif col["_u_existing"][i] or (has_flight and int(flight) in flights):
+            reason = "unique"
+        elif active and (col["_o_existing"][i] or (e > s and _hits(starts, ends, s, e))):
+            reason = "overlap"
+        elif col["_r_fk"][i]:
+            reason = "fk"
+        else:
+            reason = None
+            if has_flight:
+                flights.add(int(flight))
+            if active and e > s:
+                j = bisect.bisect_left(starts, s)
+                starts.insert(j, s)
+                ends.insert(j, e)
+        reasons.append(reason)
+    yield pd.DataFrame({"change_id": pdf["change_id"].to_numpy(), "accepted": [r is None for r in reasons],
+                        "reason": reasons})
 
 
 def _hits(starts: list[int], ends: list[int], s: int, e: int) -> bool:
@@ -171,7 +168,9 @@ def _hits(starts: list[int], ends: list[int], s: int, e: int) -> bool:
 
 def decide(db) -> DataFrame:
     """(change_id, ticket_id, accepted, reason) for every candidate, plus the candidate columns."""
-    cand = candidates(db)
+    checkpoint_dir(db.spark)
+    # The candidates feed three branches below; checkpointing computes them once.
+    cand = candidates(db).checkpoint()
     keyed = cand.where(F.col("passenger_id").isNotNull())
     cols = ["change_id", "changed_at", "flight_id", "_s", "_e", "_active", "_r_cancelled", "_r_not_null", "_r_check",
             "_r_fk", "_u_existing", "_o_existing", "passenger_id"]

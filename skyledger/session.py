@@ -10,6 +10,7 @@ what the tests use.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -41,10 +42,32 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (Arrow batch steps run there).
+
+    The package is zipped once per Spark application and added with
+    ``addPyFile``, which Spark copies to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="skyledger-pkg-")
+    archive = shutil.make_archive(os.path.join(folder, "skyledger"), "zip", os.path.dirname(package_dir),
+                                  os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings that change results (time zone, ANSI arithmetic)."""
+    """Pin the settings that change results (time zone, ANSI arithmetic) and ship the package."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.ansi.enabled", "true")
+    ship_package(spark)
     return spark
 
 

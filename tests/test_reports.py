@@ -37,6 +37,7 @@ CASES = [
     ("crew_roles_per_flight", reports.CREW_ROLES_PER_FLIGHT_SQL, None),
     ("passenger_email_duplicates", reports.PASSENGER_EMAIL_DUPLICATES_SQL, None),
     ("reservation_listing", reports.RESERVATION_LISTING_SQL, ["reservation_id"]),
+    ("route_load_factor", reports.ROUTE_LOAD_FACTOR_SQL, None),
 ]
 
 
