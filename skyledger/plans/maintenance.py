@@ -23,6 +23,7 @@ from skyledger.model import FLIGHT, SPECS
 from skyledger.operators.changes import delete_cascade, update_where
 from skyledger.operators.identity import assign_dense_ids
 from skyledger.operators.quality import distinct_rows
+from skyledger.operators.tables import apply_defaults
 
 AS_OF = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
 AS_OF_DATE = dt.date(2025, 6, 1)
@@ -254,24 +255,12 @@ def insert_changes(ticket_change: DataFrame) -> DataFrame:
     return distinct_rows(ticket_change.where(F.col("op") == "insert"), ("change_id",))
 
 
-def apply_defaults(rows: DataFrame, table: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Add the declared defaults for columns the batch omits; present columns (NULLs too) are kept."""
-    spec = SPECS[table]
-    out = rows
-    types = {f.name: f.dataType for f in spec.schema.fields}
-    for col, value in spec.defaults.items():
-        if col not in rows.columns:
-            v = F.lit(as_of) if value == "now" else F.lit(value)
-            out = out.withColumn(col, v.cast(types[col]))
-    return out
-
-
 def default_fill(ticket_change: DataFrame) -> DataFrame:
     ins = insert_changes(ticket_change)
     batch = ins.select("ticket_id", *[F.col(f"after.{c}").alias(c) for c in
                                       ["reservation_id", "passenger_id", "flight_id", "seat_number", "cabin_class",
                                        "fare"]])
-    return apply_defaults(batch, "ticket")
+    return apply_defaults(batch, "ticket", AS_OF)
 
 
 def assign_ticket_ids(ticket: DataFrame, ticket_change: DataFrame) -> DataFrame:

@@ -218,3 +218,43 @@ def test_reprice_is_independent_of_partitioning(spark, parts):
             assert band[0] <= fare <= band[1]
     base = {r.ticket_id: r.fare for r in maintenance.reprice_by_cabin(t.repartition(1)).collect()}
     assert base == {k: v[1] for k, v in got.items()}
+
+
+def test_defaults_fill_omitted_columns_and_keep_explicit_nulls(spark):
+    from skyledger.operators.tables import apply_defaults
+    rows = spark.createDataFrame([(1, None), (2, "Used")], "ticket_id long, ticket_status string")
+    out = {r.ticket_id: (r.ticket_status, r.checked_in) for r in apply_defaults(rows, "ticket", T0).collect()}
+    assert out == {1: (None, False), 2: ("Used", False)}
+
+
+def test_insert_append_numbers_new_rows_after_highest_id(spark):
+    from skyledger.operators.tables import insert_append
+    target = spark.createDataFrame([(7, "FL1", None, None, None, ts(0), ts(2), None, None, "Arrived")],
+                                   SPECS["flight"].schema)
+    rows = spark.createDataFrame([("FL2", ts(5), ts(6)), ("FL3", ts(1), ts(3))],
+                                 "flight_number string, departure_time timestamp, arrival_time timestamp")
+    out = {r.flight_number: (r.flight_id, r.flight_status)
+           for r in insert_append(target, rows, "flight", T0, ["departure_time"]).collect()}
+    assert out == {"FL1": (7, "Arrived"), "FL3": (8, "Scheduled"), "FL2": (9, "Scheduled")}
+
+
+def test_create_table_refuses_rows_that_break_rules(spark, tmp_path):
+    from skyledger.operators.tables import RuleViolation, create_table
+    good = spark.createDataFrame([(1, "R1", "M", 100)], "aircraft_id long, registration_no string, model string, "
+                                                         "seat_capacity int")
+    written = create_table(good, "aircraft", str(tmp_path / "good.parquet"))
+    assert written.columns == SPECS["aircraft"].columns and written.count() == 1
+    bad = spark.createDataFrame([(2, None, "M", 0)], "aircraft_id long, registration_no string, model string, "
+                                                      "seat_capacity int")
+    with pytest.raises(RuleViolation) as err:
+        create_table(bad, "aircraft", str(tmp_path / "bad.parquet"))
+    assert err.value.counts == {"not_null:registration_no": 1, "chk_aircraft_capacity": 1}
+
+
+def test_add_column_and_retype(spark):
+    from skyledger.operators.tables import add_column, alter_column_type
+    df = spark.createDataFrame([("AB   ",), (" CD",), ("ABCDEFGHIJK",), (None,)], "code string")
+    df = add_column(df, "checked_in", "boolean", False)
+    out, fits = alter_column_type(df, "code", "string", 10)
+    assert [tuple(r) for r in out.select("code", fits.alias("fits"), "checked_in").collect()] == [
+        ("AB", True, False), (" CD", True, False), ("ABCDEFGHIJK", False, False), (None, True, False)]
