@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import hash_uniform, hours_between
+from skyledger.operators.quality import distinct_rows
 
 AS_OF = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
 HOLDOUT_SEED = 7
@@ -131,7 +132,7 @@ def reservation_features(db) -> DataFrame:
     leak). Per-passenger counts are aggregated once and joined by key, which
     adaptive execution splits when one passenger holds many bookings.
     """
-    res = db.reservation.dropDuplicates(["reservation_id"])
+    res = distinct_rows(db.reservation, ("reservation_id",))
     cancelled = (F.col("reservation_status") == "Cancelled").cast("long")
     per_passenger = (res.where(F.col("passenger_id").isNotNull()).groupBy("passenger_id")
                      .agg(F.count(F.lit(1)).alias("_n"), F.sum(cancelled).alias("_c")))

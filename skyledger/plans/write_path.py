@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import range_bounds
 from skyledger.model import CABIN_CLASSES, TICKET, TICKET_STATUSES
 from skyledger.operators.intervals import overlaps_any
+from skyledger.operators.quality import distinct_rows
 from skyledger.plans.audit import active_ticket_ranges
 from skyledger.plans.maintenance import insert_changes, recompute_reservation_totals
 from skyledger.session import checkpoint_dir
@@ -51,7 +52,7 @@ def cancelled_flight_rejects(db) -> DataFrame:
 
 def flight_time_sync(db) -> DataFrame:
     """Inserted tickets and tickets moved to another flight, with the flight's scheduled times."""
-    ch = db.ticket_change.dropDuplicates(["change_id"])
+    ch = distinct_rows(db.ticket_change, ("change_id",))
     moved = (F.col("op") == "update") & ~F.col("after.flight_id").eqNullSafe(F.col("before.flight_id"))
     sel = ch.where((F.col("op") == "insert") | moved).select("change_id", "ticket_id",
                                                              F.col("after.flight_id").alias("flight_id"))

@@ -4,8 +4,8 @@ Every job reads the feed with its declared schema and keeps a streaming
 aggregation whose state lives in the checkpoint folder, so a stopped job
 resumes where it left off. The aggregates are chosen so that repeated
 deliveries, late rows and arrival order cannot change them: the latest
-change per ticket is a ``max`` over (changed_at, change_id), and first
-check-ins are a ``min``. Each micro-batch writes the keys it updated to a
+change per ticket is a ``max`` over (changed_at, change_id), and each
+flight keeps its checked-in tickets with their earliest check-in time. Each micro-batch writes the keys it updated to a
 folder named by its batch id, with overwrite, so a batch replayed after a
 failure replaces its own output instead of adding to it. The current table
 is the newest row per key across those folders.
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.model import IMAGE_COLUMNS, TICKET, TICKET_CHANGE
+from skyledger.operators.quality import distinct_rows
 from skyledger.plans.maintenance import recompute_reservation_totals
 
 
@@ -84,7 +85,7 @@ def current_tickets(snapshot: DataFrame, latest: DataFrame, flight: DataFrame |
     Times stay as in the snapshot while the flight is unchanged; new tickets
     and moved tickets take their flight's scheduled times.
     """
-    snap = snapshot.dropDuplicates(["ticket_id"])
+    snap = distinct_rows(snapshot, ("ticket_id",))
     untouched = snap.join(latest.select("ticket_id"), "ticket_id", "left_anti")
     live = latest.where(F.col("last.op") != "delete")
     prior = snap.select("ticket_id", F.col("flight_id").alias("_old_flight"),
@@ -169,32 +170,47 @@ def flight_checkins(changes: DataFrame) -> DataFrame:
         F.col("after.flight_id").alias("flight_id"), "ticket_id", "changed_at")
 
 
+_FLIGHT_STATE = "tickets array<bigint>, firsts array<bigint>"
+_FLIGHT_COUNTS = "flight_id bigint, checkins bigint, first_at bigint"
+
+
+def _count_flight_checkins(key, batches, state):
+    """Per-flight state: each checked-in ticket with its earliest check-in time (microseconds)."""
+    import pandas as pd
+
+    if state.exists:
+        tickets, firsts = state.get
+        seen = dict(zip(tickets, firsts))
+    else:
+        seen = {}
+    for pdf in batches:
+        for ticket, at in zip(pdf["ticket_id"].tolist(), pdf["at"].tolist()):
+            if ticket not in seen or at < seen[ticket]:
+                seen[ticket] = at
+    state.update((list(seen), list(seen.values())))
+    yield pd.DataFrame({"flight_id": [key[0]], "checkins": [len(seen)], "first_at": [min(seen.values())]})
+
+
 def stream_flight_checkins(spark: SparkSession, feed: str, state_dir: str,
                            max_files_per_trigger: int | None = None) -> None:
     """Running per-flight check-in counts.
 
-    The stream keeps the first check-in per (flight, ticket) as state; each
-    micro-batch then rewrites the counts of the flights it touched from the
-    accumulated pairs, so the counts table is current after every batch.
+    The stream keeps, per flight, the set of checked-in tickets with their
+    first check-in time in the state store; each micro-batch emits the new
+    counts of the flights it touched, and the sink writes them under the
+    batch id, so the counts table is current after every batch.
     """
-    pairs = flight_checkins(change_stream(spark, feed, max_files_per_trigger)).groupBy("flight_id", "ticket_id").agg(
-        F.min("changed_at").alias("first_at"))
+    events = flight_checkins(change_stream(spark, feed, max_files_per_trigger)).select(
+        "flight_id", "ticket_id", F.unix_micros("changed_at").alias("at"))
+    counts = events.groupBy("flight_id").applyInPandasWithState(
+        _count_flight_checkins, _FLIGHT_COUNTS, _FLIGHT_STATE, "update", "NoTimeout")
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{state_dir}/pairs/batch={batch_id}")
-        touched = df.select("flight_id").distinct()
-        all_pairs = df.sparkSession.read.parquet(f"{state_dir}/pairs")
-        counts = flight_counts(all_pairs.join(touched, "flight_id", "left_semi")).withColumn(
-            "batch_id", F.lit(batch_id).cast("long"))
-        counts.write.mode("overwrite").parquet(f"{state_dir}/counts/batch={batch_id}")
-
-    run_update_stream(pairs, state_dir, "pairs", sink)
-
+        (df.select("flight_id", "checkins", F.timestamp_micros("first_at").alias("first_checkin_at"),
+                   F.lit(batch_id).cast("long").alias("batch_id"))
+         .write.mode("overwrite").parquet(f"{state_dir}/counts/batch={batch_id}"))
 
-def flight_counts(pairs: DataFrame) -> DataFrame:
-    per_pair = pairs.groupBy("flight_id", "ticket_id").agg(F.min("first_at").alias("first_at"))
-    return per_pair.groupBy("flight_id").agg(F.count(F.lit(1)).alias("checkins"),
-                                             F.min("first_at").alias("first_checkin_at"))
+    run_update_stream(counts, state_dir, "counts", sink)
 
 
 def running_flight_counts(spark: SparkSession, state_dir: str) -> DataFrame:
