@@ -494,6 +494,19 @@ def _table_counts(frames: dict[str, DataFrame], label: str) -> DataFrame:
     return out
 
 
+def _write_changed(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
+    """Run the post-load changes and write every final table once."""
+    written: dict[str, DataFrame] = {}
+
+    def persist(name, df):
+        written[name] = write_table(df, f"{out}/{name}.parquet")
+        return written[name]
+
+    changed = seed.post_load_changes(spark, tables, persist=persist)
+    rest = write_tables({k: v for k, v in changed.items() if k not in written}, out, LOAD_ORDER)
+    return {**rest, **written}
+
+
 def seed_database_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Generate all tables at the sizes of the given ones, check every rule, then apply the change script."""
     db = open_db(spark, tables_dir)
@@ -507,7 +520,7 @@ def seed_database_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     generated = write_tables(generate.generate_database(spark, sizes), f"{out}/generated", LOAD_ORDER)
     violations = audit.integrity_audit(from_frames(spark, generated)).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("violations"))
-    changed = write_tables(seed.post_load_changes(spark, generated), f"{out}/final", LOAD_ORDER)
+    changed = _write_changed(spark, generated, f"{out}/final")
     report = (_table_counts(generated, "rows_generated").join(_table_counts(changed, "rows_final"), "table_name")
               .join(violations, "table_name", "left")
               .select("table_name", "rows_generated", F.coalesce("violations", F.lit(0)).alias("violations"),
@@ -520,7 +533,7 @@ def post_load_change_script(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = open_db(spark, tables_dir)
     before = db.tables(LOAD_ORDER)
     out = new_run_dir(spark, "post_load_change_script")
-    after = write_tables(seed.post_load_changes(spark, before), out, LOAD_ORDER)
+    after = _write_changed(spark, before, out)
     return _table_counts(before, "rows_before").join(_table_counts(after, "rows_after"), "table_name")
 
 
