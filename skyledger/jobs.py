@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.model import LOAD_ORDER
 from skyledger.plans import audit, generate, ingest, maintenance, models, reports, schedule, seed, write_path
 from skyledger.session import checkpoint_dir, new_run_dir, prepare
-from skyledger.sources.sinks import write_table, write_tables
+from skyledger.sources.sinks import write_split, write_table, write_tables
 from skyledger.sources.tables import Database, from_frames, table_path
 from skyledger.streaming import change_feed
 
@@ -227,9 +227,8 @@ def reference_code_retype(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = open_db(spark, tables_dir)
     retyped = maintenance.retype_reference_codes(db.reservation)
     out = new_run_dir(spark, "reference_code_retype")
-    written = write_table(retyped, f"{out}/retyped.parquet")
-    write_table(written.where("fits").drop("fits"), f"{out}/reservation.parquet")
-    write_table(written.where(~F.col("fits")), f"{out}/reservation_quarantine.parquet")
+    # One pass: the new reservation table is folder fits=true, the quarantine fits=false.
+    written = write_split(retyped, f"{out}/reservation.parquet", "fits")
     return written.select("reservation_id", "reference_code", "fits")
 
 
@@ -308,9 +307,8 @@ def passenger_insert_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = open_db(spark, tables_dir)
     outcomes = maintenance.insert_ignore_passengers(db.passenger)
     out = new_run_dir(spark, "passenger_insert_ignore")
-    written = write_table(outcomes, f"{out}/passenger_outcomes.parquet")
-    write_table(written.where(F.col("outcome") == "inserted").drop("outcome"), f"{out}/passenger.parquet")
-    write_table(written.where(F.col("outcome") == "rejected"), f"{out}/passenger_quarantine.parquet")
+    # One pass: the new passenger table is folder outcome=inserted, the quarantine outcome=rejected.
+    written = write_split(outcomes, f"{out}/passenger.parquet", "outcome")
     return written.select("passenger_id", "outcome")
 
 
@@ -545,10 +543,9 @@ def raw_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "raw_ingest_validate")
 
     def persist(table, checked):
-        scan = write_table(checked, f"{out}/checked/{table}.parquet")
-        write_table(scan.where(F.col("rules").isNull()).drop("rules"), f"{out}/clean/{table}.parquet")
-        write_table(scan.where(F.col("rules").isNotNull()), f"{out}/quarantine/{table}.parquet")
-        return scan
+        # One write per table: clean rows under outcome=loaded, quarantined rows
+        # (with their rules) under outcome=quarantined.
+        return write_split(checked, f"{out}/{table}.parquet", "outcome")
 
     loaded, quarantined, rows_read = ingest.validate_and_split(db.tables(LOAD_ORDER), persist)
     return write_table(ingest.ingest_summary(rows_read, loaded, quarantined), f"{out}/summary.parquet")

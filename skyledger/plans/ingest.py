@@ -40,9 +40,11 @@ def validate_and_split(tables: dict[str, DataFrame], persist=None) -> tuple[dict
 
     Returns (loaded, quarantined, rows_read). Parents are decided before
     children, so a child of a quarantined parent is quarantined too.
-    ``persist(table, checked)`` may write the checked rows (with a ``rules``
-    column, NULL for rows that load) and return a scan of them, which keeps
-    each child's plan from carrying its parents'.
+    ``persist(table, checked)`` may write the checked rows and return a scan
+    of them, which keeps each child's plan from carrying its parents'. The
+    checked rows carry ``rules`` (NULL for rows that load) and ``outcome``
+    ('loaded' or 'quarantined'), which a writer can partition by so both
+    results come from one pass.
     """
     loaded: dict[str, DataFrame] = {}
     quarantined: dict[str, DataFrame] = {}
@@ -66,11 +68,13 @@ def validate_and_split(tables: dict[str, DataFrame], persist=None) -> tuple[dict
                 hit = rows.join(bad_keys[fk.parent].select(F.col("_key").alias(fk.column)), fk.column, "left_semi")
                 rules.append(hit.select(key.alias("row_key"), F.lit("parent_quarantined:" + fk.column).alias("rule")))
         broken = quality.union_all(rules).groupBy("row_key").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
-        marked = keyed.join(broken, keyed["_row_key"].eqNullSafe(broken["row_key"]), "left").drop("row_key", "_row_key")
+        marked = (keyed.join(broken, keyed["_row_key"].eqNullSafe(broken["row_key"]), "left")
+                  .drop("row_key", "_row_key")
+                  .withColumn("outcome", F.when(F.col("rules").isNull(), "loaded").otherwise("quarantined")))
         if persist is not None:
             marked = persist(table, marked)
-        quarantined[table] = marked.where(F.col("rules").isNotNull())
-        loaded[table] = marked.where(F.col("rules").isNull()).drop("rules")
+        quarantined[table] = marked.where(F.col("outcome") == "quarantined").drop("outcome")
+        loaded[table] = marked.where(F.col("outcome") == "loaded").drop("rules", "outcome")
         bad_keys[table] = quarantined[table].select(F.col(spec.row_key).alias("_key")).distinct()
     return loaded, quarantined, rows_read
 

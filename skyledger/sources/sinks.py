@@ -29,3 +29,13 @@ def write_tables(frames: dict[str, DataFrame], root: str, order: list[str] | tup
         if name in frames:
             out[name] = write_table(frames[name], f"{root.rstrip('/')}/{name}.parquet")
     return out
+
+
+def write_split(df: DataFrame, path: str, column: str) -> DataFrame:
+    """Write ``df`` once, partitioned by a low-cardinality ``column``, and return a scan of it.
+
+    Each value lands in its own ``column=value`` folder, so a reader that
+    filters on ``column`` lists and reads only that folder (partition
+    pruning). This replaces writing the same rows again per outcome.
+    """
+    return write_table(df, path, partition_by=[column])
