@@ -9,8 +9,12 @@ same steps as set-based jobs:
 4. key uniqueness and time overlap against the existing tickets: one
    anti-join and one bucketed overlap count;
 5. key uniqueness and overlap against earlier accepted candidates of the
-   same passenger: the only order-dependent step, run per passenger over the
-   batch alone (existing tickets never enter it);
+   same passenger: the only order-dependent step, run over the batch alone
+   (existing tickets never enter it). Two candidates can only affect each
+   other when their times overlap (a repeated flight means equal times), so
+   each passenger's candidates are first cut into clusters of overlapping
+   times and each cluster is decided on its own: a passenger with a huge
+   share of the batch is spread over as many tasks as it has separate trips;
 6. append accepted rows with copied times and refresh reservation totals.
 """
 
@@ -26,6 +30,7 @@ from skyledger.functions.columns import range_bounds
 from skyledger.model import CABIN_CLASSES, TICKET, TICKET_STATUSES
 from skyledger.operators.intervals import overlaps_any
 from skyledger.operators.quality import distinct_rows
+from skyledger.operators.sessions import gap_sessions
 from skyledger.plans.audit import active_ticket_ranges
 from skyledger.plans.maintenance import insert_changes, recompute_reservation_totals
 from skyledger.session import checkpoint_dir
@@ -110,9 +115,10 @@ DECISION_SCHEMA = "change_id long, accepted boolean, reason string"
 
 
 def decide_partition(batches):
-    """Accept or reject the candidates of the passengers in one partition, in commit order.
+    """Accept or reject the candidates of the time clusters in one partition, in commit order.
 
-    One Arrow call per partition; rows are grouped by passenger after a sort.
+    One Arrow call per partition; rows are grouped by (passenger, cluster)
+    after a sort, and each group starts with an empty state.
     Accepted active ranges of a passenger never overlap each other, so they
     are kept as a sorted list of disjoint ranges and each new range is checked
     against its two neighbours only.
@@ -120,7 +126,7 @@ def decide_partition(batches):
     frames = [b for b in batches if len(b)]
     if not frames:
         return
-    pdf = pd.concat(frames, ignore_index=True).sort_values(["passenger_id", "changed_at", "change_id"],
+    pdf = pd.concat(frames, ignore_index=True).sort_values(["passenger_id", "_cluster", "changed_at", "change_id"],
                                                            kind="mergesort", ignore_index=True)
     col = {c: pdf[c].tolist() for c in pdf.columns}
     reasons: list = []
@@ -129,8 +135,9 @@ def decide_partition(batches):
     ends: list[int] = []
     flights: set = set()
     for i in range(len(pdf)):
-        if col["passenger_id"][i] != current:
-            current = col["passenger_id"][i]
+        group = (col["passenger_id"][i], col["_cluster"][i])
+        if group != current:
+            current = group
             starts, ends, flights = [], [], set()
         flight = col["flight_id"][i]
         has_flight = flight is not None and not pd.isna(flight)
@@ -167,15 +174,33 @@ def _hits(starts: list[int], ends: list[int], s: int, e: int) -> bool:
     return i < len(starts) and starts[i] < e
 
 
+def with_time_clusters(keyed: DataFrame) -> DataFrame:
+    """The decision columns of candidates with a passenger, plus ``_cluster``.
+
+    Clusters are gap sessions with no gap over each candidate's range with
+    its bounds put in order, so a candidate joins a cluster when it starts
+    at or before the latest end so far. Touching or empty ranges may share a
+    cluster needlessly, which is safe; candidates that can overlap, or that
+    name the same flight (equal times), always share one. Open times are
+    unbounded and join everything of their passenger, which is also safe.
+    """
+    cols = ["change_id", "changed_at", "flight_id", "_s", "_e", "_active", "_r_cancelled", "_r_not_null", "_r_check",
+            "_r_fk", "_u_existing", "_o_existing", "passenger_id"]
+    rows = keyed.select(*cols)
+    spans = rows.select("passenger_id", "change_id", F.least("_s", "_e").alias("_lo"),
+                        F.greatest("_s", "_e").alias("_hi"))
+    clusters = gap_sessions(spans, "passenger_id", "_lo", "_hi", "change_id", gap=0)
+    return rows.join(clusters.select("change_id", F.col("session_no").alias("_cluster")), "change_id", "inner")
+
+
 def decide(db) -> DataFrame:
     """(change_id, ticket_id, accepted, reason) for every candidate, plus the candidate columns."""
     checkpoint_dir(db.spark)
     # The candidates feed three branches below; checkpointing computes them once.
     cand = candidates(db).checkpoint()
     keyed = cand.where(F.col("passenger_id").isNotNull())
-    cols = ["change_id", "changed_at", "flight_id", "_s", "_e", "_active", "_r_cancelled", "_r_not_null", "_r_check",
-            "_r_fk", "_u_existing", "_o_existing", "passenger_id"]
-    decided = keyed.select(*cols).repartition("passenger_id").mapInPandas(decide_partition, DECISION_SCHEMA)
+    decided = (with_time_clusters(keyed).repartition("passenger_id", "_cluster")
+               .mapInPandas(decide_partition, DECISION_SCHEMA))
     # Without a passenger a candidate can clash with nothing, so only the static checks apply.
     loose = cand.where(F.col("passenger_id").isNull())
     reason = (F.when(F.col("_r_cancelled"), "cancelled_flight").when(F.col("_r_not_null"), "not_null")

@@ -21,6 +21,7 @@ from skyledger.operators.identity import assign_dense_ids
 from skyledger.operators.intervals import overlap_counts, overlapping_pairs
 from skyledger.operators.sessions import gap_sessions
 from skyledger.plans import maintenance
+from skyledger.plans.write_path import DECISION_SCHEMA, decide_partition, with_time_clusters
 
 H = 3_600 * 1_000_000
 T0 = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
@@ -258,3 +259,57 @@ def test_add_column_and_retype(spark):
     out, fits = alter_column_type(df, "code", "string", 10)
     assert [tuple(r) for r in out.select("code", fits.alias("fits"), "checked_in").collect()] == [
         ("AB", True, False), (" CD", True, False), ("ABCDEFGHIJK", False, False), (None, True, False)]
+
+
+def test_write_decisions_split_by_time_cluster_match_one_sequential_pass(spark):
+    rng = random.Random(7)
+    hour = 3_600_000_000
+    neg, pos = -(2 ** 62), 2 ** 62
+    # Made-up flights: ordinary, reversed (arrival before departure), empty, and open-ended ranges.
+    flights = {}
+    for fid in range(1, 400):
+        s = rng.randrange(0, 2_000) * hour
+        kind = rng.random()
+        e = (s - 2 * hour if kind < 0.05 else s if kind < 0.08 else pos if kind < 0.09 else s + rng.randrange(1, 9) * hour)
+        flights[fid] = (neg if kind > 0.995 else s, e)
+    rows = []
+    for cid in range(1, 3_001):
+        pid = 1 if cid <= 2_000 else rng.randrange(2, 60)
+        fid = rng.randrange(1, 400)
+        s, e = flights[fid]
+        rows.append((cid, rng.randrange(0, 500), fid, s, e, rng.random() > 0.1, rng.random() < 0.02,
+                     rng.random() < 0.02, rng.random() < 0.02, rng.random() < 0.05, rng.random() < 0.03,
+                     rng.random() < 0.03, pid))
+    schema = ("change_id long, changed_at long, flight_id long, _s long, _e long, _active boolean, "
+              "_r_cancelled boolean, _r_not_null boolean, _r_check boolean, _r_fk boolean, _u_existing boolean, "
+              "_o_existing boolean, passenger_id long")
+    cand = spark.createDataFrame(rows, schema)
+    clustered = with_time_clusters(cand)
+    assert clustered.where("passenger_id = 1").select("_cluster").distinct().count() > 20
+    got = {r.change_id: r.reason for r in clustered.repartition("passenger_id", "_cluster")
+           .mapInPandas(decide_partition, DECISION_SCHEMA).collect()}
+
+    expected = {}
+    state = {}
+    for r in sorted(rows, key=lambda r: (r[12], r[1], r[0])):
+        cid, _, fid, s, e, active, cancelled, not_null, check, fk, u_existing, o_existing, pid = r
+        taken, ranges = state.setdefault(pid, (set(), []))
+        if cancelled:
+            reason = "cancelled_flight"
+        elif not_null:
+            reason = "not_null"
+        elif check:
+            reason = "check"
+        elif u_existing or fid in taken:
+            reason = "unique"
+        elif active and (o_existing or (e > s and any(s < b and a < e for a, b in ranges))):
+            reason = "overlap"
+        elif fk:
+            reason = "fk"
+        else:
+            reason = None
+            taken.add(fid)
+            if active and e > s:
+                ranges.append((s, e))
+        expected[cid] = reason
+    assert got == expected
