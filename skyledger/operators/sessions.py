@@ -17,7 +17,9 @@ C. per bucket, replay the rows from the incoming state to number them.
 
 A run started at one record always opens again at the next record, so each
 summary costs one pass over its bucket. A hot key is spread over as many
-tasks as it has buckets.
+tasks as it has buckets. Buckets are an hour wide by default: the fold in B
+sees a few summary rows per non-empty bucket, so its size follows a key's
+time span, not its row count, while one bucket of a hot key stays small.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DAY_MICROS = 86_400 * 1_000_000
+HOUR_MICROS = 3_600 * 1_000_000
 
 _SUMMARY_SCHEMA = "_key long, _b long, _pos long, _theta long, _c_out long, _opens long, _max_end long"
 _STATE_SCHEMA = "_key long, _b long, _c_in long, _offset long"
@@ -162,7 +164,7 @@ def _assign(gap: int):
 
 
 def gap_sessions(events: DataFrame, key: str, start: str, end: str, order_id: str, gap: int,
-                 bucket_micros: int = DAY_MICROS) -> DataFrame:
+                 bucket_micros: int = HOUR_MICROS) -> DataFrame:
     """Number each row's session per key; returns (key, order_id, start, end, session_no).
 
     ``start``, ``end`` and ``gap`` are integers (microseconds); ``key`` and
