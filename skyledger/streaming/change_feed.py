@@ -4,11 +4,12 @@ Every job reads the feed with its declared schema and keeps a streaming
 aggregation whose state lives in the checkpoint folder, so a stopped job
 resumes where it left off. The aggregates are chosen so that repeated
 deliveries, late rows and arrival order cannot change them: the latest
-change per ticket is a ``max`` over (changed_at, change_id), and each
-flight keeps its checked-in tickets with their earliest check-in time. Each micro-batch writes the keys it updated to a
-folder named by its batch id, with overwrite, so a batch replayed after a
-failure replaces its own output instead of adding to it. The current table
-is the newest row per key across those folders.
+change per ticket is a ``max`` over (changed_at, change_id), check-ins
+count each (flight, ticket) pair once, and first check-ins are a ``min``.
+Each micro-batch writes the keys it updated to a folder named by its batch
+id, with overwrite, so a batch replayed after a failure replaces its own
+output instead of adding to it. The current table is the newest row per key
+across those folders.
 """
 
 from __future__ import annotations
@@ -170,53 +171,38 @@ def flight_checkins(changes: DataFrame) -> DataFrame:
         F.col("after.flight_id").alias("flight_id"), "ticket_id", "changed_at")
 
 
-_FLIGHT_STATE = "tickets array<bigint>, firsts array<bigint>"
-_FLIGHT_COUNTS = "flight_id bigint, checkins bigint, first_at bigint"
-
-
-def _count_flight_checkins(key, batches, state):
-    """Per-flight state: each checked-in ticket with its earliest check-in time (microseconds)."""
-    import pandas as pd
-
-    if state.exists:
-        tickets, firsts = state.get
-        seen = dict(zip(tickets, firsts))
-    else:
-        seen = {}
-    for pdf in batches:
-        for ticket, at in zip(pdf["ticket_id"].tolist(), pdf["at"].tolist()):
-            if ticket not in seen or at < seen[ticket]:
-                seen[ticket] = at
-    state.update((list(seen), list(seen.values())))
-    yield pd.DataFrame({"flight_id": [key[0]], "checkins": [len(seen)], "first_at": [min(seen.values())]})
+def _logged(folder: str):
+    """A batch sink that tags rows with the batch id and overwrites that batch's folder on replay."""
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            f"{folder}/batch={batch_id}")
+    return write
 
 
 def stream_flight_checkins(spark: SparkSession, feed: str, state_dir: str,
                            max_files_per_trigger: int | None = None) -> None:
-    """Running per-flight check-in counts.
-
-    The stream keeps, per flight, the set of checked-in tickets with their
-    first check-in time in the state store; each micro-batch emits the new
-    counts of the flights it touched, and the sink writes them under the
-    batch id, so the counts table is current after every batch.
+    """Running per-flight check-in counts and earliest check-in times.
+
+    Two resumable streams read the same check-ins. The first drops repeated
+    (flight, ticket) pairs, whose state is spread over the state store by the
+    pair, and counts the rest per flight; the second keeps each flight's
+    earliest check-in time. Per flight, each keeps a single number, so no
+    flight's tickets are ever gathered in one place. Each micro-batch writes
+    the new values of the flights it touched under its batch id.
     """
-    events = flight_checkins(change_stream(spark, feed, max_files_per_trigger)).select(
-        "flight_id", "ticket_id", F.unix_micros("changed_at").alias("at"))
-    counts = events.groupBy("flight_id").applyInPandasWithState(
-        _count_flight_checkins, _FLIGHT_COUNTS, _FLIGHT_STATE, "update", "NoTimeout")
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        (df.select("flight_id", "checkins", F.timestamp_micros("first_at").alias("first_checkin_at"),
-                   F.lit(batch_id).cast("long").alias("batch_id"))
-         .write.mode("overwrite").parquet(f"{state_dir}/counts/batch={batch_id}"))
-
-    run_update_stream(counts, state_dir, "counts", sink)
+    events = flight_checkins(change_stream(spark, feed, max_files_per_trigger))
+    counts = (events.dropDuplicates(["flight_id", "ticket_id"])
+              .groupBy("flight_id").agg(F.count(F.lit(1)).alias("checkins")))
+    firsts = events.groupBy("flight_id").agg(F.min("changed_at").alias("first_checkin_at"))
+    run_update_stream(counts, state_dir, "counts", _logged(f"{state_dir}/counts"))
+    run_update_stream(firsts, state_dir, "firsts", _logged(f"{state_dir}/firsts"))
 
 
 def running_flight_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The counts table as of the last batch: the newest row per flight."""
-    counts = _read_log(spark, f"{state_dir}/counts",
-                       "flight_id bigint, checkins bigint, first_checkin_at timestamp, batch_id bigint")
-    newest = counts.groupBy("flight_id").agg(F.max(F.struct("batch_id", "checkins", "first_checkin_at")).alias("n"))
-    return newest.select("flight_id", F.col("n.checkins").alias("checkins"),
-                         F.col("n.first_checkin_at").alias("first_checkin_at"))
+    """The counts as of the last batch: the newest value per flight from each stream's log."""
+    counts = _read_log(spark, f"{state_dir}/counts", "flight_id bigint, checkins bigint, batch_id bigint")
+    firsts = _read_log(spark, f"{state_dir}/firsts", "flight_id bigint, first_checkin_at timestamp, batch_id bigint")
+    newest_count = counts.groupBy("flight_id").agg(F.max(F.struct("batch_id", "checkins")).alias("n"))
+    newest_first = firsts.groupBy("flight_id").agg(F.max(F.struct("batch_id", "first_checkin_at")).alias("m"))
+    return newest_count.join(newest_first, "flight_id", "inner").select(
+        "flight_id", F.col("n.checkins").alias("checkins"), F.col("m.first_checkin_at").alias("first_checkin_at"))
\ No newline at end of file
