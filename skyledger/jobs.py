@@ -387,6 +387,11 @@ def crew_double_booking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schedule.crew_double_booking(open_db(spark, tables_dir))
 
 
+def crew_rest_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights that leave a crew member under ten hours on the ground since the previous arrival."""
+    return schedule.crew_rest_violations(open_db(spark, tables_dir))
+
+
 def airport_reachability_min_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     return schedule.airport_reachability(open_db(spark, tables_dir))

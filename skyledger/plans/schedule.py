@@ -1,4 +1,4 @@
-"""Schedule analyses: double bookings, route reachability and passenger trips."""
+"""Schedule analyses: double bookings, crew rest, route reachability and passenger trips."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import micros
 from skyledger.operators.graph import min_hops
-from skyledger.operators.intervals import overlapping_pairs
+from skyledger.operators.intervals import latest_earlier_end, overlapping_pairs
 from skyledger.operators.sessions import gap_sessions
 
 
@@ -33,6 +33,50 @@ def crew_double_booking(db) -> DataFrame:
     return pairs.select("crew_id", F.col("id_a").alias("flight_id_a"), F.col("id_b").alias("flight_id_b"))
 
 
+MIN_CREW_REST_HOURS = 10
+
+
+def crew_rest_violations(db, min_rest_hours: float = MIN_CREW_REST_HOURS) -> DataFrame:
+    """Assigned flights that leave a crew member less than the minimum rest on the ground.
+
+    Per crew member, flights that are not cancelled and have both times are
+    taken in (departure, flight id) order. A flight's rest is its departure
+    minus the latest arrival among the member's earlier flights; it is
+    reported when that is at least zero (overlaps are double bookings) and
+    under ``min_rest_hours``. Returns crew_id, flight_id, previous_flight_id
+    (the earlier flight arriving last, the larger id on ties),
+    previous_arrival, departure_time and rest_minutes.
+    """
+    assigned = (db.flight_crew.where(F.col("crew_id").isNotNull() & F.col("flight_id").isNotNull())
+                .select("flight_id", "crew_id").distinct())
+    f = (_flown(db.flight).where(F.col("departure_time").isNotNull() & F.col("arrival_time").isNotNull())
+         .select("flight_id", micros("departure_time").alias("_s"), micros("arrival_time").alias("_e")).distinct())
+    prev = latest_earlier_end(assigned.join(f, "flight_id", "inner"), "crew_id", "_s", "_e", "flight_id")
+    rest = F.col("_s") - F.col("prev_end")
+    limit = int(min_rest_hours * 3_600 * 1_000_000)
+    return prev.where(F.col("prev_end").isNotNull() & (rest >= 0) & (rest < limit)).select(
+        "crew_id", "flight_id", F.col("prev_id").alias("previous_flight_id"),
+        F.timestamp_micros("prev_end").alias("previous_arrival"), F.timestamp_micros("_s").alias("departure_time"),
+        (rest / F.lit(60_000_000)).cast("double").alias("rest_minutes"))
+
+
+CREW_REST_VIOLATIONS_SQL = """
+WITH a AS (SELECT DISTINCT flight_id, crew_id FROM flight_crew WHERE crew_id IS NOT NULL AND flight_id IS NOT NULL),
+     f AS (SELECT DISTINCT flight_id, departure_time AS s, arrival_time AS e FROM flight
+           WHERE (flight_status IS NULL OR flight_status <> 'Cancelled')
+             AND departure_time IS NOT NULL AND arrival_time IS NOT NULL),
+     x AS (SELECT a.crew_id, f.flight_id, f.s, f.e FROM a JOIN f ON a.flight_id = f.flight_id),
+     p AS (SELECT crew_id, flight_id, s,
+                  max({'e': e, 'id': flight_id}) OVER (PARTITION BY crew_id ORDER BY s, flight_id, e
+                                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+           FROM x)
+SELECT crew_id, flight_id, prev.id AS previous_flight_id, prev.e AS previous_arrival, s AS departure_time,
+       (epoch_us(s) - epoch_us(prev.e)) / 60000000.0 AS rest_minutes
+FROM p
+WHERE prev IS NOT NULL AND s >= prev.e AND s < prev.e + INTERVAL 10 HOUR
+"""
+
+
 def airport_reachability(db) -> DataFrame:
     """Fewest legs between every ordered pair of airports over routes that are flown."""
     edges = _flown(db.flight).select(F.col("departure_airport_id").alias("src"),

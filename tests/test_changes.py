@@ -34,6 +34,7 @@ CASES = [
     ("ticket_flight_time_sync", write_path.TICKET_FLIGHT_TIME_SYNC_SQL),
     ("aircraft_double_booking", schedule.AIRCRAFT_DOUBLE_BOOKING_SQL),
     ("crew_double_booking", schedule.CREW_DOUBLE_BOOKING_SQL),
+    ("crew_rest_violations", schedule.CREW_REST_VIOLATIONS_SQL),
 ]
 
 

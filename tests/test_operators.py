@@ -18,7 +18,7 @@ from skyledger.model import SPECS, TICKET
 from skyledger.operators import quality
 from skyledger.operators.changes import delete_cascade, delete_where, insert_ignore, update_from, update_where, upsert
 from skyledger.operators.identity import assign_dense_ids
-from skyledger.operators.intervals import overlap_counts, overlapping_pairs
+from skyledger.operators.intervals import latest_earlier_end, overlap_counts, overlapping_pairs
 from skyledger.operators.sessions import gap_sessions
 from skyledger.plans import maintenance
 from skyledger.plans.write_path import DECISION_SCHEMA, decide_partition, with_time_clusters
@@ -313,3 +313,22 @@ def test_write_decisions_split_by_time_cluster_match_one_sequential_pass(spark):
                 ranges.append((s, e))
         expected[cid] = reason
     assert got == expected
+
+
+def test_latest_earlier_end_matches_a_scan_in_order(spark):
+    rng = random.Random(11)
+    rows = set()
+    while len(rows) < 1_500:
+        key = 1 if rng.random() < 0.6 else rng.randrange(2, 30)
+        s = rng.randrange(0, 200) * H // 4
+        e = s + rng.randrange(-2, 12) * H // 2
+        rows.add((key, rng.randrange(1, 400), s, e))
+    df = spark.createDataFrame(sorted(rows), "k long, id long, s long, e long")
+    got = {(r.k, r.id, r.s, r.e): (r.prev_end, r.prev_id) for r in latest_earlier_end(df, "k", "s", "e", "id").collect()}
+    expected = {}
+    best = {}
+    for k, i, s, e in sorted(rows, key=lambda r: (r[0], r[2], r[1], r[3])):
+        expected[(k, i, s, e)] = best.get(k, (None, None))
+        if k not in best or (e, i) > best[k]:
+            best[k] = (e, i)
+    assert got == expected
