@@ -49,18 +49,31 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (Arrow batch steps run there).
 
     The package is zipped once per Spark application and added with
-    ``addPyFile``, which Spark copies to every executor.
+    ``addPyFile``, which Spark copies to every executor. A local session
+    builds the archive in a private folder; on a cluster it goes under the
+    shared ``spark.checkpoint.dir`` when that is a mounted path. Otherwise
+    (object stores, HDFS) the package must come with ``--py-files`` or be
+    installed on the executors, and nothing is shipped here.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    _SHIPPED.add(app)
+    if sc.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="skyledger-pkg-")
+    else:
+        base = checkpoint_dir(spark)
+        if base.startswith("file:"):
+            base = base[len("file:"):]
+        if not base.startswith("/"):
+            return
+        folder = f"{base}/skyledger-package/{app}"
+        os.makedirs(folder, exist_ok=True)
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="skyledger-pkg-")
     archive = shutil.make_archive(os.path.join(folder, "skyledger"), "zip", os.path.dirname(package_dir),
                                   os.path.basename(package_dir))
     sc.addPyFile(archive)
-    _SHIPPED.add(app)
 
 
 def prepare(spark: SparkSession) -> SparkSession:
