@@ -392,6 +392,11 @@ def crew_rest_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schedule.crew_rest_violations(open_db(spark, tables_dir))
 
 
+def connection_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive legs of a passenger that connect at another airport or in under 45 minutes."""
+    return schedule.connection_misses(open_db(spark, tables_dir))
+
+
 def airport_reachability_min_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     return schedule.airport_reachability(open_db(spark, tables_dir))

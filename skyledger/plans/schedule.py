@@ -1,4 +1,4 @@
-"""Schedule analyses: double bookings, crew rest, route reachability and passenger trips."""
+"""Schedule analyses: double bookings, crew rest, route reachability, passenger trips and connections."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import micros
 from skyledger.operators.graph import min_hops
-from skyledger.operators.intervals import latest_earlier_end, overlapping_pairs
+from skyledger.operators.intervals import latest_earlier_end, overlapping_pairs, previous_in_order
 from skyledger.operators.sessions import gap_sessions
 
 
@@ -117,3 +117,58 @@ SELECT a.crew_id, a.flight_id AS flight_id_a, b.flight_id AS flight_id_b
 FROM f a JOIN f b ON a.crew_id = b.crew_id AND a.flight_id < b.flight_id
 WHERE a.s < b.e AND b.s < a.e
 """
+
+
+MIN_CONNECTION_MINUTES = 45
+
+
+def connection_misses(db, min_connection_minutes: int = MIN_CONNECTION_MINUTES) -> DataFrame:
+    """Connections between a passenger's consecutive legs that change airport or leave too little time.
+
+    Legs are unrefunded tickets with a passenger, a flight and both times,
+    in (departure, ticket id) order per passenger, with the flight's
+    airports. A leg departing between 0 and 24 hours after the previous leg
+    arrives connects to it; the connection is reported when both airports
+    are known and differ, or when it is shorter than
+    ``min_connection_minutes``.
+    """
+    t = db.ticket.where(F.col("passenger_id").isNotNull() & F.col("flight_id").isNotNull()
+                        & F.col("departure_time").isNotNull() & F.col("arrival_time").isNotNull()
+                        & F.coalesce(F.col("ticket_status") != "Refunded", F.lit(True)))
+    legs = t.select("passenger_id", "ticket_id", "flight_id", micros("departure_time").alias("_s"),
+                    micros("arrival_time").alias("_e")).join(
+        db.flight.select("flight_id", "departure_airport_id", "arrival_airport_id"), "flight_id", "inner")
+    linked = previous_in_order(legs, "passenger_id", "_s", "ticket_id", ["_e", "arrival_airport_id"])
+    gap = F.col("_s") - F.col("prev._e")
+    mismatch = F.coalesce(F.col("prev.arrival_airport_id") != F.col("departure_airport_id"), F.lit(False))
+    short = gap < F.lit(min_connection_minutes * 60_000_000)
+    return (linked.where(F.col("prev").isNotNull() & (gap >= 0) & (gap <= F.lit(TRIP_GAP_MICROS)))
+            .where(mismatch | short)
+            .select("passenger_id", "ticket_id", F.col("prev.ticket_id").alias("previous_ticket_id"),
+                    F.col("prev.arrival_airport_id").alias("arrived_at_airport_id"),
+                    F.col("departure_airport_id").alias("departs_from_airport_id"),
+                    (gap / F.lit(60_000_000)).cast("double").alias("connection_minutes"),
+                    mismatch.alias("airport_mismatch"), short.alias("short_connection")))
+
+
+# 45 minutes and 24 hours in microseconds.
+CONNECTION_MISSES_SQL = """
+WITH legs AS (
+  SELECT t.passenger_id, t.ticket_id, t.departure_time AS s, t.arrival_time AS e, f.departure_airport_id,
+         f.arrival_airport_id
+  FROM ticket t JOIN flight f ON t.flight_id = f.flight_id
+  WHERE t.passenger_id IS NOT NULL AND t.flight_id IS NOT NULL AND t.departure_time IS NOT NULL
+    AND t.arrival_time IS NOT NULL AND (t.ticket_status IS NULL OR t.ticket_status <> 'Refunded')),
+p AS (
+  SELECT *, lag(ticket_id) OVER w AS prev_ticket, lag(e) OVER w AS prev_e, lag(arrival_airport_id) OVER w AS prev_arr
+  FROM legs WINDOW w AS (PARTITION BY passenger_id ORDER BY s, ticket_id)),
+c AS (
+  SELECT *, (epoch_us(s) - epoch_us(prev_e)) AS gap_us,
+         COALESCE(prev_arr <> departure_airport_id, false) AS airport_mismatch
+  FROM p WHERE prev_ticket IS NOT NULL)
+SELECT passenger_id, ticket_id, prev_ticket AS previous_ticket_id, prev_arr AS arrived_at_airport_id,
+       departure_airport_id AS departs_from_airport_id, gap_us / 60000000.0 AS connection_minutes,
+       airport_mismatch, gap_us < 2700000000::BIGINT AS short_connection
+FROM c
+WHERE gap_us >= 0 AND gap_us <= 86400000000::BIGINT AND (airport_mismatch OR gap_us < 2700000000::BIGINT)
+"""

@@ -35,6 +35,7 @@ CASES = [
     ("aircraft_double_booking", schedule.AIRCRAFT_DOUBLE_BOOKING_SQL),
     ("crew_double_booking", schedule.CREW_DOUBLE_BOOKING_SQL),
     ("crew_rest_violations", schedule.CREW_REST_VIOLATIONS_SQL),
+    ("connection_misses", schedule.CONNECTION_MISSES_SQL),
 ]
 
 

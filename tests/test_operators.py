@@ -18,7 +18,7 @@ from skyledger.model import SPECS, TICKET
 from skyledger.operators import quality
 from skyledger.operators.changes import delete_cascade, delete_where, insert_ignore, update_from, update_where, upsert
 from skyledger.operators.identity import assign_dense_ids
-from skyledger.operators.intervals import latest_earlier_end, overlap_counts, overlapping_pairs
+from skyledger.operators.intervals import latest_earlier_end, overlap_counts, overlapping_pairs, previous_in_order
 from skyledger.operators.sessions import gap_sessions
 from skyledger.plans import maintenance
 from skyledger.plans.write_path import DECISION_SCHEMA, decide_partition, with_time_clusters
@@ -332,3 +332,20 @@ def test_latest_earlier_end_matches_a_scan_in_order(spark):
         if k not in best or (e, i) > best[k]:
             best[k] = (e, i)
     assert got == expected
+
+
+def test_previous_in_order_matches_a_sorted_scan(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(1, 1_201):
+        key = 1 if rng.random() < 0.6 else rng.randrange(2, 25)
+        rows.append((key, i, rng.randrange(0, 300) * H // 3, rng.choice([None, rng.randrange(1, 9)])))
+    df = spark.createDataFrame(rows, "k long, id long, s long, x long")
+    got = {r.id: (None if r.prev is None else (r.prev.s, r.prev.id, r.prev.x))
+           for r in previous_in_order(df, "k", "s", "id", ["x"]).collect()}
+    expected = {}
+    last = {}
+    for k, i, s, x in sorted(rows, key=lambda r: (r[0], r[2], r[1])):
+        expected[i] = last.get(k)
+        last[k] = (s, i, x)
+    assert got == expected
