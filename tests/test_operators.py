@@ -117,6 +117,15 @@ def test_dense_ids_are_consecutive_and_ordered(spark):
     assert [g[2] for g in got] == list(range(101, 101 + len(rows)))
 
 
+def test_dense_ids_split_a_hot_first_value_and_keep_nulls_last(spark):
+    rows = [(i, None if i % 97 == 0 else T0 if i % 3 == 0 else T0 + dt.timedelta(minutes=i % 40))
+            for i in range(1, 3_000)]
+    df = spark.createDataFrame(rows, "change_id long, changed_at timestamp").repartition(5)
+    got = {r.change_id: r.new_id for r in assign_dense_ids(df, ["changed_at", "change_id"], 7, partitions=6).collect()}
+    order = sorted(rows, key=lambda r: (r[1] is None, r[1] or T0, r[0]))
+    assert got == {cid: 8 + n for n, (cid, _) in enumerate(order)}
+
+
 def test_row_rules_pass_null_and_bounds_and_fail_zero_weight(spark):
     airport = spark.createDataFrame([(1, "AAA", "x", Decimal("90"), None, "c", "k"),
                                      (2, "BBB", "y", Decimal("-90.5"), Decimal("0"), "c", "k")],
