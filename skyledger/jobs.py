@@ -397,6 +397,11 @@ def connection_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schedule.connection_misses(open_db(spark, tables_dir))
 
 
+def aircraft_turnaround_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive flights of an aircraft that leave from another airport or after under 30 minutes."""
+    return schedule.aircraft_turnaround_misses(open_db(spark, tables_dir))
+
+
 def airport_reachability_min_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     return schedule.airport_reachability(open_db(spark, tables_dir))

@@ -172,3 +172,53 @@ SELECT passenger_id, ticket_id, prev_ticket AS previous_ticket_id, prev_arr AS a
 FROM c
 WHERE gap_us >= 0 AND gap_us <= 86400000000::BIGINT AND (airport_mismatch OR gap_us < 2700000000::BIGINT)
 """
+
+
+MIN_TURNAROUND_MINUTES = 30
+
+
+def aircraft_turnaround_misses(db, min_turnaround_minutes: int = MIN_TURNAROUND_MINUTES) -> DataFrame:
+    """Consecutive flights of one aircraft that leave from another airport or after too short a turnaround.
+
+    Flights that are not cancelled and have an aircraft and both times are
+    taken in (departure, flight id) order per aircraft. A flight departing at
+    or after the previous flight's arrival (overlaps are double bookings) is
+    reported when both airports are known and differ, or when the ground time
+    is under ``min_turnaround_minutes``.
+    """
+    f = _flown(db.flight).where(F.col("aircraft_id").isNotNull() & F.col("departure_time").isNotNull()
+                                & F.col("arrival_time").isNotNull()).select(
+        "aircraft_id", "flight_id", "departure_airport_id", "arrival_airport_id",
+        micros("departure_time").alias("_s"), micros("arrival_time").alias("_e"))
+    linked = previous_in_order(f, "aircraft_id", "_s", "flight_id", ["_e", "arrival_airport_id"])
+    ground = F.col("_s") - F.col("prev._e")
+    mismatch = F.coalesce(F.col("prev.arrival_airport_id") != F.col("departure_airport_id"), F.lit(False))
+    short = ground < F.lit(min_turnaround_minutes * 60_000_000)
+    return (linked.where(F.col("prev").isNotNull() & (ground >= 0) & (mismatch | short))
+            .select("aircraft_id", "flight_id", F.col("prev.flight_id").alias("previous_flight_id"),
+                    F.col("prev.arrival_airport_id").alias("arrived_at_airport_id"),
+                    F.col("departure_airport_id").alias("departs_from_airport_id"),
+                    (ground / F.lit(60_000_000)).cast("double").alias("ground_minutes"),
+                    mismatch.alias("position_mismatch"), short.alias("short_turnaround")))
+
+
+# 30 minutes in microseconds.
+AIRCRAFT_TURNAROUND_MISSES_SQL = """
+WITH f AS (
+  SELECT aircraft_id, flight_id, departure_airport_id, arrival_airport_id, departure_time AS s, arrival_time AS e
+  FROM flight
+  WHERE (flight_status IS NULL OR flight_status <> 'Cancelled') AND aircraft_id IS NOT NULL
+    AND departure_time IS NOT NULL AND arrival_time IS NOT NULL),
+p AS (
+  SELECT *, lag(flight_id) OVER w AS prev_flight, lag(e) OVER w AS prev_e, lag(arrival_airport_id) OVER w AS prev_arr
+  FROM f WINDOW w AS (PARTITION BY aircraft_id ORDER BY s, flight_id)),
+c AS (
+  SELECT *, epoch_us(s) - epoch_us(prev_e) AS ground_us,
+         COALESCE(prev_arr <> departure_airport_id, false) AS position_mismatch
+  FROM p WHERE prev_flight IS NOT NULL)
+SELECT aircraft_id, flight_id, prev_flight AS previous_flight_id, prev_arr AS arrived_at_airport_id,
+       departure_airport_id AS departs_from_airport_id, ground_us / 60000000.0 AS ground_minutes,
+       position_mismatch, ground_us < 1800000000::BIGINT AS short_turnaround
+FROM c
+WHERE ground_us >= 0 AND (position_mismatch OR ground_us < 1800000000::BIGINT)
+"""

@@ -36,6 +36,7 @@ CASES = [
     ("crew_double_booking", schedule.CREW_DOUBLE_BOOKING_SQL),
     ("crew_rest_violations", schedule.CREW_REST_VIOLATIONS_SQL),
     ("connection_misses", schedule.CONNECTION_MISSES_SQL),
+    ("aircraft_turnaround_misses", schedule.AIRCRAFT_TURNAROUND_MISSES_SQL),
 ]
 
 
