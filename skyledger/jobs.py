@@ -571,15 +571,21 @@ def raw_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flight_delay_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on finished flights, report held-out AUC, and score scheduled future flights."""
     db = open_db(spark, tables_dir)
-    model, auc = models.train_flight_model(db)
-    return models.score_future_flights(db, model).withColumn("holdout_auc", F.lit(auc))
+    checkpoint_dir(spark)
+    # Features are built once: every fitting stage and the scoring read them again.
+    feats = models.flight_features(db).checkpoint()
+    model, auc = models.train_flight_model(db, feats)
+    return models.score_future_flights(db, model, features=feats).withColumn("holdout_auc", F.lit(auc))
 
 
 def reservation_cancel_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on closed reservations, report held-out AUC, and score pending ones."""
     db = open_db(spark, tables_dir)
-    model, auc = models.train_cancel_model(db)
-    return models.score_open_reservations(db, model).withColumn("holdout_auc", F.lit(auc))
+    checkpoint_dir(spark)
+    # Features are built once: every fitting stage and the scoring read them again.
+    feats = models.reservation_features(db).checkpoint()
+    model, auc = models.train_cancel_model(db, feats)
+    return models.score_open_reservations(db, model, feats).withColumn("holdout_auc", F.lit(auc))
 
 
 def route_load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,17 +100,19 @@ def flight_features(db, as_of: dt.datetime = AS_OF) -> DataFrame:
         .when(F.col("flight_status").isin("Arrived", "Departed"), 0.0).alias("label"))
 
 
-def train_flight_model(db) -> tuple[PipelineModel, float]:
-    feats = flight_features(db).where(F.col("label").isNotNull())
+def train_flight_model(db, features: DataFrame | None = None) -> tuple[PipelineModel, float]:
+    """Fit on finished flights; ``features`` may be a materialized ``flight_features(db)``."""
+    feats = (flight_features(db) if features is None else features).where(F.col("label").isNotNull())
     train, test = _split(feats, "flight_id")
     model = _pipeline(FLIGHT_CATEGORICAL, FLIGHT_NUMERIC, "label").fit(train)
     return model, held_out_auc(model, test, "label")
 
 
-def score_future_flights(db, model: PipelineModel, as_of: dt.datetime = AS_OF) -> DataFrame:
+def score_future_flights(db, model: PipelineModel, as_of: dt.datetime = AS_OF,
+                         features: DataFrame | None = None) -> DataFrame:
     """Disruption probability for flights still Scheduled to depart at or after as_of."""
-    future = flight_features(db).where((F.col("flight_status") == "Scheduled")
-                                       & (F.col("departure_time") >= F.lit(as_of)))
+    feats = flight_features(db) if features is None else features
+    future = feats.where((F.col("flight_status") == "Scheduled") & (F.col("departure_time") >= F.lit(as_of)))
     scored = model.transform(future)
     return scored.select("flight_id", "departure_time",
                          vector_to_array("probability")[1].alias("disruption_probability"),
@@ -155,16 +157,18 @@ def reservation_features(db) -> DataFrame:
         .when(F.col("reservation_status") == "Confirmed", 0.0).alias("label"))
 
 
-def train_cancel_model(db) -> tuple[PipelineModel, float]:
-    feats = reservation_features(db).where(F.col("label").isNotNull())
+def train_cancel_model(db, features: DataFrame | None = None) -> tuple[PipelineModel, float]:
+    """Fit on closed reservations; ``features`` may be a materialized ``reservation_features(db)``."""
+    feats = (reservation_features(db) if features is None else features).where(F.col("label").isNotNull())
     train, test = _split(feats, "reservation_id")
     model = _pipeline(RESERVATION_CATEGORICAL, RESERVATION_NUMERIC, "label").fit(train)
     return model, held_out_auc(model, test, "label")
 
 
-def score_open_reservations(db, model: PipelineModel) -> DataFrame:
+def score_open_reservations(db, model: PipelineModel, features: DataFrame | None = None) -> DataFrame:
     """Cancellation probability for reservations still Pending."""
-    open_res = reservation_features(db).where(F.col("reservation_status") == "Pending")
+    open_res = (reservation_features(db) if features is None else features).where(
+        F.col("reservation_status") == "Pending")
     scored = model.transform(open_res)
     return scored.select("reservation_id", vector_to_array("probability")[1].alias("cancel_probability"),
                          (F.col("prediction") == 1.0).alias("predicted_cancelled"))

@@ -279,7 +279,8 @@ def test_write_decisions_split_by_time_cluster_match_one_sequential_pass(spark):
     for fid in range(1, 400):
         s = rng.randrange(0, 2_000) * hour
         kind = rng.random()
-        e = (s - 2 * hour if kind < 0.05 else s if kind < 0.08 else pos if kind < 0.09 else s + rng.randrange(1, 9) * hour)
+        e = (s - 2 * hour if kind < 0.05 else s if kind < 0.08 else pos if kind < 0.09
+             else s + rng.randrange(1, 9) * hour)
         flights[fid] = (neg if kind > 0.995 else s, e)
     rows = []
     for cid in range(1, 3_001):
@@ -333,7 +334,8 @@ def test_latest_earlier_end_matches_a_scan_in_order(spark):
         e = s + rng.randrange(-2, 12) * H // 2
         rows.add((key, rng.randrange(1, 400), s, e))
     df = spark.createDataFrame(sorted(rows), "k long, id long, s long, e long")
-    got = {(r.k, r.id, r.s, r.e): (r.prev_end, r.prev_id) for r in latest_earlier_end(df, "k", "s", "e", "id").collect()}
+    got = {(r.k, r.id, r.s, r.e): (r.prev_end, r.prev_id)
+           for r in latest_earlier_end(df, "k", "s", "e", "id").collect()}
     expected = {}
     best = {}
     for k, i, s, e in sorted(rows, key=lambda r: (r[0], r[2], r[1], r[3])):
