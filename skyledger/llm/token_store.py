@@ -16,13 +16,12 @@ sample of documents.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from skyledger.llm.token_ids import encoder
 
@@ -94,38 +93,41 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end: int = 1,
      .mapInPandas(blocks, BLOCKS).write.parquet(f"{path}/blocks"))
 
 
-def _decoder(spark: SparkSession, path: str) -> Column:
-    """An expression that decompresses a document and checks the dictionary it was written with."""
+def _documents(spark: SparkSession, path: str, blocks: DataFrame, wanted: int | None = None) -> DataFrame:
+    """Documents of blocks that carry a ``block_start``; only those with the id ``wanted``, if given."""
     name, dictionary = spark.read.parquet(f"{path}/dictionary").first()
     shared = spark.sparkContext.broadcast(bytes(dictionary))
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         decompressor = zstandard.ZstdDecompressor(**_compression(shared.value))
-        for hashes, parts in batches:
-            if (hashes != name).any():
-                raise ValueError("a block was written with another dictionary")
-            yield parts.map(decompressor.decompress)
+        for batch in batches:
+            for block in batch.itertuples():
+                if block.dictionary_hash != name:
+                    raise ValueError("a block was written with another dictionary")
+                starts = block.block_start + np.cumsum(block.n_tokens) - block.n_tokens
+                ids = pd.array([None if pd.isna(d) else int(d) for d in block.doc_ids], "Int64")
+                places = range(len(ids)) if wanted is None else np.flatnonzero((ids == wanted).fillna(False))
+                parts = [decompressor.decompress(block.payload[block.offsets[i]:block.offsets[i + 1]]) for i in places]
+                yield pd.DataFrame({"doc_id": ids[list(places)], "start": starts[list(places)],
+                                    "n_tokens": np.array([len(p) // 4 for p in parts], "int64"), "ids": parts})
 
-    return decode
+    return blocks.mapInPandas(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """All documents of a store: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``."""
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
     sizes = blocks.select("part", "number", F.aggregate("n_tokens", F.lit(0).cast("bigint"), lambda a, n: a + n).alias("size"))
-    parts = sizes.groupBy("part").agg(F.sum("size").alias("size"))  # one row per partition
-    earlier = lambda *keys: F.coalesce(F.sum("size").over(Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(
-        Window.unboundedPreceding, -1)), F.lit(0))
-    starts = sizes.withColumn("in_part", earlier("part", "number")).join(
-        F.broadcast(parts.withColumn("before", earlier("part")).drop("size")), "part")
-    starts = starts.select("part", "number", (F.col("before") + F.col("in_part")).alias("block_start"))
-    place = F.posexplode("doc_ids").alias("place", "doc_id")
-    documents = blocks.join(starts, ["part", "number"]).select(
-        place, "block_start", "n_tokens", "offsets", "dictionary_hash", "payload", _running("n_tokens").alias("before"))
-    part = F.substring_index  # placeholder
-    return documents
-
-
-def _running(column: str) -> Column:
-    return F.col(column)
+    earlier = (Window.unboundedPreceding, -1)
+    in_part = F.sum("size").over(Window.partitionBy("part").orderBy("number").rowsBetween(*earlier))
+    before = F.sum("size").over(Window.orderBy("part").rowsBetween(*earlier))
+    parts = sizes.groupBy("part").agg(F.sum("size").alias("size")).select("part", before.alias("before"))  # a row per partition
+    starts = sizes.withColumn("in_part", in_part).join(F.broadcast(parts), "part").select(
+        "part", "number", (F.coalesce("before", F.lit(0)) + F.coalesce("in_part", F.lit(0))).alias("block_start"))
+    return _documents(spark, path, blocks.join(starts, ["part", "number"]))
+
+
+def read_document(spark: SparkSession, path: str, doc_id: int) -> DataFrame:
+    """The ids of one document (all rows with its id); other blocks and documents are not decompressed."""
+    blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks").where(F.lit(doc_id).between(F.col("first_doc"), F.col("last_doc")))
+    return _documents(spark, path, blocks.withColumn("block_start", F.lit(0)), doc_id).drop("start")
