@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skyledger.llm import decontaminate, main_text, packing, pii, simhash, token_store, toxicity
+from skyledger.llm import (
+    decontaminate, main_text, packing, pii, pitman_yor, repeats, simhash, token_store, toxicity, vector_graph)
 from skyledger.session import new_run_dir, prepare
 
 
@@ -23,6 +24,24 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model that learns from four fifths of them."""
+    train = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 != 1, F.lit(True))
+    scores = pitman_yor.score_documents(_table(spark, tables_dir, "documents"), train)
+    return scores.select("doc_id", (~F.col("train")).alias("held_out"), *scores.columns[2:])
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of at least 0.9."""
+    return vector_graph.linked_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document loses when strings of 200 bytes that repeat anywhere are removed."""
+    cut = repeats.without_repeats(_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans", "kept_sha256")
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pieces of all documents with their place in training sequences of 2048 ids."""
     return packing.packed_documents(_table(spark, tables_dir, "documents"), tokenizer_definition("byte_bpe_50k.json"), keep_ids=False)
