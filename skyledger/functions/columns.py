@@ -102,6 +102,11 @@ def pick(values: list, index: Column) -> Column:
     return F.when((index >= 0) & (index < len(values)), F.element_at(arr, (index + 1).cast("int")))
 
 
+def simple_lower(text: Column) -> Column:
+    """Lower case letter by letter (Unicode simple mapping), where ``lower`` looks at neighbours or adds letters."""
+    return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
+
+
 def json_languages(doc: str | Column) -> Column:
     """The string elements of the top-level ``languages`` array of a JSON object.
 
@@ -109,11 +114,15 @@ def json_languages(doc: str | Column) -> Column:
     give an empty array; a document that is not an object gives an empty array.
     """
     v = F.try_parse_json(col(doc))
+    # The parser stops after the first value, so text behind it shows only inside brackets.
+    alone = F.try_parse_json(F.concat(F.lit("["), col(doc), F.lit("]")))
+    whole = (F.size(F.try_variant_get(alone, "$", "array<variant>")) == 1) & F.try_parse_json(
+        F.concat(F.lit('{"d":'), col(doc), F.lit("}"))).isNotNull()
     is_object = F.schema_of_variant(v).startswith("OBJECT")
     elems = F.try_variant_get(v, "$.languages", "array<variant>")
     strings = F.filter(elems, lambda e: F.schema_of_variant(e) == F.lit("STRING"))
     names = F.transform(strings, lambda e: F.variant_get(e, "$", "string"))
-    return F.when(is_object & elems.isNotNull(), names).otherwise(F.array().cast("array<string>"))
+    return F.when(is_object & whole & elems.isNotNull(), names).otherwise(F.array().cast("array<string>"))
 
 
 def json_lists_language(doc: str | Column, language: str) -> Column:

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.model import LOAD_ORDER
+from skyledger.model import LOAD_ORDER, SPECS
+from skyledger.operators.quality import union_all
 from skyledger.plans import audit, generate, ingest, maintenance, models, reports, schedule, seed, write_path
-from skyledger.session import checkpoint_dir, new_run_dir, prepare
-from skyledger.sources.sinks import write_split, write_table, write_tables
+from skyledger.session import checkpoint_dir, new_run_dir, prepare, stream_state_dir
+from skyledger.sources.sinks import write_accepted, write_table, write_tables
 from skyledger.sources.tables import Database, from_frames, table_path
 from skyledger.streaming import change_feed
 
@@ -181,11 +182,16 @@ def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- bulk changes
 
+def _stored(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Tables as they are written: flights always carry their generated duration."""
+    return {name: maintenance.with_flight_duration(df) if name == "flight" else df for name, df in tables.items()}
+
+
 def _publish(spark: SparkSession, job: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write changed tables to a fresh folder, parents first, and return scans of them."""
     out = new_run_dir(spark, job)
     order = [t for t in LOAD_ORDER if t in tables] + [t for t in tables if t not in LOAD_ORDER]
-    return write_tables(tables, out, order)
+    return write_tables(_stored(tables), out, order)
 
 
 def reservation_status_reclassify(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,7 +224,7 @@ def flight_arrival_reroute(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flight_duration_generate(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = open_db(spark, tables_dir)
     flight = _publish(spark, "flight_duration_generate",
-                      {"flight": maintenance.with_flight_duration(db.flight)})["flight"]
+                      {"flight": db.flight})["flight"]
     return flight.select("flight_id", "flight_duration_seconds")
 
 
@@ -227,8 +233,7 @@ def reference_code_retype(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = open_db(spark, tables_dir)
     retyped = maintenance.retype_reference_codes(db.reservation)
     out = new_run_dir(spark, "reference_code_retype")
-    # One pass: the new reservation table is folder fits=true, the quarantine fits=false.
-    written = write_split(retyped, f"{out}/reservation.parquet", "fits")
+    written = write_accepted(retyped, out, "reservation", "fits", True, db.reservation.columns)
     return written.select("reservation_id", "reference_code", "fits")
 
 
@@ -290,7 +295,7 @@ def cancelled_flight_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     survivors, report = maintenance.delete_cancelled_flights(db)
     out = new_run_dir(spark, "cancelled_flight_delete")
     written = write_table(report, f"{out}/deleted_flights.parquet")
-    write_tables(survivors, out, ["flight", "flight_crew"])
+    write_tables(_stored(survivors), out, ["flight", "flight_crew"])
     return written
 
 
@@ -307,8 +312,7 @@ def passenger_insert_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = open_db(spark, tables_dir)
     outcomes = maintenance.insert_ignore_passengers(db.passenger)
     out = new_run_dir(spark, "passenger_insert_ignore")
-    # One pass: the new passenger table is folder outcome=inserted, the quarantine outcome=rejected.
-    written = write_split(outcomes, f"{out}/passenger.parquet", "outcome")
+    written = write_accepted(outcomes, out, "passenger", "outcome", "inserted", db.passenger.columns)
     return written.select("passenger_id", "outcome")
 
 
@@ -324,11 +328,7 @@ def identity_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flight_literal_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the literal long-haul flights after the existing ids; returns the inserted rows."""
     db = open_db(spark, tables_dir)
-    new = maintenance.with_flight_duration(maintenance.literal_flights(spark, db.flight))
-    out = new_run_dir(spark, "flight_literal_insert")
-    inserted = write_table(new, f"{out}/inserted_flights.parquet")
-    write_table(maintenance.with_flight_duration(db.flight).unionByName(inserted), f"{out}/flight.parquet")
-    return inserted
+    return _publish(spark, "flight_literal_insert", {"flight": maintenance.literal_flights(spark, db.flight, db.aircraft)})["flight"].select(db.flight.columns)
 
 
 # ---------------------------------------------------------------- ticket write path
@@ -355,9 +355,10 @@ def _run_write_batch(spark: SparkSession, tables_dir: str, job: str, recompute_t
     decided = write_path.decide(db)
     out = new_run_dir(spark, job)
     decided = write_table(decided, f"{out}/decisions.parquet")
-    new_rows = write_path.accepted_tickets(decided)
-    ticket = write_table(db.ticket.unionByName(new_rows), f"{out}/ticket.parquet")
+    # Only the new rows are written; Database(..., added=[out]) scans them together with the old ones.
+    new_rows = write_table(write_path.accepted_tickets(decided), f"{out}/ticket.parquet")
     if recompute_totals:
+        ticket = Database(spark, tables_dir, added={"ticket": [out]}).ticket
         touched = new_rows.where(F.col("reservation_id").isNotNull()).select("reservation_id")
         res = maintenance.recompute_reservation_totals(db.reservation, ticket, touched)
         write_table(res.select(*db.reservation.columns).withColumn(
@@ -416,36 +417,39 @@ def passenger_trip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ticket_change_apply_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the change feed onto the ticket snapshot and write the current ticket table."""
     db = open_db(spark, tables_dir)
-    state = new_run_dir(spark, "ticket_change_apply_stream")
+    state = stream_state_dir(spark, "ticket_change_apply_stream", table_path(tables_dir, "ticket_change"))
+    out = new_run_dir(spark, "ticket_change_apply_stream")
     change_feed.stream_latest_changes(spark, table_path(tables_dir, "ticket_change"), state)
     current = change_feed.current_tickets(db.ticket, change_feed.latest_changes(spark, state), db.flight)
-    return write_table(current, f"{state}/ticket.parquet")
+    return write_table(current, f"{out}/ticket.parquet")
 
 
 def reservation_total_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute totals of the reservations the streamed changes touch, over the current tickets."""
     db = open_db(spark, tables_dir)
-    state = new_run_dir(spark, "reservation_total_refresh_stream")
+    state = stream_state_dir(spark, "reservation_total_refresh_stream", table_path(tables_dir, "ticket_change"))
+    out = new_run_dir(spark, "reservation_total_refresh_stream")
     feed = table_path(tables_dir, "ticket_change")
     change_feed.stream_latest_changes(spark, feed, state)
     change_feed.stream_touched_reservations(spark, feed, state)
     tickets = write_table(change_feed.current_tickets(db.ticket, change_feed.latest_changes(spark, state), db.flight),
-                          f"{state}/ticket.parquet")
+                          f"{out}/ticket.parquet")
     refreshed = write_table(change_feed.refreshed_totals(spark, db.reservation, tickets, state),
-                            f"{state}/reservation_refreshed.parquet")
-    write_table(refreshed.select(*db.reservation.columns), f"{state}/reservation.parquet")
+                            f"{out}/reservation_refreshed.parquet")
+    write_table(refreshed.select(*db.reservation.columns), f"{out}/reservation.parquet")
     return refreshed.select("reservation_id", "total_price", "recomputed")
 
 
 def baggage_checkin_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = open_db(spark, tables_dir)
-    state = new_run_dir(spark, "baggage_checkin_stream")
+    state = stream_state_dir(spark, "baggage_checkin_stream", table_path(tables_dir, "ticket_change"))
+    out = new_run_dir(spark, "baggage_checkin_stream")
     change_feed.stream_bag_checkins(spark, table_path(tables_dir, "ticket_change"), state)
-    return write_table(change_feed.checked_in_bags(spark, db.baggage, state), f"{state}/baggage.parquet")
+    return write_table(change_feed.checked_in_bags(spark, db.baggage, state), f"{out}/baggage.parquet")
 
 
 def checkins_per_flight_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state = new_run_dir(spark, "checkins_per_flight_stream")
+    state = stream_state_dir(spark, "checkins_per_flight_stream", table_path(tables_dir, "ticket_change"))
     prepare(spark)
     change_feed.stream_flight_checkins(spark, table_path(tables_dir, "ticket_change"), state)
     return change_feed.running_flight_counts(spark, state)
@@ -507,30 +511,30 @@ def _table_counts(frames: dict[str, DataFrame], label: str) -> DataFrame:
     return out
 
 
-def _write_changed(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
+def _write_changed(spark: SparkSession, tables: dict[str, DataFrame], out: str, effects: dict | None = None) -> dict[str, DataFrame]:
     """Run the post-load changes and write every final table once."""
     written: dict[str, DataFrame] = {}
 
     def persist(name, df):
-        written[name] = write_table(df, f"{out}/{name}.parquet")
+        written[name] = write_table(_stored({name: df})[name], f"{out}/{name}.parquet")
         return written[name]
 
-    changed = seed.post_load_changes(spark, tables, persist=persist)
-    rest = write_tables({k: v for k, v in changed.items() if k not in written}, out, LOAD_ORDER)
+    changed = seed.post_load_changes(spark, tables, persist=persist, effects=effects)
+    rest = write_tables(_stored({k: v for k, v in changed.items() if k not in written}), out, LOAD_ORDER)
     return {**rest, **written}
 
 
 def seed_database_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Generate all tables at the sizes of the given ones, check every rule, then apply the change script."""
-    db = open_db(spark, tables_dir)
-    sizes = {t: _count(db.table(t)) for t in generate.SEED_SIZES if t != "reservation"}
-    sizes["reservation"] = _count(db.reservation.select("reservation_id").distinct())
-    sizes["ticket"] = max(sizes["ticket"], sizes["reservation"])
-    sizes["reservation"] = sizes["passenger"] = sizes["ticket"]
-    sizes["baggage"] = min(sizes["baggage"], sizes["ticket"])
-    sizes["crew"] = max(sizes["crew"], 5)
+    """Generate all tables, check every rule, then apply the change script.
+
+    Aircraft, crew and flights are as many as in the given tables. Each generated booking is one passenger
+    with one reservation, ticket and bag, so these four tables are all as long as the given ticket table.
+    """
+    db = open_db(spark, tables_dir)
+    sizes = {t: _count(db.table(t)) for t in ("aircraft", "crew", "flight")}
+    sizes |= dict.fromkeys(("passenger", "reservation", "ticket", "baggage"), _count(db.ticket))
     out = new_run_dir(spark, "seed_database_build")
-    generated = write_tables(generate.generate_database(spark, sizes), f"{out}/generated", LOAD_ORDER)
+    generated = write_tables(_stored(generate.generate_database(spark, sizes)), f"{out}/generated", LOAD_ORDER)
     violations = audit.integrity_audit(from_frames(spark, generated)).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("violations"))
     changed = _write_changed(spark, generated, f"{out}/final")
@@ -542,12 +546,14 @@ def seed_database_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def post_load_change_script(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the twelve ordered changes to the given database; report row counts before and after."""
+    """Apply the twelve ordered changes to the given database; report the rows that each step affects."""
     db = open_db(spark, tables_dir)
-    before = db.tables(LOAD_ORDER)
     out = new_run_dir(spark, "post_load_change_script")
-    after = _write_changed(spark, before, out)
-    return _table_counts(before, "rows_before").join(_table_counts(after, "rows_after"), "table_name")
+    effects: dict[tuple[int, str], DataFrame] = {}
+    _write_changed(spark, db.tables(LOAD_ORDER), out, effects)
+    counts = [rows.agg(F.count(F.lit(1)).alias("rows_affected")).select(
+        F.lit(step).alias("step"), F.lit(table).alias("table_name"), "rows_affected") for (step, table), rows in effects.items()]
+    return write_table(union_all(counts), f"{out}/effects.parquet")
 
 
 # ---------------------------------------------------------------- validated ingest
@@ -558,9 +564,7 @@ def raw_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "raw_ingest_validate")
 
     def persist(table, checked):
-        # One write per table: clean rows under outcome=loaded, quarantined rows
-        # (with their rules) under outcome=quarantined.
-        return write_split(checked, f"{out}/{table}.parquet", "outcome")
+        return write_accepted(checked, out, table, "outcome", "loaded", SPECS[table].columns)
 
     loaded, quarantined, rows_read = ingest.validate_and_split(db.tables(LOAD_ORDER), persist)
     return write_table(ingest.ingest_summary(rows_read, loaded, quarantined), f"{out}/summary.parquet")
@@ -590,3 +594,7 @@ def reservation_cancel_classifier(spark: SparkSession, tables_dir: str) -> DataF
 
 def route_load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.route_load_factor(open_db(spark, tables_dir))
+
+
+def lost_bag_rate_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.lost_bag_rate_by_airport(open_db(spark, tables_dir))

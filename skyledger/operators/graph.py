@@ -13,22 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def min_hops(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int | None = None) -> DataFrame:
+def min_hops(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(origin, destination, min_legs) for every reachable ordered pair with origin != destination.
 
     ``edges`` holds directed edges (src, dst); repeats and self-loops are
-    ignored. ``max_rounds`` only guards against a runaway loop and defaults to
-    the number of distinct nodes, which bounds any shortest path.
+    ignored. The search ends when a round reaches no new pair.
     """
     e = (edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst)))
          .select(F.col(src).alias("_a"), F.col(dst).alias("_b")).distinct().checkpoint())
     reached = e.select(F.col("_a").alias("origin"), F.col("_b").alias("destination"),
                        F.lit(1).alias("min_legs"))
     frontier = reached
-    if max_rounds is None:
-        max_rounds = e.select(F.col("_a").alias("n")).union(e.select(F.col("_b").alias("n"))).distinct().count()
     legs = 1
-    while legs < max_rounds:
+    while True:
         legs += 1
         step = (frontier.join(e, frontier["destination"] == e["_a"], "inner")
                 .select(F.col("origin"), F.col("_b").alias("destination"))

@@ -10,22 +10,36 @@ repeated rows load once.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, fields
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.model import LOAD_ORDER, SPECS
+from skyledger.model import LOAD_ORDER, SPECS, TableSpec
 from skyledger.operators import quality
 
 
-def _row_rules(df: DataFrame, table: str) -> DataFrame | None:
+#: Numbers the rows of a table whose first column alone does not name a row.
+ROW = "_row"
+
+
+@dataclass(frozen=True)
+class _NumberedSpec(TableSpec):
+    """A table's rules, with rows named by their number."""
+
+    @property
+    def row_key(self) -> str:
+        return ROW
+
+
+def _row_rules(df: DataFrame, spec: TableSpec) -> DataFrame | None:
     """(row_key, rule) for the row-level rules of one table, in one pass."""
-    out = quality.row_level_failures(df, SPECS[table])
+    out = quality.row_level_failures(df, spec)
     return None if out is None else out.select("row_key", "rule")
 
 
-def _unique_rules(df: DataFrame, table: str) -> DataFrame | None:
+def _unique_rules(df: DataFrame, spec: TableSpec) -> DataFrame | None:
     """(row_key, rule) for rows holding a repeated key value, except the smallest row key per value."""
-    spec = SPECS[table]
     parts = []
     for keys in spec.unique:
         holders = quality.duplicate_key_rows(df, keys).select(*keys, F.col(spec.row_key).cast("long").alias("row_key"))
@@ -55,10 +69,14 @@ def validate_and_split(tables: dict[str, DataFrame], persist=None) -> tuple[dict
         raw = tables[table]
         rows_read[table] = raw
         # Deduplicated once and checkpointed: the rule checks below read it several times.
-        rows = quality.distinct_rows(raw, spec.key).checkpoint()
+        rows = quality.distinct_rows(raw, spec.key)
+        if len(spec.key) > 1:
+            spec = _NumberedSpec(**{f.name: getattr(spec, f.name) for f in fields(spec)})
+            rows = rows.withColumn(ROW, F.monotonically_increasing_id())
+        rows = rows.checkpoint()
         key = F.col(spec.row_key).cast("long")
         keyed = rows.withColumn("_row_key", key)
-        rules = [_row_rules(rows, table), _unique_rules(rows, table)]
+        rules = [_row_rules(rows, spec), _unique_rules(rows, spec)]
         for fk in spec.foreign_keys:
             parent = tables[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
             missing = quality.orphans(rows, fk.column, parent, fk.column).select(
@@ -69,13 +87,14 @@ def validate_and_split(tables: dict[str, DataFrame], persist=None) -> tuple[dict
                 rules.append(hit.select(key.alias("row_key"), F.lit("parent_quarantined:" + fk.column).alias("rule")))
         broken = quality.union_all(rules).groupBy("row_key").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
         marked = (keyed.join(broken, keyed["_row_key"].eqNullSafe(broken["row_key"]), "left")
-                  .drop("row_key", "_row_key")
+                  .drop("row_key", "_row_key", ROW)
                   .withColumn("outcome", F.when(F.col("rules").isNull(), "loaded").otherwise("quarantined")))
         if persist is not None:
             marked = persist(table, marked)
         quarantined[table] = marked.where(F.col("outcome") == "quarantined").drop("outcome")
         loaded[table] = marked.where(F.col("outcome") == "loaded").drop("rules", "outcome")
-        bad_keys[table] = quarantined[table].select(F.col(spec.row_key).alias("_key")).distinct()
+        if len(spec.key) == 1:  # only tables with a single key have children
+            bad_keys[table] = quarantined[table].select(F.col(spec.row_key).alias("_key")).distinct()
     return loaded, quarantined, rows_read
 
 

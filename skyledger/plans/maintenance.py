@@ -273,31 +273,36 @@ def assign_ticket_ids(ticket: DataFrame, ticket_change: DataFrame) -> DataFrame:
 
 # The literal long-haul flights of the seed script, as text with UTC offsets.
 LONG_HAUL_FLIGHTS = [
-    ("LONG001", 1, 1, 2, "2025-06-01 08:00:00+00", "2025-06-01 18:30:00+00", "2025-06-01 08:10:00+00",
+    ("LONG001", 1, 2, "2025-06-01 08:00:00+00", "2025-06-01 18:30:00+00", "2025-06-01 08:10:00+00",
      "2025-06-01 18:40:00+00", "Arrived"),
-    ("LONG002", 2, 2, 4, "2025-06-02 10:00:00+00", "2025-06-02 21:45:00+00", None, None, "Scheduled"),
-    ("LONG003", 3, 3, 5, "2025-06-03 06:30:00+00", "2025-06-03 17:15:00+00", "2025-06-03 06:45:00+00",
+    ("LONG002", 2, 4, "2025-06-02 10:00:00+00", "2025-06-02 21:45:00+00", None, None, "Scheduled"),
+    ("LONG003", 3, 5, "2025-06-03 06:30:00+00", "2025-06-03 17:15:00+00", "2025-06-03 06:45:00+00",
      "2025-06-03 17:30:00+00", "Arrived"),
-    ("LONG004", 4, 4, 7, "2025-06-04 14:00:00+00", "2025-06-05 01:30:00+00", None, None, "Scheduled"),
-    ("LONG005", 5, 5, 9, "2025-06-05 09:00:00+00", "2025-06-05 19:20:00+00", "2025-06-05 09:05:00+00",
+    ("LONG004", 4, 7, "2025-06-04 14:00:00+00", "2025-06-05 01:30:00+00", None, None, "Scheduled"),
+    ("LONG005", 5, 9, "2025-06-05 09:00:00+00", "2025-06-05 19:20:00+00", "2025-06-05 09:05:00+00",
      "2025-06-05 19:35:00+00", "Arrived"),
-    ("LONG006", 6, 6, 3, "2025-06-06 12:00:00+00", "2025-06-06 22:45:00+00", None, None, "Delayed"),
-    ("LONG007", 7, 7, 10, "2025-06-07 07:30:00+00", "2025-06-07 18:15:00+00", "2025-06-07 08:00:00+00",
+    ("LONG006", 6, 3, "2025-06-06 12:00:00+00", "2025-06-06 22:45:00+00", None, None, "Delayed"),
+    ("LONG007", 7, 10, "2025-06-07 07:30:00+00", "2025-06-07 18:15:00+00", "2025-06-07 08:00:00+00",
      "2025-06-07 18:40:00+00", "Arrived"),
-    ("LONG008", 8, 8, 1, "2025-06-08 16:00:00+00", "2025-06-09 03:30:00+00", None, None, "Scheduled"),
-    ("LONG009", 9, 9, 6, "2025-06-09 11:00:00+00", "2025-06-09 22:20:00+00", "2025-06-09 11:20:00+00",
+    ("LONG008", 8, 1, "2025-06-08 16:00:00+00", "2025-06-09 03:30:00+00", None, None, "Scheduled"),
+    ("LONG009", 9, 6, "2025-06-09 11:00:00+00", "2025-06-09 22:20:00+00", "2025-06-09 11:20:00+00",
      "2025-06-09 22:45:00+00", "Arrived"),
-    ("LONG010", 10, 10, 2, "2025-06-10 05:00:00+00", "2025-06-10 15:30:00+00", None, None, "Scheduled"),
+    ("LONG010", 10, 2, "2025-06-10 05:00:00+00", "2025-06-10 15:30:00+00", None, None, "Scheduled"),
 ]
 
 TEXT_TS_FORMAT = "yyyy-MM-dd HH:mm:ssX"
 
 
-def literal_flights(spark, flight: DataFrame, rows: list[tuple] = LONG_HAUL_FLIGHTS) -> DataFrame:
-    """The literal flights, typed, numbered after the highest existing flight id in list order."""
-    schema = ("flight_number string, aircraft_id long, departure_airport_id long, arrival_airport_id long, "
+def literal_flights(spark, flight: DataFrame, aircraft: DataFrame, rows: list[tuple] = LONG_HAUL_FLIGHTS) -> DataFrame:
+    """The literal flights, typed, numbered after the highest existing flight id in list order.
+
+    They take the aircraft with the smallest ids in turn, and none where there are fewer.
+    """
+    schema = ("flight_number string, departure_airport_id long, arrival_airport_id long, "
               "dep string, arr string, act_dep string, act_arr string, flight_status string, _pos int")
-    lit_rows = spark.createDataFrame([(*r, i) for i, r in enumerate(rows, start=1)], schema)
+    fleet = [r[0] for r in aircraft.select("aircraft_id").dropna().distinct().orderBy("aircraft_id").limit(len(rows)).collect()]
+    fleet += [None] * (len(rows) - len(fleet))
+    lit_rows = spark.createDataFrame([(*r, i, a) for i, (r, a) in enumerate(zip(rows, fleet), start=1)], schema + ", aircraft_id long")
     highest = flight.select(F.max("flight_id")).scalar()
     parsed = lit_rows.select(
         (F.coalesce(highest, F.lit(0)) + F.col("_pos")).cast("long").alias("flight_id"), "flight_number",

@@ -51,34 +51,37 @@ def held_out_auc(model: PipelineModel, test: DataFrame, label: str) -> float:
 # ---------------------------------------------------------------- flights
 
 FLIGHT_CATEGORICAL = ["dep_airport", "arr_airport", "model", "dow"]
-FLIGHT_NUMERIC = ["dep_hour", "month", "sched_hours", "seat_capacity", "aircraft_age", "days_to_maintenance",
+FLIGHT_NUMERIC = ["dep_hour", "sched_hours", "seat_capacity", "aircraft_age", "days_to_maintenance",
                   "dep_airport_disruption", "aircraft_disruption"]
+#: Days before the reference date: flights before the first feed the history, those after the second are held out.
+HISTORY_DAYS, HOLDOUT_DAYS = 90, 25
+#: Weight, in flights, of the overall disruption rate in the rate of one airport or aircraft.
+PRIOR_FLIGHTS = 20
 
 
 def flight_features(db, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """One row per flight: route, schedule and aircraft features, label for finished flights.
+    """One row per flight: route, schedule and aircraft features; a label for later flights that left before ``as_of``.
 
-    Disruption rates per departure airport and per aircraft come from the
-    flights that have already ended and are joined by key.
+    Disruption rates per departure airport and per aircraft come from an earlier
+    window, so no labelled flight is part of its own history.
     """
     f = db.flight
     a = db.aircraft.dropDuplicates(["aircraft_id"]).select(
         "aircraft_id", "model", "seat_capacity", "manufacture_year", "next_maintenance_date")
-    ended = F.col("flight_status").isin("Arrived", "Departed", "Delayed", "Cancelled")
-    done = f.where(ended)
-    disrupted = F.col("flight_status").isin("Delayed", "Cancelled").cast("double")
-    by_airport = done.groupBy("departure_airport_id").agg(F.sum(disrupted).alias("_ap_s"),
-                                                         F.count(F.lit(1)).alias("_ap_n"))
-    by_aircraft = done.groupBy("aircraft_id").agg(F.sum(disrupted).alias("_ac_s"), F.count(F.lit(1)).alias("_ac_n"))
+    status = F.col("flight_status")
+    outcome = F.when(status.isin("Delayed", "Cancelled"), 1.0).when(status.isin("Arrived", "Departed"), 0.0)
+    history_end = F.lit(as_of - dt.timedelta(days=HISTORY_DAYS))
+    past = f.where(outcome.isNotNull() & (F.col("departure_time") < history_end)).withColumn("_hit", outcome)
+    overall = past.agg(F.coalesce(F.avg("_hit"), F.lit(0.0))).scalar()
+    by_airport = past.groupBy("departure_airport_id").agg(F.sum("_hit").alias("_ap_s"), F.count(F.lit(1)).alias("_ap_n"))
+    by_aircraft = past.groupBy("aircraft_id").agg(F.sum("_hit").alias("_ac_s"), F.count(F.lit(1)).alias("_ac_n"))
     rows = (f.join(a, "aircraft_id", "left").join(by_airport, "departure_airport_id", "left")
             .join(by_aircraft, "aircraft_id", "left"))
-    # Rates over the other finished flights: a finished flight's own outcome is taken out.
-    own = F.coalesce(ended.cast("double"), F.lit(0.0))
-    own_hit = F.coalesce(disrupted, F.lit(0.0)) * own
 
     def rate(total, count):
-        return F.coalesce((F.col(total) - own_hit) / F.nullif(F.col(count) - own, F.lit(0.0)), F.lit(0.0))
+        return (F.coalesce(total, F.lit(0.0)) + overall * PRIOR_FLIGHTS) / (F.coalesce(count, F.lit(0)) + PRIOR_FLIGHTS)
 
+    labelled = (F.col("departure_time") >= history_end) & (F.col("departure_time") < F.lit(as_of))
     rows = rows.withColumn("dep_airport_disruption", rate("_ap_s", "_ap_n")).withColumn(
         "aircraft_disruption", rate("_ac_s", "_ac_n"))
     return rows.select(
@@ -88,22 +91,26 @@ def flight_features(db, as_of: dt.datetime = AS_OF) -> DataFrame:
         F.coalesce("model", F.lit("unknown")).alias("model"),
         F.dayofweek("departure_time").cast("string").alias("dow"),
         F.hour("departure_time").cast("double").alias("dep_hour"),
-        F.month("departure_time").cast("double").alias("month"),
         hours_between("departure_time", "arrival_time").alias("sched_hours"),
         F.coalesce(F.col("seat_capacity").cast("double"), F.lit(0.0)).alias("seat_capacity"),
         F.coalesce((F.lit(2025) - F.col("manufacture_year")).cast("double"), F.lit(0.0)).alias("aircraft_age"),
         F.coalesce(F.datediff(F.col("next_maintenance_date"), F.to_date("departure_time")).cast("double"),
                    F.lit(0.0)).alias("days_to_maintenance"),
-        F.coalesce("dep_airport_disruption", F.lit(0.0)).alias("dep_airport_disruption"),
-        F.coalesce("aircraft_disruption", F.lit(0.0)).alias("aircraft_disruption"),
-        F.when(F.col("flight_status").isin("Delayed", "Cancelled"), 1.0)
-        .when(F.col("flight_status").isin("Arrived", "Departed"), 0.0).alias("label"))
+        "dep_airport_disruption",
+        "aircraft_disruption",
+        F.when(labelled, outcome).alias("label"))
+
+
+def flight_split(features: DataFrame, as_of: dt.datetime = AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Labelled flights to learn from, and the later ones that are held out."""
+    feats = features.where(F.col("label").isNotNull())
+    later = F.col("departure_time") >= F.lit(as_of - dt.timedelta(days=HOLDOUT_DAYS))
+    return feats.where(~later), feats.where(later)
 
 
 def train_flight_model(db, features: DataFrame | None = None) -> tuple[PipelineModel, float]:
-    """Fit on finished flights; ``features`` may be a materialized ``flight_features(db)``."""
-    feats = (flight_features(db) if features is None else features).where(F.col("label").isNotNull())
-    train, test = _split(feats, "flight_id")
+    """Fit on flights that left; ``features`` may be a materialized ``flight_features(db)``."""
+    train, test = flight_split(flight_features(db) if features is None else features)
     model = _pipeline(FLIGHT_CATEGORICAL, FLIGHT_NUMERIC, "label").fit(train)
     return model, held_out_auc(model, test, "label")
 

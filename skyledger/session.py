@@ -9,6 +9,7 @@ what the tests use.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import shutil
 import tempfile
@@ -106,6 +107,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def stream_state_dir(spark: SparkSession, name: str, feed: str) -> str:
+    """The folder that keeps a stream's progress over one feed, the same on every run."""
+    # Spark adds a folder per application to the setting, so the setting itself is read first.
+    base = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)).rstrip("/")
+    return f"{base}/skyledger-streams/{name}-{hashlib.sha256(feed.encode()).hexdigest()[:16]}"
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, under the shared work folder."""
     base = checkpoint_dir(spark)

@@ -31,6 +31,18 @@ def write_tables(frames: dict[str, DataFrame], root: str, order: list[str] | tup
     return out
 
 
+def write_accepted(df: DataFrame, root: str, table: str, column: str, accepted, columns: list[str]) -> DataFrame:
+    """Write decided rows to ``root/checked``, and the accepted ones alone as a clean table under ``root``.
+
+    The checked rows are partitioned by the outcome ``column`` and keep every
+    row, the rejected ones included. The clean table has only ``columns``.
+    Returns the scan of the checked rows.
+    """
+    checked = write_split(df, f"{root}/checked/{table}.parquet", column)
+    write_table(checked.where(checked[column] == accepted).select(*columns), f"{root}/{table}.parquet")
+    return checked
+
+
 def write_split(df: DataFrame, path: str, column: str) -> DataFrame:
     """Write ``df`` once, partitioned by a low-cardinality ``column``, and return a scan of it.
 

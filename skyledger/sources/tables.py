@@ -39,17 +39,21 @@ class Database:
     """Lazily scanned airline tables under one folder.
 
     Attribute access (``db.ticket``) returns the scan of that table. Nothing
-    is read until a plan runs.
+    is read until a plan runs. ``added`` names, by table, further folders whose
+    rows belong to it, as appends write them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None,
+                 added: dict[str, list[str]] | None = None):
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(overrides or {})
+        self._added = dict(added or {})
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.root, name)
+            paths = [table_path(root, name) for root in (self.root, *self._added.get(name, ()))]
+            self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -60,7 +64,7 @@ class Database:
     def with_tables(self, **frames: DataFrame) -> "Database":
         merged = dict(self._frames)
         merged.update(frames)
-        return Database(self.spark, self.root, merged)
+        return Database(self.spark, self.root, merged, self._added)
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in names}

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,9 +56,12 @@ def run_update_stream(aggregated: DataFrame, state_dir: str, name: str, sink=Non
 
 
 def _read_log(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All batches in a folder; none if no batch was written yet. Any other failure to read is an error."""
     try:
         return spark.read.parquet(folder)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
