@@ -35,13 +35,29 @@ class TokenEncoder:
         if len(self.known) > MOST_PIECES:
             self.known.clear()
         new = list({piece for text in pieces for piece in text} - self.known.keys())
-        for start in range(0, len(new), 20_000):
-            part = new[start:start + 20_000]
-            for piece, code in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.known[piece] = np.array(code.ids, "<u4").tobytes()
+        # Pieces that begin with a space and end visibly stay apart in a joined text, which is faster to encode.
+        joined = [piece for piece in new if piece[0] in " \n" and not piece[-1].isspace()]
+        groups = [joined[start:start + 500] for start in range(0, len(joined), 500)]
+        groups += [[piece] for piece in set(new).difference(joined)]
+        for start in range(0, len(groups), 100):
+            part = groups[start:start + 100]
+            for group, code in zip(part, self.tokenizer.encode_batch(["".join(g) for g in part], add_special_tokens=False)):
+                self._remember(group, code)
         last = np.array([end], "<u4").tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, text)) + last, "<u4") for text in pieces]
 
+    def _remember(self, group: list[str], code) -> None:
+        """Cut the ids of joined pieces where each piece begins."""
+        ids = np.array(code.ids, "<u4").tobytes()
+        if len(group) == 1:
+            self.known[group[0]] = ids
+            return
+        places = np.fromiter((start for start, _ in code.offsets), int, len(code.ids))
+        begins = np.cumsum([0, *map(len, group)])
+        cuts = (4 * np.searchsorted(places, begins)).tolist()
+        for piece, first, last in zip(group, cuts, cuts[1:]):
+            self.known[piece] = ids[first:last]
+
 
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> TokenEncoder:
