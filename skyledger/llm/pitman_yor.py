@@ -7,17 +7,21 @@ restaurant process; Gibbs sweeps seat all contexts anew given the parent, then
 the parent given their tables. Predictive probabilities are averaged over the
 sweeps after the first.
 
-The most frequent words are dishes and contexts of their own. All other words
-share one dish; below it, a word gets its discounted share of their tokens, and
-the discounts add up to the probability of a word never seen. So the restaurants
-have a fixed number of cells whatever the corpus, and probabilities of known
-words and of "an unknown word" add up to one. Word counts have no bound. They
-stay in Spark, and each block of documents receives the counts of its own words.
+Frequent words are dishes and contexts of their own. All other words share one
+dish; below it, a word gets its discounted share of their tokens, and the
+discounts add up to the probability of a word never seen. So probabilities of
+known words and of "an unknown word" add up to one. The number of frequent words
+grows with the square root of the corpus, and the pairs of dishes that are
+counted grow with the corpus. Counts of words and pairs stay in Spark: seats are
+drawn where the pairs lie, and each block of documents receives the counts and
+probabilities of its own words and pairs. Only sums per frequent word are gathered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import batched
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -26,21 +30,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from skyledger.llm.staging import staged
-from skyledger.llm.words import Words, split_words, text_slices
+from skyledger.llm.words import Words, mixed, split_words, text_slices
 
 DISCOUNT, STRENGTH = 0.7, 1.0
 SWEEPS = 5
 BLOCK_BYTES = 12 << 20
-#: Dishes: the end of a document (as a context also its beginning), the frequent words, and all other words together.
-DISHES = 1024
-END, OTHER = 0, DISHES - 1
+#: There are as many dishes as give each pair of them this many tokens, and never fewer than LEAST_DISHES.
+TOKENS_PER_PAIR = 32
+LEAST_DISHES = 1024
+#: The first dish is the end of a document (as a context also its beginning), the last is all words that are not frequent.
+END = 0
 END_HASH = np.uint64(1)
 
 
-def _seated(customers: np.ndarray, opening: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def _seated(customers: np.ndarray, opening: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Tables after seating ``customers`` of each dish; ``opening`` is the weight of a new table.
 
-    The first customers sit down one by one, later ones in groups of a quarter of those present.
+    The first customers sit down one by one, later ones in groups of a quarter of those present,
+    whose number of new tables is its mean, rounded at random. Draws are hashes of ``keys``, so a repeated task
+    seats everyone alike.
     """
     tables = np.minimum(customers, 1)
     seated = tables.copy()
@@ -49,33 +57,53 @@ def _seated(customers: np.ndarray, opening: np.ndarray, random: np.random.Genera
         group = np.minimum(np.maximum(seated[open_] // 4, 1), customers[open_] - seated[open_])
         weight = opening[open_]
         chance = weight / (weight + np.maximum(seated[open_] - DISCOUNT * tables[open_], 1e-9))
-        tables[open_] += random.binomial(group, chance)
+        draw = mixed(mixed(keys[open_].astype(np.uint64)) + seated[open_].astype(np.uint64)) / 2.0**64
+        tables[open_] += np.minimum(np.floor(group * chance + draw).astype(np.int64), group)
         seated[open_] += group
         open_ = open_[customers[open_] > seated[open_]]
     return tables
 
 
-def predictive(counts: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Probability of each dish (column) in each context (row), averaged over sampled seatings."""
-    random = np.random.default_rng(seed)
-    size = len(counts)
-    context, dish = np.nonzero(counts)
-    customers = counts[context, dish]
-    total = counts.sum(axis=1)
-    shared, opened, average = np.full(size, 1 / size), np.ones(size), np.zeros(counts.shape)
-    root_opened = 1.0
-    for sweep in range(SWEEPS):
-        tables = _seated(customers, (STRENGTH + DISCOUNT * opened[context]) * shared[dish], random)
-        opened = np.bincount(context, tables, size)
-        sent = np.bincount(dish, tables, size).astype(np.int64)  # every table is a customer of the parent
-        root = _seated(sent, np.full(size, (STRENGTH + DISCOUNT * root_opened) / size), random)
-        root_opened = root.sum()
-        shared = (sent - DISCOUNT * root + (STRENGTH + DISCOUNT * root_opened) / size) / (STRENGTH + sent.sum())
-        if sweep:
-            level = ((STRENGTH + DISCOUNT * opened) / (STRENGTH + total))[:, None] * shared
-            level[context, dish] += (customers - DISCOUNT * tables) / (STRENGTH + total[context])
-            average += level / (SWEEPS - 1)
-    return average
+class Restaurants(NamedTuple):
+    """What all restaurants share: customers of each context and, after every sweep, its tables and the parent's probabilities.
+
+    A pair of a context and a dish has the number ``context * size + dish``.
+    """
+
+    total: np.ndarray
+    opened: np.ndarray
+    shared: np.ndarray
+    root_opened: float = 1.0
+
+    @classmethod
+    def empty(cls, total: np.ndarray) -> Restaurants:
+        size = len(total)
+        return cls(total, np.ones((1, size)), np.full((1, size), 1 / size))
+
+    def tables(self, pairs: np.ndarray, customers: np.ndarray, sweep: int = -1) -> np.ndarray:
+        """Tables of each pair when its customers are seated anew after a sweep, by default the last."""
+        context, dish = np.divmod(pairs, len(self.total))
+        sweep %= len(self.opened)
+        opening = (STRENGTH + DISCOUNT * self.opened[sweep][context]) * self.shared[sweep][dish]
+        return _seated(customers, opening, pairs * SWEEPS + sweep)
+
+    def swept(self, opened: np.ndarray, sent: np.ndarray) -> Restaurants:
+        """Seat the parent, given the new tables by context (``opened``) and by dish: each is a customer of the parent."""
+        size = len(self.total)
+        opening = np.full(size, (STRENGTH + DISCOUNT * self.root_opened) / size)
+        root = _seated(sent, opening, np.arange(size) + size * (size * SWEEPS + len(self.opened)))
+        shared = (sent - DISCOUNT * root + (STRENGTH + DISCOUNT * root.sum()) / size) / (STRENGTH + sent.sum())
+        return Restaurants(self.total, np.vstack((self.opened, opened)), np.vstack((self.shared, shared)), float(root.sum()))
+
+    def own(self, pairs: np.ndarray, customers: np.ndarray) -> np.ndarray:
+        """Probability that seen pairs have from their context's own tables, averaged over the sweeps after the first."""
+        tables = np.mean([self.tables(pairs, customers, sweep) for sweep in range(1, len(self.opened) - 1)], axis=0)
+        return (customers - DISCOUNT * tables) / (STRENGTH + self.total[pairs // len(self.total)])
+
+    def inherited(self) -> tuple[np.ndarray, np.ndarray]:
+        """Weights by context and probabilities by dish; summed over rows, their products are what the parent adds to any pair."""
+        weights = (STRENGTH + DISCOUNT * self.opened[2:]) / (STRENGTH + self.total)
+        return weights / len(weights), self.shared[2:]
 
 
 class _Frequent(NamedTuple):
@@ -83,11 +111,12 @@ class _Frequent(NamedTuple):
 
     hashes: np.ndarray
     dishes: np.ndarray
+    size: int
 
     def steps(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Dishes of all words and their contexts, followed by those of each document's end."""
         at = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
-        dish = np.where(self.hashes[at] == words.hashes, self.dishes[at], OTHER)
+        dish = np.where(self.hashes[at] == words.hashes, self.dishes[at], self.size - 1)
         before = np.concatenate(([END], dish))
         first, end = words.bounds[:-1], words.bounds[1:]
         last = np.where(end > first, before[end], END)
@@ -95,17 +124,82 @@ class _Frequent(NamedTuple):
         before[first[end > first]] = END
         return np.append(dish, np.full(len(first), END)), np.append(before, last)
 
+    def pairs(self, words: Words) -> np.ndarray:
+        dish, before = self.steps(words)
+        return before * self.size + dish
+
+
+def _word_keys(words: Words) -> np.ndarray:
+    return np.append(words.hashes, np.full(len(words.bounds) - 1, END_HASH)).view(np.int64)
+
+
+def _block_counts(blocks: DataFrame, keys: Callable[[Words], np.ndarray]) -> DataFrame:
+    """Different keys of each block, and how often its training documents hold them."""
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for train, part in rows.groupby("train"):
+            for texts in text_slices(pa.array(part["text"], pa.binary())):
+                values, counts = np.unique(keys(split_words(texts)), return_counts=True)
+                found.append(pd.DataFrame({"key": values, "count": counts * int(train)}))
+        return pd.concat(found).groupby("key", as_index=False)["count"].sum().assign(block=rows["block"].iloc[0])
+
+    return blocks.groupBy("block").applyInPandas(count, "key bigint, count bigint, block bigint")
+
 
-def _block_words(rows: pd.DataFrame) -> pd.DataFrame:
-    """Different words of a block, the end included, and how often its training documents hold them."""
-    found = []
-    for train, part in rows.groupby("train"):
-        for texts in text_slices(pa.array(part["text"], pa.binary())):
-            hashes = np.append(split_words(texts).hashes, np.full(len(texts), END_HASH))
-            values, counts = np.unique(hashes, return_counts=True)
-            found.append(pd.DataFrame({"word": values.view(np.int64), "count": counts * int(train)}))
-    total = pd.concat(found).groupby("word", as_index=False)["count"].sum()
-    return total.assign(block=rows["block"].iloc[0])
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("key").agg(F.sum("count").alias("total")).where("total > 0")
+
+
+def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and totals of some hundred batches at a time."""
+    for part in batched(batches, 200):
+        rows = pd.concat(part)
+        yield rows["key"].to_numpy(), rows["total"].to_numpy()
+
+
+def _sums(rows: DataFrame, size: int) -> np.ndarray:
+    """Sums of (place, value) rows as an array."""
+    sums = rows.groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    result = np.zeros(size, np.int64)
+    result[sums["place"].to_numpy(np.int64)] = sums["value"]
+    return result
+
+
+def seated_restaurants(pairs: DataFrame, size: int) -> Restaurants:
+    """Seat the customers of all pairs (``key``, ``total``) in SWEEPS sweeps; sums per context and dish are gathered."""
+    restaurants = Restaurants.empty(_sums(pairs.selectExpr(f"key div {size} as place", "total as value"), size))
+    for _ in range(SWEEPS):
+        shared = pairs.sparkSession.sparkContext.broadcast(restaurants)
+
+        def seat(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            tables = np.zeros(2 * size, np.int64)
+            for key, total in _joined(batches):
+                new = shared.value.tables(key, total)
+                np.add.at(tables, key // size, new)
+                np.add.at(tables, size + key % size, new)
+            places = np.flatnonzero(tables)
+            yield pd.DataFrame({"place": places, "value": tables[places]})
+
+        tables = _sums(pairs.mapInPandas(seat, "place bigint, value bigint"), 2 * size)
+        restaurants = restaurants.swept(tables[:size], tables[size:])
+    return restaurants
+
+
+class _Known(NamedTuple):
+    """Values by key, 0 for other keys."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pd.DataFrame) -> _Known:
+        rows = rows.sort_values("key")
+        return cls(np.append(rows["key"].to_numpy(np.int64), 0), np.append(rows["value"].to_numpy(float), 0.0))
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys[:-1], keys)
+        return np.where(self.keys[at] == keys, self.values[at], 0.0)
 
 
 def score_documents(documents: DataFrame, train: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -119,57 +213,54 @@ def score_documents(documents: DataFrame, train: Column, id_column: str = "doc_i
     spark, kind = documents.sparkSession, documents.schema[id_column].dataType.simpleString()
     text = F.translate(F.coalesce(F.col(text_column), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(train, F.lit(False)).alias("train"), text.cast("binary").alias("text"))
-    size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(size // BLOCK_BYTES + 1)))
-    words = staged(blocks.groupBy("block").applyInPandas(_block_words, "word bigint, count bigint, block bigint"), "block-words")
-    counts = staged(words.groupBy("word").agg(F.sum("count").alias("total")).where("total > 0"), "word-counts")
+    bytes_ = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(bytes_ // BLOCK_BYTES + 1)))
+    words = staged(_block_counts(blocks, _word_keys), "block-words")
+    counts = staged(_totals(words), "word-counts")
     tokens, types = (int(v or 0) for v in counts.agg(F.sum("total"), F.count("*")).first())
 
     end = int(END_HASH)
-    top = counts.where(F.col("word") != end).orderBy(F.desc("total"), "word").limit(DISHES - 2).toPandas()
-    hashes = np.append(top["word"].to_numpy(np.int64).view(np.uint64), np.uint64(0))
+    size = max(LEAST_DISHES, isqrt(tokens // TOKENS_PER_PAIR))
+    top = counts.where(F.col("key") != end).orderBy(F.desc("total"), "key").limit(size - 2).toPandas()
+    hashes = np.append(top["key"].to_numpy(np.int64).view(np.uint64), np.uint64(0))
     order = np.argsort(hashes)
-    frequent = _Frequent(hashes[order], np.append(np.arange(1, len(top) + 1), OTHER)[order])
-    ends = counts.where(F.col("word") == end).agg(F.sum("total")).first()[0] or 0
+    frequent = _Frequent(hashes[order], np.append(np.arange(1, len(top) + 1), size - 1)[order], size)
+    ends = counts.where(F.col("key") == end).agg(F.sum("total")).first()[0] or 0
     other_tokens, other_types = tokens - int(top["total"].sum()) - int(ends), types - len(top) - (ends > 0)
 
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(DISHES * DISHES, np.int64)
-        for batch in batches:
-            for part in text_slices(pa.array(batch["text"], pa.binary())):
-                dish, before = frequent.steps(split_words(part))
-                cells, times = np.unique(before * DISHES + dish, return_counts=True)
-                total[cells] += times
-        cells = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": cells, "count": total[cells]})
-
-    seen = (rows.where("train").select("text").mapInPandas(pairs, "cell bigint, count bigint")
-            .groupBy("cell").agg(F.sum("count").alias("count")).toPandas())
-    table = np.zeros(DISHES * DISHES, np.int64)
-    table[seen["cell"].to_numpy(np.int64)] = seen["count"]
-    shared = spark.sparkContext.broadcast(np.log10(predictive(table.reshape(DISHES, DISHES))))
+    by_word = spark.sparkContext.broadcast(frequent)
+    pairs = staged(_block_counts(blocks, lambda found: by_word.value.pairs(found)), "block-pairs")
+    pair_counts = staged(_totals(pairs), "pair-counts")
+    restaurants = seated_restaurants(pair_counts, size)
+    seats = spark.sparkContext.broadcast(restaurants)
+    inherited = spark.sparkContext.broadcast(restaurants.inherited())
+
+    def own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for key, total in _joined(batches):
+            yield pd.DataFrame({"key": key, "value": seats.value.own(key, total)})
 
     def score(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        hashes = known["word"].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(hashes)
-        hashes, totals = np.append(hashes[order], np.uint64(0)), np.append(known["total"].to_numpy(np.int64)[order], 0)
+        total, seen = (_Known.of(known[known["pair"] == pair]) for pair in (False, True))
+        weights, shared = inherited.value
         parts = [np.zeros((4, 0))]
         for part in text_slices(pa.array(texts["text"], pa.binary())):
             found = split_words(part)
             doc = np.append(np.repeat(np.arange(len(part)), np.diff(found.bounds)), np.arange(len(part)))
-            word = np.append(found.hashes, np.full(len(part), END_HASH))
-            at = np.searchsorted(hashes[:-1], word)
-            count = np.where(hashes[at] == word, totals[at], 0)
+            count = total(_word_keys(found))
             base = np.log10((count + 0.5) / (tokens + 0.5 * (types + 1)))
-            dish, before = frequent.steps(found)
+            dish, before = by_word.value.steps(found)
+            model = seen(before * size + dish) + sum(w[before] * s[dish] for w, s in zip(weights, shared))
             below = np.where(count > 0, count - DISCOUNT, max(DISCOUNT * other_types, 0.5)) / max(other_tokens, 1)
-            model = shared.value[before, dish] + np.where(dish == OTHER, np.log10(below), 0)
+            model = np.log10(np.where(dish == size - 1, model * below, model))
             parts.append(np.stack([np.bincount(doc, v, len(part)) for v in (np.ones(len(doc)), count > 0, base, model)]))
         n_tokens, n_known, base, model = np.concatenate(parts, axis=1)
         return pd.DataFrame({"id": texts["id"].to_numpy(), "train": texts["train"].to_numpy(), "n_tokens": n_tokens.astype(int),
                              "n_known": n_known.astype(int), "train_tokens": tokens, "base_score": base, "score": model})
 
-    known = words.select("block", "word").join(counts, "word")
-    scored = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
+    values = {False: (words, counts.select("key", F.col("total").cast("double").alias("value"))),
+              True: (pairs, pair_counts.mapInPandas(own, "key bigint, value double"))}
+    known_words, known_pairs = (found.select("block", "key").join(value, "key").withColumn("pair", F.lit(pair))
+                                for pair, (found, value) in values.items())
+    scored = blocks.groupBy("block").cogroup(known_words.union(known_pairs).groupBy("block")).applyInPandas(
         score, f"id {kind}, train boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
     return scored.withColumnRenamed("id", id_column)

@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from skyledger.llm.pitman_yor import predictive, score_documents
+from skyledger.llm.pitman_yor import score_documents, seated_restaurants
 from tests.conftest import data_root
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -36,10 +36,18 @@ def test_counts_base_and_held_out_likelihood(spark):
     assert sum(r.score for r in held_out) > 0.95 * sum(r.base_score for r in held_out)
 
 
-def test_probabilities_of_every_context_add_up_to_one():
+def test_probabilities_of_every_context_add_up_to_one(spark):
     random = np.random.default_rng(1)
-    model = predictive(random.poisson(0.3, (60, 60)) * random.integers(1, 5000, (60, 60)))
-    assert np.allclose(model.sum(axis=1), 1) and (model > 0).all()
+    counts = (random.poisson(0.3, (60, 60)) * random.integers(1, 5000, (60, 60))).ravel()
+    pairs = np.flatnonzero(counts)
+    table = spark.createDataFrame([(int(p), int(counts[p])) for p in pairs], "key bigint, total bigint")
+    restaurants = seated_restaurants(table, 60)
+    weights, shared = restaurants.inherited()
+    model = (weights.T @ shared).ravel()
+    model[pairs] += restaurants.own(pairs, counts[pairs])
+    assert np.allclose(model.reshape(60, 60).sum(axis=1), 1) and (model > 0).all()
+    tables = restaurants.tables(pairs, counts[pairs])
+    assert (tables >= 1).all() and (tables <= counts[pairs]).all()
 
 
 def test_nothing_to_learn_from(spark):
