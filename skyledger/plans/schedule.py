@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import micros
 from skyledger.operators.graph import min_hops
-from skyledger.operators.intervals import latest_earlier_end, overlapping_pairs, previous_in_order
-from skyledger.operators.sessions import gap_sessions
+from skyledger.operators.intervals import gap_sessions, latest_earlier_end, overlapping_pairs, previous_in_order
 
 
 def _flown(flight: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ same steps as set-based jobs:
    other when their times overlap (a repeated flight means equal times), so
    each passenger's candidates are first cut into clusters of overlapping
    times and each cluster is decided on its own: a passenger with a huge
-   share of the batch is spread over as many tasks as it has separate trips;
+   share of the batch is spread over as many tasks as it has separate trips.
+   Candidates without flight times clash with all others; these clashes are
+   settled by one aggregate per passenger first;
 6. append accepted rows with copied times and refresh reservation totals.
 """
 
@@ -26,13 +28,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import range_bounds
+from skyledger.functions.columns import NEG_INF, POS_INF, range_bounds
 from skyledger.model import CABIN_CLASSES, TICKET, TICKET_STATUSES
-from skyledger.operators.intervals import overlaps_any
+from skyledger.operators.intervals import gap_sessions, overlaps_any
 from skyledger.operators.quality import distinct_rows
-from skyledger.operators.sessions import gap_sessions
 from skyledger.plans.audit import active_ticket_ranges
-from skyledger.plans.maintenance import insert_changes, recompute_reservation_totals
+from skyledger.plans.maintenance import insert_changes
 from skyledger.session import checkpoint_dir
 
 CANCELLED_MESSAGE = "Cannot create ticket: flight {} is cancelled"
@@ -66,9 +67,15 @@ def flight_time_sync(db) -> DataFrame:
                                                    "arrival_time")
 
 
+def _present(rows: DataFrame, keys: list[str], batch: DataFrame) -> DataFrame:
+    """The different keys of a table that the batch names, so that only these are shuffled."""
+    return rows.select(*keys).join(batch.select(*keys).distinct(), keys, "left_semi").distinct()
+
+
 def candidates(db) -> DataFrame:
     """New-ticket candidates with their flight's times and every order-free check."""
-    ins = insert_changes(db.ticket_change)
+    ins = insert_changes(db.ticket_change).checkpoint()
+    named = ins.select("after.*")
     cand = ins.select("change_id", "ticket_id", "changed_at",
                       *[F.col(f"after.{c}").alias(c) for c in ["reservation_id", "passenger_id", "flight_id",
                                                                "seat_number", "cabin_class", "fare",
@@ -86,15 +93,14 @@ def candidates(db) -> DataFrame:
                            | (F.col("cabin_class").isNotNull() & ~F.col("cabin_class").isin(*CABIN_CLASSES))
                            | (status.isNotNull() & ~status.isin(*TICKET_STATUSES)))
     # References: one left join per parent, flagged when a non-NULL value has no parent.
-    res_ids = db.reservation.select("reservation_id").distinct().withColumn("_res_known", F.lit(True))
-    pas_ids = db.passenger.select("passenger_id").distinct().withColumn("_pas_known", F.lit(True))
+    res_ids = _present(db.reservation, ["reservation_id"], named).withColumn("_res_known", F.lit(True))
+    pas_ids = _present(db.passenger, ["passenger_id"], named).withColumn("_pas_known", F.lit(True))
     cand = cand.join(res_ids, "reservation_id", "left").join(pas_ids, "passenger_id", "left")
     cand = cand.withColumn("_r_fk", (F.col("reservation_id").isNotNull() & F.col("_res_known").isNull())
                            | (F.col("passenger_id").isNotNull() & F.col("_pas_known").isNull())
                            | (F.col("flight_id").isNotNull() & F.col("_flight_known").isNull()))
     # Clashes with existing tickets.
-    existing_pairs = (db.ticket.where(F.col("passenger_id").isNotNull() & F.col("flight_id").isNotNull())
-                      .select("passenger_id", "flight_id").distinct().withColumn("_pair_taken", F.lit(True)))
+    existing_pairs = _present(db.ticket, ["passenger_id", "flight_id"], named).withColumn("_pair_taken", F.lit(True))
     cand = cand.join(existing_pairs, ["passenger_id", "flight_id"], "left")
     cand = cand.withColumn("_u_existing", F.coalesce(F.col("_pair_taken"), F.lit(False)))
     probes = cand.where(F.col("passenger_id").isNotNull() & F.col("_active")).select("passenger_id", "_s", "_e",
@@ -181,16 +187,42 @@ def with_time_clusters(keyed: DataFrame) -> DataFrame:
     its bounds put in order, so a candidate joins a cluster when it starts
     at or before the latest end so far. Touching or empty ranges may share a
     cluster needlessly, which is safe; candidates that can overlap, or that
-    name the same flight (equal times), always share one. Open times are
-    unbounded and join everything of their passenger, which is also safe.
+    name the same flight (equal times), always share one.
+
+    Candidates open at both ends (no flight, or an unknown one) would join everything of their
+    passenger. They are clustered by flight instead, and what they block, or are blocked by, is
+    settled beforehand and added to ``_o_existing``: see ``_with_open_ranges_settled``.
     """
     cols = ["change_id", "changed_at", "flight_id", "_s", "_e", "_active", "_r_cancelled", "_r_not_null", "_r_check",
             "_r_fk", "_u_existing", "_o_existing", "passenger_id"]
-    rows = keyed.select(*cols)
-    spans = rows.select("passenger_id", "change_id", F.least("_s", "_e").alias("_lo"),
-                        F.greatest("_s", "_e").alias("_hi"))
+    rows = _with_open_ranges_settled(keyed.select(*cols))
+    spans = rows.where(~F.col("_open")).select("passenger_id", "change_id", F.least("_s", "_e").alias("_lo"),
+                                               F.greatest("_s", "_e").alias("_hi"))
     clusters = gap_sessions(spans, "passenger_id", "_lo", "_hi", "change_id", gap=0)
-    return rows.join(clusters.select("change_id", F.col("session_no").alias("_cluster")), "change_id", "inner")
+    own = -1 - F.coalesce("flight_id", "change_id")
+    return (rows.join(clusters.select("change_id", F.col("session_no").cast("long").alias("_session")), "change_id", "left")
+            .withColumn("_cluster", F.coalesce("_session", own)).drop("_session", "_open"))
+
+
+def _with_open_ranges_settled(rows: DataFrame) -> DataFrame:
+    """Add ``_open`` (no bound at either end) and settle all clashes with such ranges in ``_o_existing``.
+
+    An open range clashes with every active range of its passenger. So it can only be accepted as the
+    first of them, and then blocks all later ones. The first one accepted is the earliest acceptable
+    candidate with an active, non-empty range whose flight no earlier acceptable candidate names.
+    """
+    rows = rows.withColumn("_open", (F.col("_s") == NEG_INF) & (F.col("_e") == POS_INF))
+    ranged = F.col("_active") & (F.col("_e") > F.col("_s"))
+    refused = (F.col("_r_cancelled") | F.col("_r_not_null") | F.col("_r_check") | F.col("_r_fk") | F.col("_u_existing")
+               | (F.col("_active") & F.col("_o_existing")))
+    order = F.struct(F.col("changed_at").isNull(), "changed_at", "change_id")
+    leaders = (rows.where(~refused)
+               .groupBy("passenger_id", F.coalesce("flight_id", -1 - F.col("change_id")).alias("_flight"))
+               .agg(F.min(F.struct(order.alias("order"), ranged.alias("ranged"), "_open")).alias("_leader")))
+    first = leaders.where("_leader.ranged").groupBy("passenger_id").agg(F.min("_leader").alias("_first"))
+    clash = ranged & (F.col("_open") | F.col("_first._open")) & (order > F.col("_first.order"))
+    return (rows.join(first, "passenger_id", "left")
+            .withColumn("_o_existing", F.col("_o_existing") | F.coalesce(clash, F.lit(False))).drop("_first"))
 
 
 def decide(db) -> DataFrame:
@@ -214,24 +246,6 @@ def accepted_tickets(decided: DataFrame) -> DataFrame:
     return decided.where("accepted").select([F.col(f.name).cast(f.dataType) for f in TICKET.fields])
 
 
-def write_batch(db, recompute_totals: bool = True) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Decide the batch and build the new ticket (and reservation) tables.
-
-    With ``recompute_totals`` off (a bulk load), reservation totals are left
-    as they are and are not replayed when the rule is switched back on.
-    """
-    decided = decide(db)
-    new_rows = accepted_tickets(decided)
-    tables = {"ticket": db.ticket.unionByName(new_rows)}
-    if recompute_totals:
-        touched = new_rows.where(F.col("reservation_id").isNotNull()).select("reservation_id")
-        res = recompute_reservation_totals(db.reservation, tables["ticket"], touched)
-        tables["reservation"] = res.select(*db.reservation.columns).withColumn(
-            "total_price", F.col("total_price").cast("decimal(10,2)"))
-    report = decided.select("change_id", "ticket_id", "accepted", "reason")
-    return report, tables
-
-
 CANCELLED_FLIGHT_TICKET_REJECTS_SQL = """
 WITH c AS (SELECT DISTINCT change_id, ticket_id, after.flight_id AS flight_id FROM ticket_change WHERE op = 'insert'),
      x AS (SELECT DISTINCT flight_id FROM flight WHERE flight_status = 'Cancelled')

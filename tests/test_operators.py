@@ -18,8 +18,7 @@ from skyledger.model import SPECS, TICKET
 from skyledger.operators import quality
 from skyledger.operators.changes import delete_cascade, delete_where, insert_ignore, update_from, update_where, upsert
 from skyledger.operators.identity import assign_dense_ids
-from skyledger.operators.intervals import latest_earlier_end, overlap_counts, overlapping_pairs, previous_in_order
-from skyledger.operators.sessions import gap_sessions
+from skyledger.operators.intervals import gap_sessions, latest_earlier_end, overlap_counts, overlapping_pairs, previous_in_order
 from skyledger.plans import maintenance
 from skyledger.plans.write_path import DECISION_SCHEMA, decide_partition, with_time_clusters
 
@@ -287,8 +286,11 @@ def test_write_decisions_split_by_time_cluster_match_one_sequential_pass(spark):
         pid = 1 if cid <= 2_000 else rng.randrange(2, 60)
         fid = rng.randrange(1, 400)
         s, e = flights[fid]
+        missing = rng.random() < 0.01
+        if missing:  # the hot passenger names unknown flights, others none at all
+            fid, s, e = 999 if pid == 1 else None, neg, pos
         rows.append((cid, rng.randrange(0, 500), fid, s, e, rng.random() > 0.1, rng.random() < 0.02,
-                     rng.random() < 0.02, rng.random() < 0.02, rng.random() < 0.05, rng.random() < 0.03,
+                     rng.random() < 0.02, rng.random() < 0.02, missing and pid == 1 or rng.random() < 0.05, rng.random() < 0.03,
                      rng.random() < 0.03, pid))
     schema = ("change_id long, changed_at long, flight_id long, _s long, _e long, _active boolean, "
               "_r_cancelled boolean, _r_not_null boolean, _r_check boolean, _r_fk boolean, _u_existing boolean, "
@@ -310,7 +312,7 @@ def test_write_decisions_split_by_time_cluster_match_one_sequential_pass(spark):
             reason = "not_null"
         elif check:
             reason = "check"
-        elif u_existing or fid in taken:
+        elif u_existing or fid is not None and fid in taken:
             reason = "unique"
         elif active and (o_existing or (e > s and any(s < b and a < e for a, b in ranges))):
             reason = "overlap"
