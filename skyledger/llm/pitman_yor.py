@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from skyledger.llm.staging import staged
-from skyledger.llm.words import Words, mixed, split_words, text_slices
+from skyledger.llm.words import CASELESS, Words, mixed, split_words, text_slices
 
 DISCOUNT, STRENGTH = 0.7, 1.0
 SWEEPS = 5
@@ -140,7 +140,7 @@ def _block_counts(blocks: DataFrame, keys: Callable[[Words], np.ndarray]) -> Dat
         found = []
         for train, part in rows.groupby("train"):
             for texts in text_slices(pa.array(part["text"], pa.binary())):
-                values, counts = np.unique(keys(split_words(texts)), return_counts=True)
+                values, counts = np.unique(keys(split_words(texts, letters=CASELESS)), return_counts=True)
                 found.append(pd.DataFrame({"key": values, "count": counts * int(train)}))
         return pd.concat(found).groupby("key", as_index=False)["count"].sum().assign(block=rows["block"].iloc[0])
 
@@ -205,14 +205,14 @@ class _Known(NamedTuple):
 def score_documents(documents: DataFrame, train: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Learn from the rows where ``train`` holds, and score all rows.
 
-    Words are runs of characters other than ASCII white space, with A to Z in lower case; every document
+    Words are runs of characters other than ASCII white space, A to Z equal to a to z; every document
     ends with an end token. Returns one row per document: id, ``train``, ``n_tokens``, ``n_known`` (tokens
     seen in training), ``train_tokens`` (their number), ``base_score`` (an additively smoothed unigram
     model) and ``score`` (this model), both log10 probabilities. NULL texts are empty.
     """
     spark, kind = documents.sparkSession, documents.schema[id_column].dataType.simpleString()
-    text = F.translate(F.coalesce(F.col(text_column), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    rows = documents.select(F.col(id_column).alias("id"), F.coalesce(train, F.lit(False)).alias("train"), text.cast("binary").alias("text"))
+    text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
+    rows = documents.select(F.col(id_column).alias("id"), F.coalesce(train, F.lit(False)).alias("train"), text.alias("text"))
     bytes_ = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(bytes_ // BLOCK_BYTES + 1)))
     words = staged(_block_counts(blocks, _word_keys), "block-words")
@@ -244,7 +244,7 @@ def score_documents(documents: DataFrame, train: Column, id_column: str = "doc_i
         weights, shared = inherited.value
         parts = [np.zeros((4, 0))]
         for part in text_slices(pa.array(texts["text"], pa.binary())):
-            found = split_words(part)
+            found = split_words(part, letters=CASELESS)
             doc = np.append(np.repeat(np.arange(len(part)), np.diff(found.bounds)), np.arange(len(part)))
             count = total(_word_keys(found))
             base = np.log10((count + 0.5) / (tokens + 0.5 * (types + 1)))

@@ -15,7 +15,9 @@ PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
-_LETTER = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
+#: Random numbers that stand for bytes in hashes; in CASELESS, A to Z have those of a to z.
+LETTERS = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
+CASELESS = np.concatenate((LETTERS[:65], LETTERS[97:123], LETTERS[91:]))
 
 
 class Words(NamedTuple):
@@ -70,7 +72,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
-def split_words(column: pa.Array, separators: np.ndarray = SPACES) -> Words:
+def split_words(column: pa.Array, separators: np.ndarray = SPACES, letters: np.ndarray = LETTERS) -> Words:
     """Split the texts of a binary column without NULLs.
 
     A word's hash is a polynomial of its bytes modulo 2**64, taken from running
@@ -83,6 +85,6 @@ def split_words(column: pa.Array, separators: np.ndarray = SPACES) -> Words:
     starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate(([False], inside[:-1]))))
     ends = np.flatnonzero(inside & (edge[1:] | ~np.concatenate((inside[1:], [False])))) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LETTER[data] * powers(_BASE, len(data)), out=sums[1:])
+    np.cumsum(letters[data] * powers(_BASE, len(data)), out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * powers(_INVERSE, len(data))[starts])
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data)
