@@ -6,8 +6,9 @@
 2. Each piece builds a robust-pruned graph: a node keeps its closest candidate,
    drops those that the kept one already leads to, and goes on. The lists that
    a node has from different pieces are united.
-3. Every node is searched from the medoid: greedily at first, then expanding
-   everything within the range of the threshold. Cosines are exact (double precision).
+3. Every node is searched from the medoid of each connected part of the graph:
+   greedily at first, then expanding everything within the range of the
+   threshold. Cosines are exact (double precision).
 4. A bounded set of nodes is audited against all nodes. If too few of their
    links were found, the search runs again with more overlap and a wider beam.
 
@@ -82,14 +83,32 @@ def pruned_graph(units: np.ndarray, candidates: int = 48, reach: float = 1.2) ->
     return graph
 
 
+def medoids(units: np.ndarray, flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The most central row of each connected part; row i has the neighbours ``flat[bounds[i]:bounds[i + 1]]``, itself among them."""
+    part = np.arange(len(units))
+    while True:  # smallest row of the part
+        new = np.minimum.reduceat(part[flat], bounds[:-1])
+        new = new[new]
+        if (new == part).all():
+            break
+        part = new
+    sums = np.zeros_like(units)
+    np.add.at(sums, part, units)
+    order = np.lexsort((-np.einsum("ij,ij->i", units, sums[part]), part))
+    return order[np.unique(part[order], return_index=True)[1]]
+
+
 def search(units: np.ndarray, neighbours: list[np.ndarray], threshold: float, beam: int) -> np.ndarray:
-    """Cosines of every row with the rows that its search met, -2 elsewhere; all rows are searched together."""
+    """Cosines of every row with the rows that its search met, -2 elsewhere; all rows are searched together.
+
+    Neighbours are mutual, and every row is its own neighbour.
+    """
     count = len(units)
-    start = int(np.argmax(units @ units.sum(axis=0)))
     bounds = np.concatenate(([0], np.cumsum([len(n) for n in neighbours])))
     flat = np.concatenate(neighbours)
+    start = medoids(units, flat, bounds)
     met = np.full((count, count), -2.0)
-    met[:, start] = units @ units[start]
+    met[:, start] = units @ units[start].T
     waiting = np.zeros((count, count), bool)
     waiting[:, start] = True
     active = np.arange(count)

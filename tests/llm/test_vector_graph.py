@@ -37,6 +37,17 @@ def test_links_and_components_match_brute_force(spark, monkeypatch):
         assert all(r.kept == (r.vec_id == r.component_id) and r.recall >= 0.9 for r in rows)
 
 
+def test_separated_groups_are_all_searched(spark):
+    random = np.random.default_rng(5)
+    groups = np.repeat(random.normal(size=(20, 64)), 50, axis=0)
+    vectors = (groups + 0.25 * random.normal(size=groups.shape)).astype("float32")
+    units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.9).sum(axis=1) - 1
+    rows = sorted(linked_vectors(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], SCHEMA)).collect())
+    assert sum(r.n_links for r in rows) >= 0.98 * linked.sum() > 0
+    assert [r.component_id for r in rows] == [i // 50 * 50 for i in range(1000)]
+
+
 def test_vectors_that_link_with_nothing(spark):
     odd = [None, [], [0.0] * 4, [1.0, None, 0.0, 0.0], [float("nan")] * 4, [float("inf"), 0.0, 0.0, 0.0], [1.0, 0.0], [1.0, 0.0, 0.0, 0.0]]
     frame = spark.createDataFrame([(i, v, 0) for i, v in enumerate(odd)] + [(None, [0.0, 1.0, 0.0, 0.0], 0)], SCHEMA)
