@@ -9,8 +9,9 @@
 3. Every node is searched from the medoid of each connected part of the graph:
    greedily at first, then expanding everything within the range of the
    threshold. Cosines are exact (double precision).
-4. A bounded set of nodes is audited against all nodes. If too few of their
-   links were found, the search runs again with more overlap and a wider beam.
+4. Nodes are audited against all nodes until enough of them have links. If too
+   few of these links were found, the search runs again with more overlap and a
+   wider beam, in the end over all pairs.
 
 Tasks return counts and one edge per node, never pairs.
 """
@@ -30,7 +31,9 @@ PIECE = 1000
 MOST_CENTRES = 2048
 SAMPLE = 20_000
 DEGREE = 16
+#: The audit ends when this many nodes with links were met; it compares up to AUDIT_BATCH nodes at a time.
 AUDITED = 200
+AUDIT_BATCH = 2000
 LEAST_RECALL = 0.95
 RANGE_SLACK = 0.1
 
@@ -175,7 +178,9 @@ def _found_links(nodes: DataFrame, threshold: float, overlap: int, beam: int) ->
     width = nodes.agg(F.max(F.length("unit"))).first()[0] or 8
     sample = nodes.select("unit").orderBy(F.xxhash64("unit")).limit(SAMPLE).toPandas()["unit"]
     padded = lambda units: np.stack([np.frombuffer(u.ljust(width, b"\0")) for u in units])
-    centres = _centres(padded(sample), max(1, min(MOST_CENTRES, total * overlap // PIECE))) if total else np.zeros((1, 1))
+    # With enough overlap for a copy of each node in every piece, one cluster holds all pairs.
+    count = 1 if overlap * PIECE >= total else min(MOST_CENTRES, total * overlap // PIECE)
+    centres = _centres(padded(sample), count) if total else np.zeros((1, 1))
     shared = spark.sparkContext.broadcast(centres)
     overlap = min(overlap, len(centres))
 
@@ -203,23 +208,42 @@ def _found_links(nodes: DataFrame, threshold: float, overlap: int, beam: int) ->
         lambda rows: _shard_links(rows, threshold, beam), "node bigint, links bigint, lower bigint")
 
 
-def audited_recall(nodes: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of the links of up to AUDITED nodes, found by comparing them with all nodes, that ``links`` holds."""
-    chosen = nodes.select("node", "unit").orderBy(F.xxhash64("node", F.lit("audit"))).limit(AUDITED).toPandas()
-    if chosen.empty:
-        return 1.0
+def _true_links(nodes: DataFrame, chosen: pd.DataFrame, threshold: float) -> DataFrame:
+    """Links of the chosen nodes (``node``, ``true``), from their cosines with all nodes."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lengths = chosen["unit"].map(len).to_numpy()
+        places = {size: np.flatnonzero(lengths == size) for size in set(lengths)}
+        units = {size: np.stack(chosen["unit"].iloc[at].map(np.frombuffer)) for size, at in places.items()}
+        own, true = chosen["node"].to_numpy(), np.zeros(len(chosen), np.int64)
         for batch in batches:
-            for size in set(map(len, batch["unit"])) & set(map(len, chosen["unit"])):
-                mine, theirs = (rows[rows["unit"].map(len) == size] for rows in (chosen, batch))
-                cosines = np.stack(mine["unit"].map(np.frombuffer)) @ np.stack(theirs["unit"].map(np.frombuffer)).T
-                linked = (cosines >= threshold) & (mine["node"].to_numpy()[:, None] != theirs["node"].to_numpy())
-                yield pd.DataFrame({"node": mine["node"], "true": linked @ theirs["copies"].to_numpy()})
+            for size, theirs in batch.groupby(batch["unit"].map(len)):
+                if size in places:
+                    cosines = units[size] @ np.stack(theirs["unit"].map(np.frombuffer)).T
+                    linked = (cosines >= threshold) & (own[places[size], None] != theirs["node"].to_numpy())
+                    true[places[size]] += linked @ theirs["copies"].to_numpy()
+        yield pd.DataFrame({"node": own, "true": true})[true > 0]
+
+    return nodes.mapInPandas(compare, "node bigint, true bigint").groupBy("node").agg(F.sum("true").alias("true"))
+
+
+def audited_recall(nodes: DataFrame, links: DataFrame, threshold: float) -> float:
+    """Share of the links of audited nodes that ``links`` holds.
 
-    true = nodes.mapInPandas(compare, "node bigint, true bigint").groupBy("node").agg(F.sum("true").alias("true"))
-    both = true.join(links, "node", "left").agg(F.sum("true"), F.sum(F.least("true", F.coalesce("links", F.lit(0))))).first()
-    return (both[1] or 0) / both[0] if both[0] else 1.0
+    Nodes are audited in random order until AUDITED of them have links or none is left; 1 if there are no links at all.
+    """
+    order = F.xxhash64("node", F.lit("audit"))
+    rest, size = nodes, AUDITED
+    linked = true = found = 0
+    while linked < AUDITED:
+        chosen = rest.select("node", "unit", order.alias("order")).orderBy("order").limit(size).toPandas()
+        if chosen.empty:
+            break
+        both = _true_links(nodes, chosen[["node", "unit"]], threshold).join(links, "node", "left")
+        sums = both.agg(F.count("*"), F.sum("true"), F.sum(F.least("true", F.coalesce("links", F.lit(0))))).first()
+        linked, true, found = (a + (b or 0) for a, b in zip((linked, true, found), sums))
+        rest, size = nodes.where(order > int(chosen["order"].iloc[-1])), AUDIT_BATCH
+    return found / true if true else 1.0
 
 
 def linked_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", threshold: float = 0.9,
@@ -228,19 +252,23 @@ def linked_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column:
 
     Vectors link when their cosine is at least ``threshold``. NULL, empty and zero
     vectors, and those with NULL or non-finite components, link with nothing, nor do
-    vectors of different length. Repeated rows are further vectors.
+    vectors of different length. Repeated rows are further vectors. The search widens until
+    the recall is at least LEAST_RECALL.
     """
     as_unit = F.pandas_udf(lambda values: values.map(unit), "binary")
     rows = staged(vectors.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("place"),
                                  as_unit(F.col(vector_column)).alias("unit")), "vectors")
     nodes = staged(rows.where("unit is not null").groupBy("unit").agg(
         F.min("place").alias("node"), F.count("*").alias("copies"), F.min("id").alias("lowest")), "vector-nodes")
-    for _ in range(3):
+    total = nodes.count()
+    while True:
         found = staged(_found_links(nodes, threshold, overlap, beam), "vector-links")
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         recall = audited_recall(nodes, links, threshold)
         if recall >= LEAST_RECALL:
             break
+        if overlap * PIECE >= total and beam >= 2 * PIECE:
+            raise RuntimeError(f"only {recall:.3f} of the audited links were found by comparing all pairs")
         overlap, beam = 2 * overlap, 2 * beam
     groups = connected_components(found.select("node", "lower"))
     named = (nodes.join(links, "node").join(groups, "node", "left")

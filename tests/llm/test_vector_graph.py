@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import vector_graph
@@ -48,6 +49,17 @@ def test_separated_groups_are_all_searched(spark):
     assert [r.component_id for r in rows] == [i // 50 * 50 for i in range(1000)]
 
 
+def test_audit_measures_rare_links_and_stops_a_bad_result(spark, monkeypatch):
+    vectors = np.random.default_rng(6).normal(size=(900, 32))
+    vectors[1] = vectors[0] + 0.01
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], SCHEMA)
+    assert {r.vec_id for r in linked_vectors(frame).where("n_links > 0").collect()} == {0, 1}
+    monkeypatch.setattr(vector_graph, "PIECE", 900)
+    monkeypatch.setattr(vector_graph, "_found_links", lambda nodes, *_: nodes.selectExpr("node", "0L as links", "node as lower"))
+    with pytest.raises(RuntimeError, match="audited links"):
+        linked_vectors(frame, beam=1800)
+
+
 def test_vectors_that_link_with_nothing(spark):
     odd = [None, [], [0.0] * 4, [1.0, None, 0.0, 0.0], [float("nan")] * 4, [float("inf"), 0.0, 0.0, 0.0], [1.0, 0.0], [1.0, 0.0, 0.0, 0.0]]
     frame = spark.createDataFrame([(i, v, 0) for i, v in enumerate(odd)] + [(None, [0.0, 1.0, 0.0, 0.0], 0)], SCHEMA)
