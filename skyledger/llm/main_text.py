@@ -2,10 +2,11 @@
 
 Every paragraph earns points for its length and commas and passes them to its
 ancestors, half as many with each level. A container's points are discounted by
-the share of its text that stands in links. The best container is kept, with
-those of its siblings that look like further parts of the same text. Parts that
-never belong to it (navigation, headers and footers of the page, side bars,
-forms, scripts, notices, adverts, comments) are dropped before scoring.
+the share of its text that stands in links. The best container is kept, or the
+whole article or main element around it, with those siblings that look like
+further parts of the same text. Parts that never belong to it (navigation,
+headers and footers of the page, side bars, forms, scripts, notices, adverts,
+comments) are dropped before scoring.
 """
 
 from __future__ import annotations
@@ -149,10 +150,16 @@ def extract(html: str) -> str:
     best = max(containers, key=_worth)
     while best.parent is not None and (best.name in ("h1", "h2", "h3") or _worth(best.parent) > 0.75 * _worth(best)):
         best = best.parent
+    least = max(2.0, 0.2 * _worth(best))
+    above = [best]
+    while above[-1].parent is not None:
+        above.append(above[-1].parent)
+    for name in ("main", "article"):
+        best = next((e for e in reversed(above) if e.name == name), best)
     siblings = [best]
     if best.parent is not None:
         siblings = [e for e in best.parent.parts if e is best or isinstance(e, _Element) and not e.dropped and (
-            _worth(e) >= max(2.0, 0.2 * _worth(best)) or e.name in ("h1", "h2", "h3", "p") and e.linked < 0.3 * e.letters)]
+            _worth(e) >= least or e.name in ("h1", "h2", "h3", "p") and e.linked < 0.3 * e.letters)]
     return "\n".join(_blocks(siblings))
 
 

@@ -39,6 +39,11 @@ PAGE = f"""<html><head><title>T</title></head><body>
     (f"{LONG}<br>\n\n{LONG} <b>bo</b>ld &#233;&nbsp;x", f"{LONG}\n{LONG} bold é x"),
     (f"<article><header><h1>Title</h1></header><p>{LONG}</p><aside>no</aside><script>if (a < b) x('</p>')</script></article>", f"Title\n{LONG}"),
     (f"<p>{LONG}</p><table><tr><td>1<td>2<tr><td>3</table><ul><li>a<li>b</ul>", f"{LONG}\n1\n2\n3\na\nb"),
+    ("<article><header><h1>Title</h1></header><div class=lead><p>One sentence.</p></div>"
+     f"<div class=text>{f'<p>{LONG}</p>' * 10}</div><ul><li>a</ul><section><p>End.</p></section><div class=share>Share</div></article>",
+     "\n".join(["Title", "One sentence.", *[LONG] * 10, "a", "End."])),
+    (f"<main><div><h1>Title</h1></div><div>{f'<p>{LONG}</p>' * 10}</div><table><tr><td>1</table></main>",
+     "\n".join(["Title", *[LONG] * 10, "1"])),
 ])
 def test_parts_around_the_text_are_left_out(body, text):
     assert extract(PAGE.format(body=body)) == text
