@@ -65,12 +65,34 @@ class Kind:
 _ANY = lambda value: F.lit(True)
 #: Where an unanchored run may begin: at the end of the last match, or after a character that isn't part of the run.
 _RUN = r"(?:\G|(?<![{0}]))[{0}]++"
+#: Countries by the length of their international bank account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "AE|BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST",
+    26: "DZ|IR|IS|TR",
+    27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN = "|".join(rf"(?:{codes})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
 KINDS = (
     Kind("email", _RUN.format("A-Za-z0-9._%+-") + r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", _ANY),
     Kind("ip", _RUN.format("0-9") + r"\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]", _octets_fit),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"[0-9][\x20-]?[0-9]", luhn_holds),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", lambda v: F.length(_digits(v)).between(9, 15)),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b", "[A-Z]{2}[0-9]{2}", mod_97_holds),
+    Kind("iban", rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})\b", "[A-Z]{2}[0-9]{2}", mod_97_holds),
     Kind("national_id", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", "[0-9]-[0-9]{2}-[0-9]", _ANY, 0.4,
          r"\b(?:ssn|social security|tax id|national id|passport)\b", 0.4),
     Kind("secret", r"\b[A-Fa-f0-9]{32,64}\b", "[A-Fa-f0-9]{32}", _ANY, 0.3, r"\b(?:token|secret|password|api[ _]?key)\b", 0.5),

@@ -61,6 +61,12 @@ def test_checksums_and_context_confirm_further_kinds(spark):
     assert kinds == [["iban"], [], ["national_id"], [], ["secret"], []]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    texts = ["pay DE89 3704 0044 0532 0130 00 250 EUR", "GB82WEST12345698765432 NOW", "BE68 5390 0754 7034 DE89 3704 0044 0532 0130 00 OK"]
+    out = {r.doc_id: r.text for r in mask_personal_data(documents(spark, texts)).collect()}
+    assert out == {0: "pay [IBAN] 250 EUR", 1: "[IBAN] NOW", 2: "[IBAN] [IBAN] OK"}
+
+
 def test_masking_removes_what_is_found_and_keeps_the_rest(spark):
     texts = ["write to a.b@c.org or +49 (30) 1234-5678, card 4111 1111 1111 1111.", "nothing here 12345", *ODD_TEXTS]
     rows = documents(spark, texts).withColumn("spans", F.lit("own column"))
