@@ -7,23 +7,14 @@ restaurant process; Gibbs sweeps seat all contexts anew given the parent, then
 the parent given their tables. Predictive probabilities are averaged over the
 sweeps after the first.
 
-Frequent words are dishes and contexts of their own. All other words share one
-dish; below it, a word gets its discounted share of their tokens, and the
-discounts add up to the probability of a word never seen. So probabilities of
-known words and of "an unknown word" add up to one. The number of frequent words
-grows with the square root of the corpus, and the pairs of dishes that are
-counted grow with the corpus. Counts of words and pairs stay in Spark: seats are
-drawn where the pairs lie, and each block of documents receives the counts and
-probabilities of its own words and pairs. Only sums per frequent word are gathered.
+Every word is a dish and a context of its own, and one more dish stands for any
+word never seen, so the probabilities after a context add up to one. Pairs,
+contexts and words are tables in Spark, joined by the hashes of the words; only
+sums over all words are gathered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import batched
-from math import isqrt
-from typing import NamedTuple
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -35,11 +26,7 @@ from skyledger.llm.words import CASELESS, Words, mixed, split_words, text_slices
 DISCOUNT, STRENGTH = 0.7, 1.0
 SWEEPS = 5
 BLOCK_BYTES = 12 << 20
-#: There are as many dishes as give each pair of them this many tokens, and never fewer than LEAST_DISHES.
-TOKENS_PER_PAIR = 32
-LEAST_DISHES = 1024
-#: The first dish is the end of a document (as a context also its beginning), the last is all words that are not frequent.
-END = 0
+#: Stands for the end of a document, and as a context for its beginning.
 END_HASH = np.uint64(1)
 
 
@@ -64,142 +51,76 @@ def _seated(customers: np.ndarray, opening: np.ndarray, keys: np.ndarray) -> np.
     return tables
 
 
-class Restaurants(NamedTuple):
-    """What all restaurants share: customers of each context and, after every sweep, its tables and the parent's probabilities.
-
-    A pair of a context and a dish has the number ``context * size + dish``.
-    """
-
-    total: np.ndarray
-    opened: np.ndarray
-    shared: np.ndarray
-    root_opened: float = 1.0
-
-    @classmethod
-    def empty(cls, total: np.ndarray) -> Restaurants:
-        size = len(total)
-        return cls(total, np.ones((1, size)), np.full((1, size), 1 / size))
-
-    def tables(self, pairs: np.ndarray, customers: np.ndarray, sweep: int = -1) -> np.ndarray:
-        """Tables of each pair when its customers are seated anew after a sweep, by default the last."""
-        context, dish = np.divmod(pairs, len(self.total))
-        sweep %= len(self.opened)
-        opening = (STRENGTH + DISCOUNT * self.opened[sweep][context]) * self.shared[sweep][dish]
-        return _seated(customers, opening, pairs * SWEEPS + sweep)
-
-    def swept(self, opened: np.ndarray, sent: np.ndarray) -> Restaurants:
-        """Seat the parent, given the new tables by context (``opened``) and by dish: each is a customer of the parent."""
-        size = len(self.total)
-        opening = np.full(size, (STRENGTH + DISCOUNT * self.root_opened) / size)
-        root = _seated(sent, opening, np.arange(size) + size * (size * SWEEPS + len(self.opened)))
-        shared = (sent - DISCOUNT * root + (STRENGTH + DISCOUNT * root.sum()) / size) / (STRENGTH + sent.sum())
-        return Restaurants(self.total, np.vstack((self.opened, opened)), np.vstack((self.shared, shared)), float(root.sum()))
-
-    def own(self, pairs: np.ndarray, customers: np.ndarray) -> np.ndarray:
-        """Probability that seen pairs have from their context's own tables, averaged over the sweeps after the first."""
-        tables = np.mean([self.tables(pairs, customers, sweep) for sweep in range(1, len(self.opened) - 1)], axis=0)
-        return (customers - DISCOUNT * tables) / (STRENGTH + self.total[pairs // len(self.total)])
-
-    def inherited(self) -> tuple[np.ndarray, np.ndarray]:
-        """Weights by context and probabilities by dish; summed over rows, their products are what the parent adds to any pair."""
-        weights = (STRENGTH + DISCOUNT * self.opened[2:]) / (STRENGTH + self.total)
-        return weights / len(weights), self.shared[2:]
-
-
-class _Frequent(NamedTuple):
-    """Hashes of the frequent words in order, and the dish of each."""
-
-    hashes: np.ndarray
-    dishes: np.ndarray
-    size: int
-
-    def steps(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Dishes of all words and their contexts, followed by those of each document's end."""
-        at = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
-        dish = np.where(self.hashes[at] == words.hashes, self.dishes[at], self.size - 1)
-        before = np.concatenate(([END], dish))
-        first, end = words.bounds[:-1], words.bounds[1:]
-        last = np.where(end > first, before[end], END)
-        before = before[:-1]
-        before[first[end > first]] = END
-        return np.append(dish, np.full(len(first), END)), np.append(before, last)
-
-    def pairs(self, words: Words) -> np.ndarray:
-        dish, before = self.steps(words)
-        return before * self.size + dish
-
-
-def _word_keys(words: Words) -> np.ndarray:
-    return np.append(words.hashes, np.full(len(words.bounds) - 1, END_HASH)).view(np.int64)
-
+def _tables(customers: Column, opening: Column, *keys: Column | str) -> Column:
+    seat = F.pandas_udf(lambda c, o, k: pd.Series(_seated(c.to_numpy(), o.to_numpy(), k.to_numpy())), "bigint")
+    return seat(customers, opening, F.xxhash64(*keys))
 
-def _block_counts(blocks: DataFrame, keys: Callable[[Words], np.ndarray]) -> DataFrame:
-    """Different keys of each block, and how often its training documents hold them."""
 
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for train, part in rows.groupby("train"):
-            for texts in text_slices(pa.array(part["text"], pa.binary())):
-                values, counts = np.unique(keys(split_words(texts, letters=CASELESS)), return_counts=True)
-                found.append(pd.DataFrame({"key": values, "count": counts * int(train)}))
-        return pd.concat(found).groupby("key", as_index=False)["count"].sum().assign(block=rows["block"].iloc[0])
+def _pair_tables(sweep: int, opened: Column, shared: Column) -> Column:
+    """Tables of each pair when its customers are seated anew in a sweep."""
+    return _tables(F.col("total"), (STRENGTH + DISCOUNT * opened) * shared, "context", "word", F.lit(sweep))
 
-    return blocks.groupBy("block").applyInPandas(count, "key bigint, count bigint, block bigint")
 
+def pair_probabilities(pairs: DataFrame) -> DataFrame:
+    """Learn from pairs of words (``context``, ``word``, ``total``), each listed once; those with a total of 0 are only scored.
 
-def _totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("key").agg(F.sum("count").alias("total")).where("total > 0")
-
-
-def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Keys and totals of some hundred batches at a time."""
-    for part in batched(batches, 200):
-        rows = pd.concat(part)
-        yield rows["key"].to_numpy(), rows["total"].to_numpy()
-
-
-def _sums(rows: DataFrame, size: int) -> np.ndarray:
-    """Sums of (place, value) rows as an array."""
-    sums = rows.groupBy("place").agg(F.sum("value").alias("value")).toPandas()
-    result = np.zeros(size, np.int64)
-    result[sums["place"].to_numpy(np.int64)] = sums["value"]
-    return result
-
-
-def seated_restaurants(pairs: DataFrame, size: int) -> Restaurants:
-    """Seat the customers of all pairs (``key``, ``total``) in SWEEPS sweeps; sums per context and dish are gathered."""
-    restaurants = Restaurants.empty(_sums(pairs.selectExpr(f"key div {size} as place", "total as value"), size))
-    for _ in range(SWEEPS):
-        shared = pairs.sparkSession.sparkContext.broadcast(restaurants)
-
-        def seat(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            tables = np.zeros(2 * size, np.int64)
-            for key, total in _joined(batches):
-                new = shared.value.tables(key, total)
-                np.add.at(tables, key // size, new)
-                np.add.at(tables, size + key % size, new)
-            places = np.flatnonzero(tables)
-            yield pd.DataFrame({"place": places, "value": tables[places]})
-
-        tables = _sums(pairs.mapInPandas(seat, "place bigint, value bigint"), 2 * size)
-        restaurants = restaurants.swept(tables[:size], tables[size:])
-    return restaurants
-
-
-class _Known(NamedTuple):
-    """Values by key, 0 for other keys."""
-
-    keys: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pd.DataFrame) -> _Known:
-        rows = rows.sort_values("key")
-        return cls(np.append(rows["key"].to_numpy(np.int64), 0), np.append(rows["value"].to_numpy(float), 0.0))
-
-    def __call__(self, keys: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.keys[:-1], keys)
-        return np.where(self.keys[at] == keys, self.values[at], 0.0)
+    Adds ``count``, how often the word was seen, and ``value``, its probability after the context.
+    """
+    contexts = staged(pairs.groupBy("context").agg(F.sum("total").alias("customers"))
+                      .withColumn("opened", F.array(F.lit(1.0))), "contexts")
+    counts = staged(pairs.groupBy("word").agg(F.sum("total").alias("count")), "word-counts")
+    size = counts.where("count > 0").count() + 1
+    words, root_opened = counts.withColumn("shared", F.array(F.lit(1 / size))), 1.0
+    for sweep in range(SWEEPS):
+        seats = (pairs.where("total > 0").join(contexts.select("context", F.col("opened")[sweep].alias("opened")), "context")
+                 .join(words.select("word", F.col("shared")[sweep].alias("shared")), "word")
+                 .select("context", "word", _pair_tables(sweep, F.col("opened"), F.col("shared")).alias("tables")))
+        ends = F.explode(F.map_from_arrays(F.array(F.lit("context"), F.lit("word")), F.array("context", "word"))).alias("end", "hash")
+        new = staged(seats.select(ends, "tables").groupBy("end", "hash").agg(F.sum("tables").alias("new")), "new-tables")
+        of = lambda end: new.where(F.col("end") == end).select(F.col("hash").alias(end), "new")
+        contexts = staged(contexts.join(of("context"), "context", "left").select(
+            "context", "customers", F.concat("opened", F.array(F.coalesce("new", F.lit(0)).cast("double"))).alias("opened")), "contexts")
+        # Each new table is a customer of the parent.
+        sent = words.join(of("word"), "word", "left").withColumn("new", F.coalesce("new", F.lit(0)))
+        root = staged(sent.withColumn("root", _tables(
+            F.col("new"), F.lit((STRENGTH + DISCOUNT * root_opened) / size), "word", F.lit(sweep))), "parent")
+        customers, root_opened = (float(v or 0) for v in root.agg(F.sum("new"), F.sum("root")).first())
+        uniform = (STRENGTH + DISCOUNT * root_opened) / size
+        words = root.select("word", "count", F.concat("shared", F.array(
+            (F.col("new") - DISCOUNT * F.col("root") + uniform) / (STRENGTH + customers))).alias("shared"))
+    opened, shared = F.col("opened"), F.col("shared")
+    sums = [F.col("total") - DISCOUNT * _pair_tables(sweep, opened[sweep], shared[sweep])
+            + (STRENGTH + DISCOUNT * opened[sweep + 1]) * shared[sweep + 1] for sweep in range(1, SWEEPS)]
+    value = sum(sums[1:], sums[0]) / len(sums) / (STRENGTH + F.col("customers"))
+    return pairs.join(contexts, "context").join(words, "word").select("context", "word", "total", "count", value.alias("value"))
+
+
+def _steps(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Contexts and hashes of all words, followed by those of each document's end."""
+    before = np.concatenate(([END_HASH], words.hashes))
+    first, end = words.bounds[:-1], words.bounds[1:]
+    last = np.where(end > first, before[end], END_HASH)
+    before = before[:-1]
+    before[first[end > first]] = END_HASH
+    return np.append(before, last), np.append(words.hashes, np.full(len(first), END_HASH))
+
+
+def _pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mixed(context + np.uint64(1)) + word
+
+
+def _block_pairs(rows: pd.DataFrame) -> pd.DataFrame:
+    """Different pairs of a block, and how often its training documents hold them."""
+    found = []
+    for train, part in rows.groupby("train"):
+        for texts in text_slices(pa.array(part["text"], pa.binary())):
+            context, word = _steps(split_words(texts, letters=CASELESS))
+            keys, at, counts = np.unique(_pair_keys(context, word), return_index=True, return_counts=True)
+            found.append((keys, context[at], word[at], counts * int(train)))
+    keys, context, word, counts = map(np.concatenate, zip(*found))
+    _, at, place = np.unique(keys, return_index=True, return_inverse=True)
+    return pd.DataFrame({"block": rows["block"].iloc[0], "context": context[at].view(np.int64), "word": word[at].view(np.int64),
+                         "count": np.bincount(place, counts).astype(np.int64)})
 
 
 def score_documents(documents: DataFrame, train: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -210,57 +131,35 @@ def score_documents(documents: DataFrame, train: Column, id_column: str = "doc_i
     seen in training), ``train_tokens`` (their number), ``base_score`` (an additively smoothed unigram
     model) and ``score`` (this model), both log10 probabilities. NULL texts are empty.
     """
-    spark, kind = documents.sparkSession, documents.schema[id_column].dataType.simpleString()
+    kind = documents.schema[id_column].dataType.simpleString()
     text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(train, F.lit(False)).alias("train"), text.alias("text"))
     bytes_ = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(bytes_ // BLOCK_BYTES + 1)))
-    words = staged(_block_counts(blocks, _word_keys), "block-words")
-    counts = staged(_totals(words), "word-counts")
-    tokens, types = (int(v or 0) for v in counts.agg(F.sum("total"), F.count("*")).first())
-
-    end = int(END_HASH)
-    size = max(LEAST_DISHES, isqrt(tokens // TOKENS_PER_PAIR))
-    top = counts.where(F.col("key") != end).orderBy(F.desc("total"), "key").limit(size - 2).toPandas()
-    hashes = np.append(top["key"].to_numpy(np.int64).view(np.uint64), np.uint64(0))
-    order = np.argsort(hashes)
-    frequent = _Frequent(hashes[order], np.append(np.arange(1, len(top) + 1), size - 1)[order], size)
-    ends = counts.where(F.col("key") == end).agg(F.sum("total")).first()[0] or 0
-    other_tokens, other_types = tokens - int(top["total"].sum()) - int(ends), types - len(top) - (ends > 0)
-
-    by_word = spark.sparkContext.broadcast(frequent)
-    pairs = staged(_block_counts(blocks, lambda found: by_word.value.pairs(found)), "block-pairs")
-    pair_counts = staged(_totals(pairs), "pair-counts")
-    restaurants = seated_restaurants(pair_counts, size)
-    seats = spark.sparkContext.broadcast(restaurants)
-    inherited = spark.sparkContext.broadcast(restaurants.inherited())
-
-    def own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for key, total in _joined(batches):
-            yield pd.DataFrame({"key": key, "value": seats.value.own(key, total)})
+    found = staged(blocks.groupBy("block").applyInPandas(
+        _block_pairs, "block bigint, context bigint, word bigint, count bigint"), "block-pairs")
+    pairs = staged(found.groupBy("context", "word").agg(F.sum("count").alias("total")), "pairs")
+    values = staged(pair_probabilities(pairs), "pair-probabilities")
+    tokens = int(pairs.agg(F.sum("total")).first()[0] or 0)
+    types = pairs.where("total > 0").select("word").distinct().count()
 
     def score(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        total, seen = (_Known.of(known[known["pair"] == pair]) for pair in (False, True))
-        weights, shared = inherited.value
+        keys = _pair_keys(*(known[c].to_numpy(np.int64).view(np.uint64) for c in ("context", "word")))
+        order = np.argsort(keys)
+        keys, counts, values = keys[order], known["count"].to_numpy()[order], known["value"].to_numpy()[order]
         parts = [np.zeros((4, 0))]
         for part in text_slices(pa.array(texts["text"], pa.binary())):
-            found = split_words(part, letters=CASELESS)
-            doc = np.append(np.repeat(np.arange(len(part)), np.diff(found.bounds)), np.arange(len(part)))
-            count = total(_word_keys(found))
-            base = np.log10((count + 0.5) / (tokens + 0.5 * (types + 1)))
-            dish, before = by_word.value.steps(found)
-            model = seen(before * size + dish) + sum(w[before] * s[dish] for w, s in zip(weights, shared))
-            below = np.where(count > 0, count - DISCOUNT, max(DISCOUNT * other_types, 0.5)) / max(other_tokens, 1)
-            model = np.log10(np.where(dish == size - 1, model * below, model))
-            parts.append(np.stack([np.bincount(doc, v, len(part)) for v in (np.ones(len(doc)), count > 0, base, model)]))
+            split = split_words(part, letters=CASELESS)
+            doc = np.append(np.repeat(np.arange(len(part)), np.diff(split.bounds)), np.arange(len(part)))
+            at = np.searchsorted(keys, _pair_keys(*_steps(split)))
+            base = np.log10((counts[at] + 0.5) / (tokens + 0.5 * (types + 1)))
+            parts.append(np.stack([np.bincount(doc, v, len(part)) for v in (
+                np.ones(len(doc)), counts[at] > 0, base, np.log10(values[at]))]))
         n_tokens, n_known, base, model = np.concatenate(parts, axis=1)
         return pd.DataFrame({"id": texts["id"].to_numpy(), "train": texts["train"].to_numpy(), "n_tokens": n_tokens.astype(int),
                              "n_known": n_known.astype(int), "train_tokens": tokens, "base_score": base, "score": model})
 
-    values = {False: (words, counts.select("key", F.col("total").cast("double").alias("value"))),
-              True: (pairs, pair_counts.mapInPandas(own, "key bigint, value double"))}
-    known_words, known_pairs = (found.select("block", "key").join(value, "key").withColumn("pair", F.lit(pair))
-                                for pair, (found, value) in values.items())
-    scored = blocks.groupBy("block").cogroup(known_words.union(known_pairs).groupBy("block")).applyInPandas(
+    known = found.select("block", "context", "word").join(values.drop("total"), ["context", "word"])
+    scored = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
         score, f"id {kind}, train boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
     return scored.withColumnRenamed("id", id_column)

@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from skyledger.llm.pitman_yor import score_documents, seated_restaurants
+from skyledger.llm.pitman_yor import _seated, pair_probabilities, score_documents
 from tests.conftest import data_root
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -38,16 +38,25 @@ def test_counts_base_and_held_out_likelihood(spark):
 
 def test_probabilities_of_every_context_add_up_to_one(spark):
     random = np.random.default_rng(1)
-    counts = (random.poisson(0.3, (60, 60)) * random.integers(1, 5000, (60, 60))).ravel()
-    pairs = np.flatnonzero(counts)
-    table = spark.createDataFrame([(int(p), int(counts[p])) for p in pairs], "key bigint, total bigint")
-    restaurants = seated_restaurants(table, 60)
-    weights, shared = restaurants.inherited()
-    model = (weights.T @ shared).ravel()
-    model[pairs] += restaurants.own(pairs, counts[pairs])
-    assert np.allclose(model.reshape(60, 60).sum(axis=1), 1) and (model > 0).all()
-    tables = restaurants.tables(pairs, counts[pairs])
-    assert (tables >= 1).all() and (tables <= counts[pairs]).all()
+    counts = random.poisson(0.3, (60, 60)) * random.integers(1, 5000, (60, 60))
+    seen = np.count_nonzero(counts.sum(axis=0))
+    counts = np.column_stack((counts[:, counts.sum(axis=0) > 0], np.zeros(60, int)))  # the last word is never seen
+    pairs = [(c, w, int(counts[c, w])) for c in range(60) for w in range(seen + 1)]
+    model = np.zeros(counts.shape)
+    for r in pair_probabilities(spark.createDataFrame(pairs, "context bigint, word bigint, total bigint")).collect():
+        model[r.context, r.word] = r.value
+        assert r["count"] == counts[:, r.word].sum()
+    assert np.allclose(model.sum(axis=1), 1) and (model > 0).all()
+    customers = counts[counts > 0]
+    tables = _seated(customers, np.full(len(customers), 0.5), np.arange(len(customers)))
+    assert (tables >= 1).all() and (tables <= customers).all()
+
+
+def test_rare_words_learn_what_follows_them(spark):
+    words = [f"w{i}" for i in range(3000)]
+    texts = [f"{a} {b}" for a, b in zip(words[::2], words[1::2])] * 3 + ["w0 w1", "w0 w3"]
+    found = {r.doc_id: r.score for r in score_documents(documents(spark, texts), F.col("doc_id") < 4500).collect()}
+    assert found[4500] > found[4501] + 1
 
 
 def test_nothing_to_learn_from(spark):
