@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skyledger.llm import (
-    decontaminate, main_text, packing, pii, pitman_yor, repeats, simhash, token_store, toxicity, vector_graph)
+    centroids, decontaminate, main_text, packing, pii, pitman_yor, repeats, simhash, token_store, toxicity, vector_graph)
+from skyledger.llm.nearest_vectors import nearest_vectors
 from skyledger.session import new_run_dir, prepare
 
 
@@ -89,3 +90,14 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the overlap."""
     return decontaminate.benchmark_overlaps(*(_table(spark, tables_dir, t) for t in ("documents", "benchmark")))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forty clusters of all embeddings with 64 components, after five rounds from hashed starting points."""
+    kept = centroids.scaled_vectors(_table(spark, tables_dir, "embeddings"), size=64)
+    return centroids.clusters(kept, F.sha2(F.concat(F.lit("2:"), "vec_id"), 256), count=40, rounds=5)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    return nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
