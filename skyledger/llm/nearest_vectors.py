@@ -120,20 +120,36 @@ def _bucketed(rows: DataFrame, hashing: Hashing, probing: bool) -> DataFrame:
     return rows.select("node", "embedding").mapInPandas(buckets, f"node bigint, embedding {kind}, table int, bucket bigint")
 
 
-def _closest(queries: pd.DataFrame, vectors: pd.DataFrame, most: int) -> pd.DataFrame:
-    """The ``most`` nearest of some vectors to each query, by exact distance, then number."""
-    sought, rows, nodes = _vectors(queries["embedding"]), _vectors(vectors["embedding"]), vectors["node"].to_numpy()
-    sizes = (rows ** 2).sum(axis=1)
-    found = []
-    for node, query in zip(queries["node"], sought):
+class _Closest:
+    """The ``most`` nearest vectors to each of some queries, while vectors come in batches."""
+
+    def __init__(self, queries: pd.DataFrame, most: int):
+        self.names, self.sought, self.most = queries["node"].to_numpy(), _vectors(queries["embedding"]), most
+        self.limits = np.full(len(queries), np.inf)
+        self.query, self.node, self.score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+
+    def add(self, vectors: pd.DataFrame) -> None:
+        rows = _vectors(vectors["embedding"])
+        sizes, own = (rows ** 2).sum(axis=1), (self.sought ** 2).sum(axis=1)
+        quick = sizes - 2 * (self.sought @ rows.T) + own[:, None]
+        limits = self.limits ** 2
+        if len(rows) > self.most:
+            limits = np.minimum(limits, np.partition(quick, self.most - 1, axis=1)[:, self.most - 1])
         # Rounding errors of the quick distances are far below the margin; what is left is measured exactly.
-        quick = sizes - 2 * (rows @ query) + query @ query
-        limit = np.partition(quick, most - 1)[most - 1] if len(quick) > most else np.inf
-        near = np.flatnonzero(quick <= limit + 1e-9 * (sizes.max() + query @ query))
-        distance = np.sqrt(((rows[near] - query) ** 2).sum(axis=1))
-        first = np.lexsort((nodes[near], distance))[:most]
-        found.append(pd.DataFrame({"query": node, "node": nodes[near][first], "score": distance[first]}))
-    return pd.concat(found)
+        query, near = np.nonzero(quick <= (limits + 1e-9 * (sizes.max() + own))[:, None])
+        score = np.sqrt(((rows[near] - self.sought[query]) ** 2).sum(axis=1))
+        query, node = np.append(self.query, query), np.append(self.node, vectors["node"].to_numpy()[near])
+        score = np.append(self.score, score)
+        order = np.lexsort((node, score, query))
+        query = query[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        order, query = order[rank < self.most], query[rank < self.most]
+        self.query, self.node, self.score = query, node[order], score[order]
+        full = rank[rank < self.most] == self.most - 1
+        self.limits[query[full]] = self.score[full]
+
+    def found(self) -> pd.DataFrame:
+        return pd.DataFrame({"query": self.names[self.query], "node": self.node, "score": self.score})
 
 
 def _search(nodes: DataFrame, queries: DataFrame, hashing: Hashing, most: int) -> DataFrame:
@@ -153,16 +169,20 @@ def _search(nodes: DataFrame, queries: DataFrame, hashing: Hashing, most: int) -
     cell = ["table", "bucket", "query_part", "vector_part"]
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, waiting = None, []
+        current, waiting, closest = None, [], None
         for batch in batches:
             for (*key, side), rows in batch.groupby([*cell, "side"], sort=True):
                 if key != current:
-                    current, waiting = key, []
+                    if closest:
+                        yield closest.found()
+                    current, waiting, closest = key, [], None
                 if side == 0:
                     waiting.append(rows)
                 elif waiting:
-                    waiting = [pd.concat(waiting)]
-                    yield _closest(waiting[0], rows, most)
+                    closest = closest or _Closest(pd.concat(waiting), most)
+                    closest.add(rows)
+        if closest:
+            yield closest.found()
 
     found = (cut.repartition(*cell).sortWithinPartitions(*cell, "side").select(*cell, "side", "node", "embedding")
              .mapInPandas(compared, "query bigint, node bigint, score double"))
