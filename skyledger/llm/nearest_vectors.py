@@ -31,7 +31,7 @@ SAMPLE = 10_000
 AUDITED = 100
 FOUND = 0.97
 #: Most projections per table, most buckets that a query may visit in one, and what a visit costs in compared vectors.
-FUNCTIONS, VISITS, VISIT_COST = 8, 3000, 4
+FUNCTIONS, VISITS, VISIT_COST = 8, 3000, 200
 #: Most vectors and queries of a bucket in one part.
 PART_VECTORS, PART_QUERIES = 50_000, 2000
 
