@@ -91,6 +91,11 @@ def with_flight_duration(flight: DataFrame) -> DataFrame:
                              seconds_between("departure_time", "arrival_time").cast("long"))
 
 
+def with_new_flights(flight: DataFrame, rows: DataFrame) -> DataFrame:
+    """Append flights; where the table stores durations, the new rows get theirs."""
+    return flight.unionByName(with_flight_duration(rows).select(flight.columns))
+
+
 def retype_reference_codes(reservation: DataFrame, width: int = 10) -> DataFrame:
     """Fixed-width padded codes to variable text: trailing spaces cut, ``fits`` flags the length."""
     res = distinct_by_key(reservation, "reservation_id")

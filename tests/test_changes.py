@@ -7,6 +7,7 @@ import os
 import pytest
 
 from skyledger import jobs
+from skyledger.operators.changes import upsert
 from skyledger.plans import maintenance, schedule, write_path
 from tests.conftest import data_root
 from tests.oracle import assert_same
@@ -45,3 +46,12 @@ CASES = [
 def test_change_matches_sql(spark, folder, name, sql):
     root = os.path.join(data_root(), folder)
     assert_same(getattr(jobs, name)(spark, root), root, sql)
+
+
+def test_upsert_refuses_two_rows_for_one_key(spark):
+    table = spark.createDataFrame([(1, "a", 1), (2, "b", 2)], "id int, name string, size int")
+    rows = spark.createDataFrame([(2, "x", 20), (3, "y", 30), (None, "n", 1), (None, "n", 2)], "id int, name string, size int")
+    changed = {tuple(r) for r in upsert(table, rows, ["id"], ["size"]).collect()}
+    assert changed == {(1, "a", 1), (2, "b", 20), (3, "y", 30), (None, "n", 1), (None, "n", 2)}
+    with pytest.raises(Exception, match="share the key 2"):
+        upsert(table, rows.union(rows.limit(1)), ["id"], ["size"]).collect()

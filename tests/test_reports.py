@@ -15,10 +15,8 @@ from tests.oracle import assert_same
 
 CASES = [
     ("fare_by_cabin", reports.FARE_BY_CABIN_SQL, ["average_fare"]),
-    ("monthly_revenue", reports.MONTHLY_REVENUE_SQL, ["month"]),
     ("top_spending_passengers", reports.TOP_SPENDING_PASSENGERS_SQL, ["passenger_id"]),
     ("reservation_total_drift", reports.RESERVATION_TOTAL_DRIFT_SQL, None),
-    ("flights_longer_than_average", reports.FLIGHTS_LONGER_THAN_AVERAGE_SQL, ["flight_duration_seconds"]),
     ("departure_delay_by_route", reports.DEPARTURE_DELAY_BY_ROUTE_SQL, None),
     ("airport_daily_departing_passengers", reports.AIRPORT_DAILY_DEPARTING_PASSENGERS_SQL, None),
     ("aircraft_monthly_block_hours", reports.AIRCRAFT_MONTHLY_BLOCK_HOURS_SQL, None),
@@ -66,6 +64,19 @@ def test_grouped_reports_match_plain_counting(spark, folder):
     arrivals = Counter(f["arrival_airport_id"] for f in flights if f["arrival_airport_id"] in airports)
     assert sorted(r[-1] for r in run("busiest_arrival_airports")) == sorted(arrivals.values())
 
+    bookings = {tuple(r.items()): r for r in table(root, "reservation")}.values()
+    months = {}
+    for r in bookings:
+        when = r["reservation_timestamp"]
+        months.setdefault(when and when.strftime("%Y-%m"), []).append(r["total_price"])
+    found = [(r[0] and str(r[0])[:7], *r[1:]) for r in run("monthly_revenue")]
+    assert found == [(m, len(months[m]), sum(months[m])) for m in sorted(months, key=lambda m: (m is None, m))]
+    seconds = {f["flight_id"]: (f["arrival_time"] - f["departure_time"]).total_seconds() for f in flights}
+    mean = sum(seconds.values()) / len(flights)
+    long = Counter(seconds[f["flight_id"]] for f in flights if seconds[f["flight_id"]] > mean
+                   and f["departure_airport_id"] in airports and f["arrival_airport_id"] in airports)
+    assert [r[-1] for r in run("flights_longer_than_average")] == sorted(long.elements(), reverse=True)
+
     if folder == "sf0.01":  # repeated ids multiply joined rows in the odd tables
         flight_of = {t["ticket_id"]: by_id.get(t["flight_id"]) for t in tickets}
         lost = Counter()

@@ -79,10 +79,10 @@ def test_flights_are_written_with_their_duration(spark, folders, sf0001):
 
 def test_streams_go_on_where_they_stopped(spark, tmp_path, sf0001):
     root = tmp_path / "tables"
-    shutil.copytree(sf0001, root)
-    feed = pq.read_table(root / "ticket_change.parquet")
-    os.remove(root / "ticket_change.parquet")
-    os.mkdir(root / "ticket_change.parquet")
+    (root / "ticket_change.parquet").mkdir(parents=True)
+    for name in ("reservation", "ticket", "flight", "baggage"):
+        shutil.copyfile(f"{sf0001}/{name}.parquet", root / f"{name}.parquet")
+    feed = pq.read_table(f"{sf0001}/ticket_change.parquet")
     half = feed.num_rows // 2
     checked_in: dict[int, set] = {}
     for number, part in enumerate((feed.slice(0, half), feed.slice(half))):
