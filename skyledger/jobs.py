@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.model import LOAD_ORDER, SPECS
 from skyledger.operators.quality import union_all
-from skyledger.plans import audit, generate, ingest, maintenance, models, reports, schedule, seed, write_path
+from skyledger.plans import audit, generate, ingest, load, maintenance, models, reports, schedule, seed, write_path
 from skyledger.session import checkpoint_dir, new_run_dir, prepare, stream_state_dir
 from skyledger.sources.sinks import write_accepted, write_table, write_tables
 from skyledger.sources.tables import Database, from_frames, table_path
@@ -570,6 +570,14 @@ def raw_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(ingest.ingest_summary(rows_read, loaded, quarantined), f"{out}/summary.parquet")
 
 
+def database_load_with_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the extracts into an empty database with all rules and triggers on; count the outcomes per table."""
+    db = open_db(spark, tables_dir)
+    out = new_run_dir(spark, "database_load_with_rules")
+    counts = load.load_with_rules(db.tables(LOAD_ORDER), lambda name, df: write_table(_stored({name: df})[name], f"{out}/{name}.parquet"))
+    return write_table(counts, f"{out}/outcomes.parquet")
+
+
 # ---------------------------------------------------------------- models
 
 def flight_delay_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ row-level rules build an array of failed rule names per row and explode it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.model import WEIGHT_LIMIT, TableSpec
@@ -65,6 +67,17 @@ def row_level_failures(df: DataFrame, spec: TableSpec) -> DataFrame | None:
     return None if out is None else out.select("table_name", "row_key", "rule")
 
 
+def broken_row_rule(spec: TableSpec) -> Column:
+    """The kind of the first row-level rule that a row breaks: 'not_null', 'check' or 'limit'; NULL if none."""
+    either = lambda tests: reduce(Column.__or__, tests, F.lit(False))
+    nulls = either(F.col(c).isNull() for c in spec.required)
+    checks = either(~F.coalesce(c.predicate(), F.lit(True)) for c in spec.checks)
+    limits = either(F.coalesce(F.char_length(F.rtrim(F.col(c))) > n, F.lit(False)) for c, n in spec.limits)
+    if "weight_kg" in spec.columns:
+        limits = limits | F.coalesce(F.abs(F.col("weight_kg")) >= WEIGHT_LIMIT, F.lit(False))
+    return F.when(nulls, "not_null").when(checks, "check").when(limits, "limit")
+
+
 def duplicate_key_values(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Key values held by two or more distinct rows, with the distinct-row count.
 
