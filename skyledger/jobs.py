@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.model import LOAD_ORDER, SPECS
 from skyledger.operators.quality import union_all
-from skyledger.plans import audit, generate, ingest, load, maintenance, models, reports, schedule, seed, write_path
+from skyledger.plans import audit, generate, history, ingest, load, maintenance, models, people, reports, rotation, schedule, seed, write_path
 from skyledger.session import checkpoint_dir, new_run_dir, prepare, stream_state_dir
 from skyledger.sources.sinks import write_accepted, write_table, write_tables
 from skyledger.sources.tables import Database, from_frames, table_path
@@ -403,6 +403,12 @@ def aircraft_turnaround_misses(spark: SparkSession, tables_dir: str) -> DataFram
     return schedule.aircraft_turnaround_misses(open_db(spark, tables_dir))
 
 
+def flight_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one document per flight with its passengers, seats, bags and crew."""
+    out = new_run_dir(spark, "flight_manifest")
+    return write_table(schedule.flight_manifests(open_db(spark, tables_dir)), f"{out}/manifest.parquet")
+
+
 def airport_reachability_min_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     return schedule.airport_reachability(open_db(spark, tables_dir))
@@ -412,6 +418,43 @@ def passenger_trip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schedule.passenger_trips(open_db(spark, tables_dir))
 
 
+def aircraft_rotation_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chain flights into rotations without empty flights; aircraft leave from where they last landed."""
+    return rotation.aircraft_rotations(open_db(spark, tables_dir).flight)
+
+
+def cancelled_flight_rebooking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move passengers of cancelled flights to the next free seats on their route."""
+    db = open_db(spark, tables_dir)
+    out = new_run_dir(spark, "cancelled_flight_rebooking")
+    rebooked = write_table(rotation.rebooked_tickets(db), f"{out}/rebooked.parquet")
+    write_table(rotation.with_new_bookings(db.ticket, rebooked), f"{out}/ticket.parquet")
+    return rebooked.select("ticket_id", "flight_id", "new_flight_id", "new_departure_time")
+
+
+# ---------------------------------------------------------------- passenger records
+
+def passenger_record_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the records of one person and point their reservations and tickets to the merged one."""
+    db = open_db(spark, tables_dir)
+    out = new_run_dir(spark, "passenger_record_merge")
+    masters = write_table(people.passenger_masters(db.passenger), f"{out}/masters.parquet")
+    merged = {"passenger": people.merged_passengers(db.passenger, masters)}
+    merged |= {t: people.with_masters(db.table(t), masters) for t in ("reservation", "ticket")}
+    write_tables(merged, out, LOAD_ORDER)
+    return masters
+
+
+def passenger_delete_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete passengers with an expired passport where nothing blocks it, and show what blocks the others."""
+    db = open_db(spark, tables_dir)
+    out = new_run_dir(spark, "passenger_delete_plan")
+    survivors, blocking, report = people.delete_expired_passengers(db)
+    write_tables(survivors, out, LOAD_ORDER)
+    write_table(blocking.select("passenger_id", "ticket_id", "reservation_id", "flight_id"), f"{out}/blocking_tickets.parquet")
+    return write_table(report, f"{out}/requested_passengers.parquet")
+
+
 # ---------------------------------------------------------------- change-feed streams
 
 def ticket_change_apply_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -455,6 +498,31 @@ def checkins_per_flight_stream(spark: SparkSession, tables_dir: str) -> DataFram
     return change_feed.running_flight_counts(spark, state)
 
 
+def seat_availability_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the change feed and write the seats left on every flight."""
+    db = open_db(spark, tables_dir)
+    feed = table_path(tables_dir, "ticket_change")
+    state = stream_state_dir(spark, "seat_availability_stream", feed)
+    out = new_run_dir(spark, "seat_availability_stream")
+    change_feed.stream_latest_changes(spark, feed, state)
+    return write_table(change_feed.seats_left(db.flight, db.aircraft, db.ticket, change_feed.latest_changes(spark, state)), f"{out}/seats.parquet")
+
+
+# ---------------------------------------------------------------- ticket history
+
+def ticket_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All versions of all tickets, each with the time in which it held."""
+    db = open_db(spark, tables_dir)
+    return history.ticket_versions(db.ticket, db.ticket_change)
+
+
+def ticket_change_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the feed to its archive, which every run over this feed shares, and count the changes per day."""
+    db = open_db(spark, tables_dir)
+    path = stream_state_dir(spark, "ticket_change_archive", table_path(tables_dir, "ticket_change"))
+    return history.archived_days(history.archive_changes(spark, db.ticket_change, f"{path}/changes"))
+
+
 # ---------------------------------------------------------------- generators
 
 def _count(df: DataFrame) -> int:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import micros
+from skyledger.functions.columns import micros, not_refunded
 from skyledger.operators.graph import min_hops
 from skyledger.operators.intervals import gap_sessions, latest_earlier_end, overlapping_pairs, previous_in_order
 
@@ -76,6 +76,26 @@ WHERE prev IS NOT NULL AND s >= prev.e AND s < prev.e + INTERVAL 10 HOUR
 """
 
 
+def flight_manifests(db) -> DataFrame:
+    """One document per flight: passengers with seat and bags by ticket, and the crew.
+
+    Bags are added up per ticket first, so lists are built from one narrow row per entry.
+    Flights without tickets or crew have empty lists.
+    """
+    bags = db.baggage.groupBy("ticket_id").agg(F.count("*").alias("bags"), F.sum("weight_kg").cast("decimal(20,2)").alias("bag_weight_kg"))
+    flights = db.flight.select("flight_id", "flight_number", "departure_time")
+    sold = db.ticket.where(not_refunded()).join(flights.select("flight_id"), "flight_id", "left_semi")
+    people = db.passenger.select("passenger_id", "fname", "lname")
+    entry = F.struct("ticket_id", "passenger_id", "fname", "lname", "seat_number", "cabin_class", "checked_in",
+                     F.coalesce("bags", F.lit(0)).alias("bags"), F.coalesce("bag_weight_kg", F.lit(0).cast("decimal(20,2)")).alias("bag_weight_kg"))
+    passengers = (sold.join(people, "passenger_id", "left").join(bags, "ticket_id", "left").groupBy("flight_id")
+                  .agg(F.array_sort(F.collect_list(entry)).alias("passengers")))
+    members = db.flight_crew.distinct().join(db.crew.select("crew_id", "full_name", "crew_role"), "crew_id", "left")
+    crew = members.groupBy("flight_id").agg(F.array_sort(F.collect_list(F.struct("crew_id", "full_name", "crew_role"))).alias("crew"))
+    listed = flights.join(passengers, "flight_id", "left").join(crew, "flight_id", "left")
+    return listed.select(*flights.columns, *[F.coalesce(c, F.array().cast(listed.schema[c].dataType)).alias(c) for c in ("passengers", "crew")])
+
+
 def airport_reachability(db) -> DataFrame:
     """Fewest legs between every ordered pair of airports over routes that are flown."""
     edges = _flown(db.flight).select(F.col("departure_airport_id").alias("src"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +26,18 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return spark.read.schema(schema or SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def stored_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table under ``path``, or an empty one if nothing was written yet. Any other failure to read is an error."""
+    try:
+        # A first attempt that failed leaves the folder without a file.
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def values_source(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """Typed rows from literals; NULLs are allowed in any column."""
     return spark.createDataFrame(list(rows), schema)

@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import not_refunded
 from skyledger.model import IMAGE_COLUMNS, TICKET, TICKET_CHANGE
 from skyledger.operators.quality import distinct_rows
 from skyledger.plans.maintenance import recompute_reservation_totals
@@ -114,6 +115,27 @@ def current_tickets(snapshot: DataFrame, latest: DataFrame, flight: DataFrame |
     return untouched.select(cols).unionByName(changed.select(cols))
 
 
+# ---------------------------------------------------------------- seats
+
+def seats_left(flight: DataFrame, aircraft: DataFrame, snapshot: DataFrame, latest: DataFrame) -> DataFrame:
+    """Seats of every flight: capacity, sold and left.
+
+    The snapshot's sold seats are counted once. A changed ticket then gives back the seat that it
+    held in the snapshot and takes the one that its last change leaves it with, if any, so only
+    these differences are added per flight.
+    """
+    held = snapshot.where(not_refunded()).select("ticket_id", "flight_id")
+    taken = latest.where("last.op != 'delete'").select("last.after.*").where(not_refunded())
+    counts = [held.groupBy("flight_id").agg(F.count("*").alias("n")),
+              held.join(latest.select("ticket_id"), "ticket_id", "left_semi").groupBy("flight_id").agg((-F.count("*")).alias("n")),
+              taken.groupBy("flight_id").agg(F.count("*").alias("n"))]
+    sold = counts[0].union(counts[1]).union(counts[2]).groupBy("flight_id").agg(F.sum("n").alias("seats_sold"))
+    sold_seats = F.coalesce("seats_sold", F.lit(0))
+    return (flight.select("flight_id", "aircraft_id").join(aircraft.select("aircraft_id", "seat_capacity"), "aircraft_id", "left")
+            .join(sold, "flight_id", "left")
+            .select("flight_id", "seat_capacity", sold_seats.alias("seats_sold"), (F.col("seat_capacity") - sold_seats).alias("seats_left")))
+
+
 # ---------------------------------------------------------------- reservation totals
 
 def touched_reservations(changes: DataFrame) -> DataFrame:
