@@ -166,7 +166,13 @@ def packed_documents(documents: DataFrame, tokenizer: str, window: int = 2048, e
                      text_column: str = "text", keep_ids: bool = True) -> DataFrame:
     """Tokenize, cut and pack documents: one row per piece with its ``sequence_id`` and ``offset``.
 
-    NULL and empty texts are documents of the end id alone.
+    NULL and empty texts are documents of the end id alone. Repeated rows are packed as
+    often as they occur; an empty table has no pieces.
     """
-    pieces = staged(token_pieces(documents, tokenizer, window, end, id_column, text_column, keep_ids), "pieces")
-    return pack(pieces, window)
+    pieces = token_pieces(documents, tokenizer, window, end, id_column, text_column, keep_ids)
+    if not keep_ids:
+        return pack(staged(pieces, "pieces"), window)
+    # Packing looks at lengths only, so the ids stay where they are until every piece has its place.
+    pieces = staged(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    places = pack(pieces.select("length", "piece"), window).select("piece", "sequence_id", "offset")
+    return pieces.join(places, "piece").drop("piece")

@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 
@@ -19,32 +21,38 @@ MOST_PIECES = 400_000
 
 
 class TokenEncoder:
-    """Encodes texts with a ``tokenizers`` file, special tokens' names being ordinary text."""
+    """Gives the ids that a ``tokenizers`` file gives, names of special tokens in a text included."""
 
     def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        names = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(names) or "(?!)")
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
         """Ids of each text followed by the id ``end``, as unsigned 32-bit numbers."""
-        pieces = [PIECE.findall(text) for text in texts]
+        # Special tokens can swallow what surrounds them, so a text that names one is encoded as a whole.
+        whole = {i: self.tokenizer.encode(text, add_special_tokens=False).ids for i, text in enumerate(texts) if self.special.search(text)}
+        pieces = [PIECE.findall(text) if i not in whole else [] for i, text in enumerate(texts)]
         if len(self.known) > MOST_PIECES:
             self.known.clear()
-        new = list({piece for text in pieces for piece in text} - self.known.keys())
+        new = set(chain.from_iterable(pieces)).difference(self.known)
         # Pieces that begin with a space and end visibly stay apart in a joined text, which is faster to encode.
         joined = [piece for piece in new if piece[0] in " \n" and not piece[-1].isspace()]
         groups = [joined[start:start + 500] for start in range(0, len(joined), 500)]
-        groups += [[piece] for piece in set(new).difference(joined)]
+        groups += [[piece] for piece in new.difference(joined)]
         for start in range(0, len(groups), 100):
             part = groups[start:start + 100]
             for group, code in zip(part, self.tokenizer.encode_batch(["".join(g) for g in part], add_special_tokens=False)):
                 self._remember(group, code)
         last = np.array([end], "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, text)) + last, "<u4") for text in pieces]
+        ids = [b"".join(map(self.known.__getitem__, text)) for text in pieces]
+        for i, found in whole.items():
+            ids[i] = np.array(found, "<u4").tobytes()
+        return [np.frombuffer(text + last, "<u4") for text in ids]
 
     def _remember(self, group: list[str], code) -> None:
         """Cut the ids of joined pieces where each piece begins."""
@@ -52,7 +60,7 @@ class TokenEncoder:
         if len(group) == 1:
             self.known[group[0]] = ids
             return
-        places = np.fromiter((start for start, _ in code.offsets), int, len(code.ids))
+        places = np.fromiter(map(itemgetter(0), code.offsets), int, len(ids) // 4)
         begins = np.cumsum([0, *map(len, group)])
         cuts = (4 * np.searchsorted(places, begins)).tolist()
         for piece, first, last in zip(group, cuts, cuts[1:]):

@@ -45,7 +45,6 @@ def test_round_trip_of_all_ids(spark):
     rows = packed_documents(documents(spark, texts), tokenizer, window=64).collect()
     sequences(rows, 64)
     plain = Tokenizer.from_str(tokenizer)
-    plain.encode_special_tokens = True
     for doc, text in enumerate(texts):
         pieces = sorted((r for r in rows if r.doc_id == doc), key=lambda r: r.start)
         ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 1], "<u4")

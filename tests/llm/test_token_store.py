@@ -16,7 +16,7 @@ def test_round_trip_in_ascending_order(spark, tmp_path, monkeypatch):
     random.seed(9)
     tokenizer = definition("word_bpe_49k.json")
     texts = [" ".join(random.choices(["the", "Cat,", "sat\n", "Ünïcode", "🙂", "éa"], k=random.randrange(900))) for _ in range(400)]
-    texts += ODD_TEXTS
+    texts += ODD_TEXTS + ["it's <|endoftext|>\t here", "<|startoftext|>"]
     ids = random.sample(range(2**40, 2**40 + 10_000), len(texts))
     monkeypatch.setattr(token_store, "BLOCK_BYTES", 20_000)
     path = str(tmp_path / "store")
