@@ -28,17 +28,17 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from skyledger.llm.staging import staged
 
-LETTERS = re.compile(r"[^\W\d_]+")
-LONGEST = 12
+#: Words; longer runs of letters are read in consecutive pieces of 12, so scripts without spaces are read in full too.
+LETTERS = re.compile(r"[^\W\d_]{1,12}")
 DISCOUNT = 2
 SHARED_WEIGHT = 30.0
 STRONG = (2.0, 3.5)
-MOST_KNOWN_WORDS = 1_000_000
+MOST_KNOWN_WORDS = 200_000
 
 
 def _spelled(word: str) -> str:
-    """The word between a start and an end mark; a long word keeps its first letters and no end."""
-    return f"^{word}$" if len(word) <= LONGEST else f"^{word[:LONGEST]}"
+    """The word between a start and an end mark."""
+    return f"^{word}$"
 
 
 def _beginnings(text: str) -> list[str]:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from skyledger.llm.toxicity import train
+from skyledger.llm.toxicity import LETTERS, train
 from tests.conftest import data_root
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -30,3 +30,8 @@ def test_odd_and_missing_input(spark):
         scores = [r.s for r in rows.select(train(rows, some).score(F.col("text")).alias("s")).collect()]
         assert len(scores) == len(ODD_TEXTS) * 2 and all(0 <= s < 0.7 for s in scores)
     assert documents(spark, []).where(train(rows, labels).score(F.col("text")) < 0.7).count() == 0
+
+
+def test_long_words_are_read_to_the_end():
+    words = [LETTERS.findall(w) for w in ("internationalisation", "internationalist", "漢" * 30, "x2y_z")]
+    assert words == [["internationa", "lisation"], ["internationa", "list"], ["漢" * 12, "漢" * 12, "漢" * 6], ["x", "y", "z"]]
