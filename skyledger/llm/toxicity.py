@@ -46,6 +46,16 @@ def _beginnings(text: str) -> list[str]:
     return [s[:k] for s in map(_spelled, set(LETTERS.findall(text.lower()))) for k in range(1, len(s) + 1)]
 
 
+def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Toxic and ordinary documents per beginning; counted here, as a text has many times its own length of them."""
+    for batch in batches:
+        counts = Counter(), Counter()
+        for toxic, text in zip(batch["toxic"], batch["text"]):
+            counts[toxic == 0].update(_beginnings(text))
+        known = list(counts[0].keys() | counts[1].keys())
+        yield pd.DataFrame({"beginning": known, "toxic": [counts[0][s] for s in known], "ordinary": [counts[1][s] for s in known]})
+
+
 def _differences(toxic: Counter, ordinary: Counter) -> tuple[dict, dict]:
     """Log-likelihood difference of each known beginning, and of words that leave it for unknown letters."""
     known = sorted(set(toxic) | set(ordinary), key=lambda s: (len(s), s))
@@ -144,9 +154,8 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     rows = staged(texts.join(F.broadcast(sample), "id").withColumn("half", F.crc32(F.concat(F.lit("half"), F.col("id").cast("string"))) % 2)
                   .dropDuplicates(["id"]), "labelled")
 
-    beginnings = F.pandas_udf(lambda texts: texts.map(_beginnings), "array<string>")
-    counts = (rows.where("half = 0").select("toxic", F.explode(beginnings("text")).alias("beginning"))
-              .groupBy("beginning").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
+    counts = (rows.where("half = 0").select("toxic", "text").mapInPandas(_counted, "beginning string, toxic bigint, ordinary bigint")
+              .groupBy("beginning").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
               .where(F.greatest("toxic", "ordinary") > DISCOUNT).toPandas())
     whole, left = _differences(*(Counter(dict(zip(counts.beginning, counts[c].astype(int)))) for c in ("toxic", "ordinary")))
 
