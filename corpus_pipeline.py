@@ -56,7 +56,7 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table and return the packed pieces."""
     prepare(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "250")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, tables_dir), name)

@@ -17,7 +17,7 @@ import numpy as np
 
 #: A piece: white space, visible characters, and further white space unless it starts with a space or line feed.
 PIECE = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
-MOST_PIECES = 400_000
+MOST_PIECES = 150_000
 
 
 class TokenEncoder:

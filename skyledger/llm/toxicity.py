@@ -33,7 +33,7 @@ LETTERS = re.compile(r"[^\W\d_]{1,12}")
 DISCOUNT = 2
 SHARED_WEIGHT = 30.0
 STRONG = (2.0, 3.5)
-MOST_KNOWN_WORDS = 200_000
+MOST_KNOWN_WORDS = 100_000
 
 
 def _spelled(word: str) -> str:
@@ -53,7 +53,8 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for toxic, text in zip(batch["toxic"], batch["text"]):
             counts[toxic == 0].update(_beginnings(text))
         known = list(counts[0].keys() | counts[1].keys())
-        yield pd.DataFrame({"beginning": known, "toxic": [counts[0][s] for s in known], "ordinary": [counts[1][s] for s in known]})
+        if known:
+            yield pd.DataFrame({"beginning": known, "toxic": [counts[0][s] for s in known], "ordinary": [counts[1][s] for s in known]})
 
 
 def _differences(toxic: Counter, ordinary: Counter) -> tuple[dict, dict]:
