@@ -6,8 +6,13 @@ six of eight or nine neighbouring words and ignore the others; their hashes
 masks hit every 13-word window in which at most two words were substituted. A
 hit fixes how a benchmark item lies against a document, and that alignment is
 then verified word by word: an overlap is a stretch made of 13-word windows in
-which at least 11 words agree. Items of 8 to 12 words must occur whole and
-unchanged. Shorter items prove no leak, since such runs are common, and match nothing.
+which at least 11 words agree. Items of 4 to 12 words must occur whole, with one
+substituted word at most from 8 words on; their first and last four words serve
+as seeds. Fewer words are no passage and match nothing.
+
+Texts and items may repeat a word or sentence many times. Inside a stretch that
+repeats an earlier one of the same text, seeds are left out: whatever they would
+find lies against the earlier stretch as well.
 
 The benchmark is indexed in blocks of bounded size. Each block is broadcast to
 one pass over the documents, so neither side is shuffled and memory does not
@@ -27,8 +32,12 @@ from skyledger.llm.staging import staged
 from skyledger.llm.words import PUNCTUATION, mixed, split_words, text_slices
 
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
+#: Seeds of items that are shorter than a window.
+SHORT_MASK = (0, 1, 2, 3)
 WINDOW, EQUAL_IN_WINDOW = 13, 11
-SHORTEST_ITEM = 8
+SHORTEST_ITEM, SHORTEST_INEXACT = 4, 8
+#: Seeds kept at both ends of a repeated stretch, so that every window across its ends keeps its own.
+MARGIN = WINDOW + 9
 OVERLAP = "array<struct<item_id bigint, first_word int, n_words int, n_equal int>>"
 
 
@@ -60,12 +69,35 @@ def _places(bounds: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return first + np.arange(fits.sum())
 
 
+def _short_places(bounds: np.ndarray) -> np.ndarray:
+    """Places of the first and the last four words of short items."""
+    size = np.diff(bounds)
+    short = (size >= SHORTEST_ITEM) & (size < WINDOW)
+    return np.unique(np.concatenate((bounds[:-1][short], bounds[1:][short] - len(SHORT_MASK))))
+
+
+def _repeating(places: np.ndarray, seeds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which seeds lie well inside a stretch that repeats an earlier one of the same text; ``places`` ascend."""
+    text = np.searchsorted(bounds, places, "right")
+    order = np.lexsort((places, seeds, text))
+    same = (np.diff(seeds[order]) == 0) & (np.diff(text[order]) == 0)
+    back = np.zeros(len(places), np.int64)
+    back[order[1:]] = np.where(same, np.diff(places[order]), 0)
+    starts = np.flatnonzero(np.concatenate(([True], (np.diff(places) != 1) | (np.diff(back) != 0) | (np.diff(text) != 0))))
+    length = np.diff(np.append(starts, len(places)))
+    within = np.arange(len(places)) - np.repeat(starts, length)
+    return (back > 0) & (within >= MARGIN) & (within < np.repeat(length, length) - MARGIN)
+
+
 def _index(items: list, texts: list[str]) -> _Index:
     words = split_words(pa.array([t.encode() for t in texts], pa.binary()), PUNCTUATION)
     seeds, filters = [], []
-    for mask in MASKS:
-        places = _places(words.bounds, mask)
+    for mask in (*MASKS, SHORT_MASK):
+        places = _short_places(words.bounds) if mask is SHORT_MASK else _places(words.bounds, mask)
         values = _seeds(words.hashes, mask)[places] if len(places) else np.zeros(0, np.uint64)
+        if len(places):
+            own = ~_repeating(places, values, words.bounds)
+            places, values = places[own], values[own]
         order = np.argsort(values, kind="stable")
         seeds.append((values[order], places[order]))
         table = np.zeros(1 << 20, bool)
@@ -77,13 +109,16 @@ def _index(items: list, texts: list[str]) -> _Index:
 def _alignments(hashes: np.ndarray, bounds: np.ndarray, index: _Index) -> np.ndarray:
     """Distinct (text, item, offset of the item's first word in the text) that share a seed."""
     found = [np.zeros((0, 3), np.int64)]
-    for mask, (values, places), table in zip(MASKS, index.seeds, index.filters):
+    for mask, (values, places), table in zip((*MASKS, SHORT_MASK), index.seeds, index.filters):
         if not len(values):
             continue
         seeds = _seeds(hashes, mask)
         at = np.flatnonzero(table[seeds >> np.uint64(44)])
         low, high = np.searchsorted(values, seeds[at], "left"), np.searchsorted(values, seeds[at], "right")
         at, low, count = at[high > low], low[high > low], (high - low)[high > low]
+        if len(at):
+            own = ~_repeating(at, seeds[at], bounds)
+            at, low, count = at[own], low[own], count[own]
         inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         place, at = places[np.repeat(low, count) + inner], np.repeat(at, count)
         text = np.searchsorted(bounds, at, "right") - 1
@@ -102,7 +137,8 @@ def _verified(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int,
         return None
     equal = text[start:end] == item[start - shift:end - shift]
     sums = np.concatenate(([0], np.cumsum(equal)))
-    good = np.flatnonzero(sums[window:] - sums[:-window] >= (EQUAL_IN_WINDOW if window == WINDOW else window))
+    least = EQUAL_IN_WINDOW if window == WINDOW else window - (window >= SHORTEST_INEXACT)
+    good = np.flatnonzero(sums[window:] - sums[:-window] >= least)
     if not len(good):
         return None
     first, last = int(good[0]), int(good[-1]) + window

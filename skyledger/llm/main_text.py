@@ -4,7 +4,9 @@ Every paragraph earns points for its length and commas and passes them to its
 ancestors, half as many with each level. A container's points are discounted by
 the share of its text that stands in links. The best container is kept, or the
 whole article or main element around it, with those siblings that look like
-further parts of the same text. Parts that never belong to it (navigation,
+further parts of the same text. Without such an element, titles, leads, tables
+and lists may stand anywhere around the container, so everything around it is
+kept but for groups of links. Parts that never belong to it (navigation,
 headers and footers of the page, side bars, forms, scripts, notices, adverts,
 comments) are dropped before scoring.
 """
@@ -12,6 +14,7 @@ comments) are dropped before scoring.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -22,7 +25,7 @@ from pyspark.sql import Column, functions as F
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never part of the main text.
 DROPPED = frozenset(
-    "script style noscript template svg math iframe object canvas video audio head title nav aside footer form button select "
+    "script style noscript template svg annotation iframe object canvas video audio head title nav aside footer form button select "
     "textarea dialog menu".split())
 #: Elements that end one block of text and begin another.
 BLOCKS = frozenset(
@@ -37,11 +40,27 @@ AROUND = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|gdpr|popup|modal|overlay|newsletter|subscribe|"
     r"nav\w*|menu|breadcrumbs?|sidebar|side|aside|footer|masthead|comments?|disqus|replies|respond|share|sharing|social|related|"
     r"recommend\w*|widget|toolbar|pagination|pager|login|signup|search|complementary|contentinfo|alert|hidden)(?:$|[\s_-])", re.I)
+#: Names inside an article mark such parts only if all their words are of this kind or of the kind above.
+PLAIN = re.compile(r"(?:area|bar|block|box|buttons?|container|content|form|inner|item|links?|list|section|slot|unit|wrap|wrapper)$", re.I)
 #: Containers that are the main text by definition are never dropped for their class.
 MAIN = frozenset({"article", "main", "body", "html"})
+TEXT = frozenset("p h1 h2 h3 h4 h5 h6".split())
 SPACE = re.compile(r"\s+")
 
 
+def _marked(names: str, tag: str, in_article: bool) -> bool:
+    """Whether the class, id or role of an element marks a part around the main text.
+
+    Titles and paragraphs of an article often carry ids made of their own words, such as
+    "side-effects"; they are never marked, and other elements there only by whole names.
+    """
+    if not in_article:
+        return bool(AROUND.search(names))
+    if tag in TEXT:
+        return False
+    return any(AROUND.search(name) and all(AROUND.search(w) or PLAIN.match(w) for w in re.split("[_-]+", name) if w) for name in names.split())
+
+
 class _Element:
     __slots__ = ("name", "parent", "parts", "dropped", "points", "letters", "linked")
 
@@ -58,6 +77,9 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Element("", None, False)
         self.elements = [self.root]
+        #: Open elements from the root on, and the depths at which each name is open.
+        self.path = [self.root]
+        self.depths: dict[str, list[int]] = defaultdict(list)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS and tag != "br":
@@ -67,12 +89,15 @@ class _Tree(HTMLParser):
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" or k == "style" and re.search(r"display\s*:\s*none", v or "")
                      for k, v in attrs)
-        header = tag == "header" and not self._inside({"article", "main"})
-        dropped = self.at.dropped or tag in DROPPED or header or tag not in MAIN and (hidden or bool(AROUND.search(marks)))
+        in_article = bool(self.depths["article"] or self.depths["main"])
+        header = tag == "header" and not in_article
+        dropped = self.at.dropped or tag in DROPPED or header or tag not in MAIN and (hidden or _marked(marks, tag, in_article))
         element = _Element(tag, self.at, dropped)
         self.at.parts.append(element)
         self.elements.append(element)
         if tag not in EMPTY:
+            self.depths[tag].append(len(self.path))
+            self.path.append(element)
             self.at = element
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -85,20 +110,14 @@ class _Tree(HTMLParser):
         if not self.at.dropped:
             self.at.parts.append(data)
 
-    def _inside(self, names: set[str]) -> bool:
-        at = self.at
-        while at is not None and at.name not in names:
-            at = at.parent
-        return at is not None
-
     def _close(self, names: set[str], borders: set[str]) -> None:
-        at = self.at
-        while at is not None and at.name not in names:
-            if at.name in borders:
-                return
-            at = at.parent
-        if at is not None and at.parent is not None:
-            self.at = at.parent
+        """Close the innermost open element of these names, unless a border lies deeper."""
+        deepest = lambda group: max((self.depths[n][-1] for n in group if self.depths[n]), default=0)
+        depth = deepest(names)
+        if depth and depth >= deepest(borders):
+            while len(self.path) > depth:
+                self.depths[self.path.pop().name].pop()
+            self.at = self.path[-1]
 
 
 def _score(elements: list[_Element]) -> None:
@@ -154,6 +173,12 @@ def extract(html: str) -> str:
     above = [best]
     while above[-1].parent is not None:
         above.append(above[-1].parent)
+    if not any(e.name in ("main", "article") for e in above):
+        for inner, outer in zip(above, above[1:]):
+            for e in outer.parts:
+                if isinstance(e, _Element) and e is not inner and e.linked > 0.5 * e.letters:
+                    e.dropped = True
+        return "\n".join(_blocks(above[-1:]))
     for name in ("main", "article"):
         best = next((e for e in reversed(above) if e.name == name), best)
     siblings = [best]

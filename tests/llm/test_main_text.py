@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import os
 import re
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -44,11 +45,23 @@ PAGE = f"""<html><head><title>T</title></head><body>
      "\n".join(["Title", "One sentence.", *[LONG] * 10, "a", "End."])),
     (f"<main><div><h1>Title</h1></div><div>{f'<p>{LONG}</p>' * 10}</div><table><tr><td>1</table></main>",
      "\n".join(["Title", *[LONG] * 10, "1"])),
+    ('<article><h2 id="side-effects">Side effects</h2><section id="related-work"><p class="social">Yes.</p></section>'
+     f'<p>{LONG}</p><math><mi>x</mi><mo>=</mo><mn>2</mn></math><div class="share-buttons">Share</div><div id="comments">No.</div></article>',
+     f"Side effects\nYes.\n{LONG}\nx=2"),
+    (f"<div><h1>Title</h1></div><p>Lead.</p><div>{f'<p>{LONG}</p>' * 10}</div><table><tr><td>1</table><ul><li>a</ul>"
+     '<ul><li><a href="/b">Elsewhere</a></ul><p>End.</p>', "\n".join(["Title", "Lead.", *[LONG] * 10, "1", "a", "End."])),
 ])
 def test_parts_around_the_text_are_left_out(body, text):
     assert extract(PAGE.format(body=body)) == text
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<p><table><tr><td>", "<b>", "<p><table><td><div><div>"])
+def test_deep_pages_take_time_in_proportion(opening):
+    started = time.monotonic()
+    assert extract(opening * 20_000 + "deep") == "deep"
+    assert time.monotonic() - started < 5
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain, text", "<", "<p", "&am", "</div></p>", "<p>a</p", "<div>" * 20_000 + "deep", "<nav>only menus</nav>", "\x00<p>x"]
     rows = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "text int, html string")
