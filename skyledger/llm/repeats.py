@@ -24,7 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from skyledger.llm.staging import staged
+from skyledger.llm.staging import discard, staged
 from skyledger.llm.words import mixed, text_bytes, text_slices
 
 LENGTH = 200
@@ -243,6 +243,7 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
     segments = staged(different.join(ranges, ["key", "check"]).mapInPandas(
         _segment_rows, "key bigint, check bigint, copies bigint, anchor bigint, start bigint, segment binary")
         .withColumn("digest", F.xxhash64("segment")), "segments")
+    discard(found)
 
     merged = segments.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), F.first("segment").alias("segment"))
     merged = staged(merged, "merged-segments")
