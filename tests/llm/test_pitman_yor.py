@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from random import Random
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from skyledger.llm.pitman_yor import _seated, pair_probabilities, score_documents
+from skyledger.llm.pitman_yor import DISCOUNT, STRENGTH, TABULATED, _drawn_tables, pair_probabilities, score_documents
 from tests.conftest import data_root
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -48,10 +49,95 @@ def test_probabilities_of_every_context_add_up_to_one(spark):
         assert r["count"] == counts[:, r.word].sum()
     assert np.allclose(model.sum(axis=1), 1) and (model > 0).all()
     customers = counts[counts > 0]
-    tables = _seated(customers, np.full(len(customers), 0.5), np.arange(len(customers)))
+    tables = _drawn_tables(customers, np.full(len(customers), 0.5), random.random(len(customers)))
     assert (tables >= 1).all() and (tables <= customers).all()
 
 
+def seatings(customers: int, sizes: tuple = ()):
+    """Every way to seat customers one after the other, as table sizes and the weight of the seating."""
+    if sum(sizes) == customers:
+        yield len(sizes), math.prod(k - DISCOUNT for size in sizes for k in range(1, size))
+        return
+    for table in range(len(sizes)):
+        yield from seatings(customers, sizes[:table] + (sizes[table] + 1,) + sizes[table + 1:])
+    yield from seatings(customers, sizes + (1,))
+
+
+def test_tables_follow_the_weights_of_all_seatings():
+    chance = (np.arange(20_000) + 0.5) / 20_000
+    for customers, weight in ((2, 0.1), (4, 0.5), (6, 3.0)):
+        expected = np.zeros(customers + 1)
+        for tables, product in seatings(customers):
+            expected[tables] += product * weight ** tables
+        drawn = _drawn_tables(np.full(len(chance), customers), np.full(len(chance), weight), chance)
+        assert np.allclose(np.bincount(drawn, minlength=customers + 1) / len(chance), expected / expected.sum(), atol=1e-3)
+
+
+def test_dishes_with_many_customers_follow_the_tabulated_ones():
+    chance = (np.arange(2_000) + 0.5) / 2_000
+    for weight in (0.001, 0.1, 1.0, 10.0, 100.0, 1000.0):
+        few, many = (_drawn_tables(np.full(2_000, c), np.full(2_000, weight), chance).mean() for c in (TABULATED, TABULATED + 1))
+        assert abs(many - few) < 0.06 * few + 0.01, (weight, few, many)
+
+
+def slow_model(train: list[list[str]], sweeps: int = 400):
+    """The same model with every customer at a table, taken out and seated again one by one."""
+    random = Random(1)
+    pairs = [(a, b) for words in train for a, b in zip(["<s>", *words], words)]
+    size = len({b for _, b in pairs}) + 1
+    rooms = defaultdict(lambda: defaultdict(list))  # restaurant -> dish -> table sizes; None is the parent
+    tables = lambda room: sum(map(len, rooms[room].values()))
+    guests = lambda room: sum(map(sum, rooms[room].values()))
+
+    def chance(room, word):
+        own = rooms[room][word]
+        below = 1 / size if room is None else chance(None, word)
+        return (sum(own) - DISCOUNT * len(own) + (STRENGTH + DISCOUNT * tables(room)) * below) / (STRENGTH + guests(room))
+
+    def seat(room, word):
+        own = rooms[room][word]
+        new = (STRENGTH + DISCOUNT * tables(room)) * (1 / size if room is None else chance(None, word))
+        table = random.choices(range(len(own) + 1), [n - DISCOUNT for n in own] + [new])[0]
+        if table < len(own):
+            own[table] += 1
+        else:
+            own.append(1)
+            if room is not None:
+                seat(None, word)
+
+    def leave(room, word):
+        own = rooms[room][word]
+        table = random.choices(range(len(own)), own)[0]
+        own[table] -= 1
+        if not own[table]:
+            del own[table]
+            if room is not None:
+                leave(None, word)
+
+    for pair in pairs:
+        seat(*pair)
+    sums, seen = defaultdict(float), {b for _, b in pairs}
+    for sweep in range(sweeps):
+        for pair in pairs:
+            leave(*pair)
+            seat(*pair)
+        if sweep >= sweeps // 4:
+            for a in ["<s>", *seen]:
+                for b in seen:
+                    sums[a, b] += chance(a, b) / (sweeps - sweeps // 4)
+    return sums
+
+
+def test_scores_match_seating_customers_one_by_one(spark):
+    random = Random(5)
+    texts = [" ".join(random.choices("abcdef", [9, 5, 3, 2, 1, 1], k=12)) for _ in range(14)]
+    chances = slow_model([split(t) for t in texts[:10]])
+    for r in score_documents(documents(spark, texts), F.col("doc_id") < 10).collect():
+        words = split(texts[r.doc_id])
+        expected = sum(math.log10(chances[a, b]) for a, b in zip(["<s>", *words], words))
+        assert math.isclose(r.score, expected, rel_tol=0.05)
+
+
 def test_rare_words_learn_what_follows_them(spark):
     words = [f"w{i}" for i in range(3000)]
     texts = [f"{a} {b}" for a, b in zip(words[::2], words[1::2])] * 3 + ["w0 w1", "w0 w3"]
