@@ -84,7 +84,8 @@ def linked_fingerprints(fingerprints: DataFrame, most_bits: int = 4) -> DataFram
     right = index.where("bit is null or bit = 1").select("key", F.col("fingerprint").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits
     once = F.col("gap").isNotNull() | (F.col("a") < F.col("b"))
-    return left.join(right, (left.key == right.key) & once & near).select("a", "b")
+    # Spark takes the index for no larger than the fingerprints, each of which has 67 rows there, and would broadcast it.
+    return left.join(right.hint("merge"), (left.key == right.key) & once & near).select("a", "b")
 
 
 def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -92,3 +92,9 @@ def test_components_of_chains_rings_and_stars(spark):
     random.shuffle(edges)
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a int, b int")).collect()}
     assert found == {**{i: 0 for i in range(1, 51)}, **{i: 100 for i in range(101, 160)}, 201: 200, 202: 200}
+
+
+def test_fingerprint_index_is_never_gathered(spark):
+    few = spark.range(50).select(F.xxhash64("id").alias("fingerprint"))
+    plan = linked_fingerprints(few)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
