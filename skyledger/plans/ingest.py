@@ -42,8 +42,8 @@ def _unique_rules(df: DataFrame, spec: TableSpec) -> DataFrame | None:
     """(row_key, rule) for rows holding a repeated key value, except the smallest row key per value."""
     parts = []
     for keys in spec.unique:
-        holders = quality.duplicate_key_rows(df, keys).select(*keys, F.col(spec.row_key).cast("long").alias("row_key"))
-        smallest = holders.groupBy(*keys).agg(F.min("row_key").alias("_min"))
+        holders = df.select(*keys, F.col(spec.row_key).cast("long").alias("row_key")).dropna(subset=list(keys))
+        smallest = holders.groupBy(*keys).agg(F.min("row_key").alias("_min"), F.max("row_key").alias("_max")).where("_min < _max").drop("_max")
         losers = holders.join(smallest, list(keys), "inner").where(F.col("row_key") > F.col("_min"))
         parts.append(losers.select("row_key", F.lit("unique:" + ",".join(keys)).alias("rule")))
     return quality.union_all(parts)

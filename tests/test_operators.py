@@ -151,6 +151,12 @@ def test_distinct_rows_matches_full_distinct(spark):
     assert sorted(map(tuple, quality.distinct_rows(df, ("k",)).collect()), key=str) == sorted(set(rows), key=str)
 
 
+def test_distinct_rows_moves_rows_once(spark):
+    df = spark.range(20).selectExpr("id % 7 as k", "id % 3 as v")
+    plan = quality.distinct_rows(df, ("k",))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_update_sees_old_row_and_null_predicate_keeps(spark):
     df = spark.createDataFrame([(1, "a", "b"), (2, "c", "d"), (None, "e", "f")], "k long, x string, y string")
     swapped = update_where(df, {"x": F.col("y"), "y": F.col("x")}, F.col("k") > 1)
