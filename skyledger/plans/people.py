@@ -11,7 +11,8 @@ from skyledger.functions.columns import simple_lower
 from skyledger.operators.changes import delete_cascade, restrict_violations
 from skyledger.operators.graph import connected_groups
 from skyledger.plans.maintenance import AS_OF_DATE, distinct_by_key
-from skyledger.session import checkpoint_dir
+from skyledger.session import checkpoint_dir, new_run_dir
+from skyledger.sources.sinks import write_table
 
 # ---------------------------------------------------------------- merging
 
@@ -77,7 +78,9 @@ def delete_expired_passengers(db, as_of: dt.date = AS_OF_DATE) -> tuple[dict[str
     Returns (surviving tables, blocking tickets, report with one row per requested passenger).
     """
     requested = db.passenger.where(F.col("passport_expiry") < F.lit(as_of)).select("passenger_id").distinct()
-    reservation = distinct_by_key(db.reservation, "reservation_id")
+    # Written once: the steps below read it several times, each with the columns it needs.
+    folder = new_run_dir(requested.sparkSession, "distinct_reservations")
+    reservation = write_table(distinct_by_key(db.reservation, "reservation_id"), f"{folder}/reservation.parquet")
     held = undeletable(requested, reservation, db.ticket).checkpoint()
     deleted = requested.join(held, "passenger_id", "left_anti").checkpoint()
     owned = reservation.join(deleted, "passenger_id").select("reservation_id", F.col("passenger_id").alias("owner"))
