@@ -54,9 +54,10 @@ def _claims(rows: DataFrame, order: str, unique: list[tuple[str, ...]], span: Sp
 
     Ranges claim the buckets that they cover. Long ones claim their whole key instead:
     short ranges heed them there, and they heed every other range of the key.
+    Claims move as hashes. If two claims ever share one, a row waits for another round, with the same outcome.
     """
     def claim(kind: str, *values: Column, holds: bool = True, heeds: bool = True) -> Column:
-        return F.struct(F.concat_ws("|", F.lit(kind), *values).alias("claim"), F.lit(holds).alias("holds"), F.lit(heeds).alias("heeds"))
+        return F.struct(F.xxhash64(F.lit(kind), *values).alias("claim"), F.lit(holds).alias("holds"), F.lit(heeds).alias("heeds"))
 
     claims = [F.when(~F.greatest(F.lit(False), *[F.col(k).isNull() for k in keys]), claim(str(i), *[F.col(k).cast("string") for k in keys]))
               for i, keys in enumerate(unique)]
@@ -66,10 +67,10 @@ def _claims(rows: DataFrame, order: str, unique: list[tuple[str, ...]], span: Sp
         long = F.col(span.end) > F.col(span.start) + MOST_BUCKETS * BUCKET
         # The sequence is only built for short ranges.
         short = F.transform(F.when(~long, span.buckets), lambda b: claim("bucket", key, b.cast("string")))
-        ranges = (F.when(~span.present, F.array().cast("array<struct<claim:string,holds:boolean,heeds:boolean>>"))
+        ranges = (F.when(~span.present, F.array().cast("array<struct<claim:bigint,holds:boolean,heeds:boolean>>"))
                   .when(long, F.array(claim("long", key, heeds=False), claim("all", key)))
                   .otherwise(F.concat(short, F.array(claim("long", key, holds=False), claim("all", key, heeds=False)))))
-        every = F.concat(every, F.coalesce(ranges, F.array().cast("array<struct<claim:string,holds:boolean,heeds:boolean>>")))
+        every = F.concat(every, F.coalesce(ranges, F.array().cast("array<struct<claim:bigint,holds:boolean,heeds:boolean>>")))
     return rows.select(order, F.explode(every).alias("c")).select(order, "c.*")
 
 
@@ -88,8 +89,10 @@ def accept_in_order(rows: DataFrame, order: str, unique: list[tuple[str, ...]],
         blocked = claims.where("heeds").join(first, "claim").where(F.col("_first") < F.col(order)).select(order).distinct().checkpoint()
         if blocked.isEmpty():
             return reduce(DataFrame.unionByName, accepted, undecided)
-        taken = undecided.join(blocked, order, "left_anti").select(rows.columns)
-        waiting = undecided.join(blocked, order, "left_semi")
+        # Marked once: the rows taken are read again for every key, and by whoever uses the result.
+        marked = undecided.join(blocked.withColumn("_blocked", F.lit(True)), order, "left").checkpoint()
+        taken = marked.where("_blocked is null").select(rows.columns)
+        waiting = marked.where("_blocked").select(rows.columns)
         for keys in unique:
             waiting = waiting.join(taken.select(*keys), list(keys), "left_anti").select(rows.columns)
         if span:

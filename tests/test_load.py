@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger import jobs
 from skyledger.model import LOAD_ORDER, SPECS
@@ -104,3 +105,10 @@ def test_accepted_rows_match_one_by_one_acceptance(spark):
                 trips[key].append((start, end))
     frame = spark.createDataFrame([(i, c * 50 + i % 50, k, s, e) for i, c, k, s, e in rows], "i long, code long, k long, s long, e long")
     assert sorted(r.i for r in accept_in_order(frame, "i", [("code",)], Span("k", "s", "e")).collect()) == expected
+
+
+def test_claims_that_share_a_hash_change_no_outcome(spark, monkeypatch):
+    exact = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *values: exact(*values) % 5)
+    frame = spark.createDataFrame([(i, i * 7 % 20) for i in range(60)], "i long, code long")
+    assert sorted(r.i for r in accept_in_order(frame, "i", [("code",)]).collect()) == list(range(20))
